@@ -36,6 +36,8 @@ CASES = {
     ),
     "readings_with_watermark": (sensor_jobs.readings_with_watermark, sensor_sql.READINGS_WITH_EVENT_TIME),
     "sensor_line_fields": (word_jobs.sensor_line_fields, sensor_sql.SENSOR_LINE_FIELDS),
+    "readings_by_map_function": (sensor_jobs.readings_by_map_function, sensor_sql.PARSED_READINGS),
+    "fields_by_flat_map_function": (sensor_jobs.fields_by_flat_map_function, sensor_sql.SENSOR_LINE_FIELDS),
     "text_words": (word_jobs.text_words, word_sql.TEXT_WORDS),
     "text_words_nonempty": (word_jobs.text_words_nonempty, word_sql.TEXT_WORDS_NONEMPTY),
     "text_word_counts": (word_jobs.text_word_counts, word_sql.TEXT_WORD_COUNTS),

@@ -31,15 +31,17 @@ WORD_DELIMITER_PATTERN = "[ \\t\\n\\x0B\\f\\r]"
 # JVM double literal grammar (``Double.valueOf``): optional sign, then NaN,
 # Infinity, a decimal literal with optional exponent, or a hexadecimal literal
 # with binary exponent; decimal and hex forms may end in a d/D/f/F suffix.
-JVM_DOUBLE_PATTERN = (
-    "^[+-]?(NaN|Infinity|("
+DOUBLE_LITERAL = (
+    "[+-]?(NaN|Infinity|("
     "([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?"
     "|0[xX]([0-9a-fA-F]+\\.?|[0-9a-fA-F]*\\.[0-9a-fA-F]+)[pP][+-]?[0-9]+"
-    ")[fFdD]?)\\z"
+    ")[fFdD]?)"
 )
+JVM_DOUBLE_PATTERN = "^" + DOUBLE_LITERAL + "\\z"
 
 # JVM long literal grammar (``Long.parseLong``): optional sign and ASCII digits.
-JVM_LONG_PATTERN = "^[+-]?[0-9]+\\z"
+LONG_LITERAL = "[+-]?[0-9]+"
+JVM_LONG_PATTERN = "^" + LONG_LITERAL + "\\z"
 
 
 def jvm_strip(col: Column) -> Column:

@@ -28,6 +28,8 @@ def statements() -> dict[str, str]:
         "event_time_seconds": sensor_sql.READINGS_WITH_EVENT_TIME_SECONDS,
         "watermark": sensor_sql.READINGS_WITH_EVENT_TIME,
         "explode_fields": sensor_sql.SENSOR_LINE_FIELDS,
+        "map_function": sensor_sql.PARSED_READINGS,
+        "flat_map_function": sensor_sql.SENSOR_LINE_FIELDS,
         "explode_words": word_sql.TEXT_WORDS,
         "explode_words_drop_empty": word_sql.TEXT_WORDS_NONEMPTY,
         "word_count": word_sql.TEXT_WORD_COUNTS,

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermoline.functions.line_rules import parse_sensor_line
 from thermoline.operators import event_time as et
-from thermoline.operators import labelled, last_value, readings, routing, running
+from thermoline.operators import labelled, last_value, readings, routing, running, udf
 from thermoline.sources import tables
 
 
@@ -160,3 +161,21 @@ def merge_hash(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Hash entries after setting ``updates``; entries are keyed by (key, field)."""
     kept = current.join(updates.select("key", "field"), ["key", "field"], "left_anti")
     return kept.unionByName(updates)
+
+
+def readings_by_map_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings from applying the parse rule as a caller's plain map function."""
+    lines = _lines(spark, data_dir)
+    return udf.map_records(lines, parse_sensor_line, udf.READING_SCHEMA).records
+
+
+def readings_by_map_with_setup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings from a map function object with per-task setup and teardown."""
+    lines = _lines(spark, data_dir)
+    return udf.map_records_with_setup(lines, udf.SensorLineParser, udf.READING_SCHEMA).records
+
+
+def fields_by_flat_map_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw fields of every sensor line from a flat-map function with hooks."""
+    lines = _lines(spark, data_dir, "line_id", "value")
+    return udf.flat_map_records(lines, udf.FieldSplitter, udf.FIELD_SCHEMA).records
