@@ -55,8 +55,12 @@ class BatchOutputs:
             batch.unpersist()
 
     def read(self, spark: SparkSession, name: str, schema: str | None = None) -> DataFrame:
-        """All batches of one output, as a table (the ``batch`` column included)."""
-        fmt = self.outputs[name][1]
+        """All batches of one output, as a table (the ``batch`` column included).
+
+        Outputs written under the same root by a companion query (for example a
+        quarantine) are read as Parquet.
+        """
+        fmt = self.outputs[name][1] if name in self.outputs else "parquet"
         reader = spark.read.format(fmt)
         if schema:
             reader = reader.schema(schema + ", batch BIGINT")
