@@ -1,0 +1,28 @@
+"""Generated readings: repeatable, fixed per sensor, roughly standard normal."""
+
+from __future__ import annotations
+
+import statistics
+
+from thermoline.sources.generated import generated_readings
+
+
+def test_generated_readings_are_repeatable_and_fixed_per_sensor(spark):
+    a = generated_readings(spark, sensors=10, ticks=5, seed=3, start_ms=1000, step_ms=500, partitions=3)
+    b = generated_readings(spark, sensors=10, ticks=5, seed=3, start_ms=1000, step_ms=500, partitions=7)
+    rows_a = sorted(tuple(r) for r in a.collect())
+    assert rows_a == sorted(tuple(r) for r in b.collect())
+    assert len(rows_a) == 50
+    per_sensor: dict = {}
+    for line_id, sensor, temperature, ts in rows_a:
+        per_sensor.setdefault(sensor, set()).add(temperature)
+        assert ts == 1000 + (line_id // 10) * 500
+    assert len(per_sensor) == 10 and all(len(v) == 1 for v in per_sensor.values())
+    assert {f"sensor_{i}" for i in range(1, 11)} == set(per_sensor)
+
+
+def test_generated_temperatures_are_normal_around_base(spark):
+    temps = [r.temperature for r in generated_readings(spark, sensors=20000, seed=11).collect()]
+    assert abs(statistics.fmean(temps) - 60.0) < 0.05
+    assert abs(statistics.pstdev(temps) - 1.0) < 0.05
+    assert generated_readings(spark, sensors=10, seed=1).collect() != generated_readings(spark, sensors=10, seed=2).collect()

@@ -36,6 +36,9 @@ CASES = {
     ),
     "readings_with_watermark": (sensor_jobs.readings_with_watermark, sensor_sql.READINGS_WITH_EVENT_TIME),
     "sensor_line_fields": (word_jobs.sensor_line_fields, sensor_sql.SENSOR_LINE_FIELDS),
+    "late_readings": (sensor_jobs.late_readings, sensor_sql.LATE_READINGS),
+    "late_reading_report": (sensor_jobs.late_reading_report, sensor_sql.LATE_READING_REPORT),
+    "resent_sensor_lines": (sensor_jobs.resent_sensor_lines, sensor_sql.RESENT_LINES),
     "readings_by_map_function": (sensor_jobs.readings_by_map_function, sensor_sql.PARSED_READINGS),
     "fields_by_flat_map_function": (sensor_jobs.fields_by_flat_map_function, sensor_sql.SENSOR_LINE_FIELDS),
     "text_words": (word_jobs.text_words, word_sql.TEXT_WORDS),

@@ -30,6 +30,9 @@ def statements() -> dict[str, str]:
         "explode_fields": sensor_sql.SENSOR_LINE_FIELDS,
         "map_function": sensor_sql.PARSED_READINGS,
         "flat_map_function": sensor_sql.SENSOR_LINE_FIELDS,
+        "late_readings": sensor_sql.LATE_READINGS,
+        "late_reading_report": sensor_sql.LATE_READING_REPORT,
+        "resent_lines": sensor_sql.RESENT_LINES,
         "explode_words": word_sql.TEXT_WORDS,
         "explode_words_drop_empty": word_sql.TEXT_WORDS_NONEMPTY,
         "word_count": word_sql.TEXT_WORD_COUNTS,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermoline.functions.line_rules import parse_sensor_line
 from thermoline.operators import event_time as et
-from thermoline.operators import labelled, last_value, readings, routing, running, udf
+from thermoline.operators import labelled, last_value, lateness, readings, routing, running, udf
 from thermoline.sources import tables
 
 
@@ -179,3 +179,19 @@ def fields_by_flat_map_function(spark: SparkSession, data_dir: str) -> DataFrame
     """Raw fields of every sensor line from a flat-map function with hooks."""
     lines = _lines(spark, data_dir, "line_id", "value")
     return udf.flat_map_records(lines, udf.FieldSplitter, udf.FIELD_SCHEMA).records
+
+
+def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with how far they arrive behind the greatest earlier event time."""
+    late = lateness.with_lateness(_readings(spark, data_dir))
+    return late.select("line_id", "id", "ts_ms", "max_before_ms", "lateness_ms", "late")
+
+
+def late_reading_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor: readings, readings behind a one-second watermark, greatest lateness."""
+    return lateness.lateness_report(lateness.with_lateness(_readings(spark, data_dir)))
+
+
+def resent_sensor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor lines that repeat an earlier line exactly."""
+    return lateness.resent_lines(_lines(spark, data_dir))

@@ -160,3 +160,26 @@ WITH f AS (
 SELECT line_id, CAST(i - 1 AS INTEGER) AS pos, fields[i] AS field
 FROM f, range(1, len(fields) + 1) AS r(i)
 """
+
+LATE_READINGS = PARSED_LINES + """
+, before AS (
+  SELECT line_id, id, ts_ms,
+         max(ts_ms) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before_ms
+  FROM readings
+)
+SELECT line_id, id, ts_ms, max_before_ms,
+       coalesce(greatest(max_before_ms - ts_ms, 0), 0) AS lateness_ms,
+       coalesce(greatest(max_before_ms - ts_ms, 0), 0) > 1000 AS late
+FROM before
+"""
+
+LATE_READING_REPORT = "SELECT id, count(*) AS readings, sum(CAST(late AS BIGINT)) AS late_readings, " \
+    "max(lateness_ms) AS max_lateness_ms FROM (" + LATE_READINGS + ") GROUP BY id"
+
+RESENT_LINES = """
+SELECT l.line_id, l.file, l.line_no, l.value, f.first_line_id
+FROM reading_lines l
+JOIN (SELECT value, min(line_id) AS first_line_id FROM reading_lines GROUP BY value HAVING count(*) > 1) f
+  ON l.value = f.value
+WHERE l.line_id <> f.first_line_id
+"""

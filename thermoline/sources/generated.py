@@ -1,0 +1,69 @@
+"""Generated sensor readings, for trials of jobs without landed data.
+
+Sensors ``sensor_1`` .. ``sensor_<n>`` each get one temperature, drawn once as
+``base + N(0, 1)``, and that reading repeats every tick; the timestamp moves by
+``step_ms`` per tick (0 keeps it fixed). The normal draw is Box–Muller over two
+uniforms derived from ``xxhash64(seed, sensor, k)``, so every row is a pure
+function of its position: the result does not depend on partitioning, and a
+recomputed partition gives the same rows.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_TWO_53 = float(1 << 53)
+
+
+def _uniform(seed: int, sensor: Column, k: int) -> Column:
+    """A uniform double in (0, 1) from a hash of (seed, sensor, k)."""
+    bits = F.pmod(F.xxhash64(F.lit(seed), sensor, F.lit(k)), F.lit(1 << 53))
+    return (bits.cast("double") + F.lit(0.5)) / F.lit(_TWO_53)
+
+
+def _temperature(seed: int, sensor: Column, base: float) -> Column:
+    u1, u2 = _uniform(seed, sensor, 1), _uniform(seed, sensor, 2)
+    return F.lit(base) + F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
+
+
+def _readings(index: Column, sensors: int, seed: int, base: float, start_ms: int, step_ms: int) -> list[Column]:
+    sensor = F.pmod(index, F.lit(sensors)) + F.lit(1)
+    tick = F.floor(index / F.lit(sensors))
+    return [
+        index.alias("line_id"),
+        F.concat(F.lit("sensor_"), sensor.cast("string")).alias("id"),
+        _temperature(seed, sensor, base).alias("temperature"),
+        (F.lit(start_ms) + tick * F.lit(step_ms)).cast("bigint").alias("ts_ms"),
+    ]
+
+
+def generated_readings(
+    spark: SparkSession,
+    sensors: int = 10,
+    ticks: int = 1,
+    seed: int = 0,
+    start_ms: int = 0,
+    step_ms: int = 0,
+    base: float = 60.0,
+    partitions: int | None = None,
+) -> DataFrame:
+    """``sensors * ticks`` readings ``(line_id, id, temperature, ts_ms)``, tick by tick."""
+    ids = spark.range(0, sensors * ticks, numPartitions=partitions)
+    return ids.select(*_readings(F.col("id"), sensors, seed, base, start_ms, step_ms))
+
+
+def generated_reading_stream(
+    spark: SparkSession,
+    sensors: int = 10,
+    rows_per_batch: int = 10,
+    seed: int = 0,
+    start_ms: int = 0,
+    step_ms: int = 0,
+    base: float = 60.0,
+) -> DataFrame:
+    """The same readings as an unbounded stream, ``rows_per_batch`` per micro-batch."""
+    rate = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", str(rows_per_batch)).load()
+    return rate.select(*_readings(F.col("value"), sensors, seed, base, start_ms, step_ms))
