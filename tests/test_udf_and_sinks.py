@@ -151,3 +151,29 @@ def test_merge_statements():
     assert ansi.startswith("MERGE INTO temp t USING s_temp s ON t.sensor = s.sensor")
     with pytest.raises(ValueError):
         merge_statement("t", "s", "k", ["k"], "other")
+
+
+def test_large_longs_and_nan_survive_the_python_path(spark):
+    lines = spark.createDataFrame(
+        [(0, "f", 1, "a,NaN,9223372036854775807"), (1, "f", 2, "b,1.5,-9223372036854775808"), (2, "f", 3, "bad")],
+        "line_id bigint, file string, line_no int, value string",
+    )
+    got = {r.line_id: (r.temperature, r.ts_ms) for r in udf.map_records(lines, parse_sensor_line, udf.READING_SCHEMA).records.collect()}
+    assert got[0][1] == 9223372036854775807 and got[0][0] != got[0][0]
+    assert got[1] == (1.5, -9223372036854775808) and 2 not in got
+
+
+def test_map_function_on_a_stream_equals_the_table(spark):
+    folder = tempfile.mkdtemp(prefix="udf-stream-")
+    table = _lines(spark, partitions=3)
+    table.write.mode("overwrite").parquet(os.path.join(folder, "in"))
+    stream = spark.readStream.schema(table.schema).parquet(os.path.join(folder, "in"))
+    mapped = udf.map_records(stream, parse_sensor_line, udf.READING_SCHEMA).records
+    q = (
+        mapped.writeStream.format("parquet").option("path", os.path.join(folder, "out"))
+        .option("checkpointLocation", os.path.join(folder, "ck")).trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    got = spark.read.parquet(os.path.join(folder, "out"))
+    expected = udf.map_records(table, parse_sensor_line, udf.READING_SCHEMA).records
+    assert_same_bag(spark_rows(got), spark_rows(expected), "stream")

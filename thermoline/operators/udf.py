@@ -33,6 +33,7 @@ from pyspark.sql.types import (
     DoubleType,
     FloatType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -82,6 +83,7 @@ def _run(lines: DataFrame, fn: Any, record: StructType, input_col: str, hooks: b
     rec_names = [f.name for f in record.fields]
     out_names = [f.name for f in out_schema.fields]
     float_names = _float_fields(record)
+    rec_types = {f.name: f.dataType for f in record.fields}
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ctx = TaskContext.get()
@@ -92,29 +94,37 @@ def _run(lines: DataFrame, fn: Any, record: StructType, input_col: str, hooks: b
         try:
             call = _call(obj)
             for pdf in batches:
-                rows: list[tuple] = []
-                for row in pdf.itertuples(index=False, name=None):
-                    base = dict(zip(in_names, row))
-                    value = base[input_col]
+                source: list[int] = []
+                records: list[Any] = []
+                positions: list[Any] = []
+                reasons: list[Any] = []
+                for i, value in enumerate(pdf[input_col].tolist()):
                     try:
                         produced = call(value)
                     except LineRejected as rejected:
-                        out = {**base, REASON: rejected.reason}
-                        rows.append(tuple(out.get(n) for n in out_names))
+                        source.append(i)
+                        records.append(None)
+                        positions.append(None)
+                        reasons.append(rejected.reason)
                         continue
-                    items: Iterable[Any] = produced if flat else [produced]
+                    items: Iterable[Any] = produced if flat else (produced,)
                     for pos, item in enumerate(items):
-                        values = item if isinstance(item, (tuple, list)) else (item,)
-                        out = {**base, **dict(zip(rec_names, values))}
-                        for n in float_names:
-                            v = out.get(n)
-                            out[_nan_flag(n)] = v is not None and v != v
-                        if flat:
-                            out["pos"] = pos
-                        if with_task:
-                            out["task"] = task
-                        rows.append(tuple(out.get(n) for n in out_names))
-                yield pd.DataFrame.from_records(rows, columns=out_names)
+                        source.append(i)
+                        records.append(item if isinstance(item, (tuple, list)) else (item,))
+                        positions.append(pos)
+                        reasons.append(None)
+                out = {n: pdf[n].take(source).reset_index(drop=True) for n in in_names}
+                if flat:
+                    out["pos"] = pd.array(positions, dtype="Int32")
+                for j, n in enumerate(rec_names):
+                    column = [None if r is None else r[j] for r in records]
+                    if n in float_names:
+                        out[_nan_flag(n)] = [v is not None and v != v for v in column]
+                    out[n] = _typed(column, rec_types[n])
+                if with_task:
+                    out["task"] = pd.array([None if r is None else task for r in records], dtype="Int32")
+                out[REASON] = pd.Series(reasons, dtype=object)
+                yield pd.DataFrame({n: out[n] for n in out_names})
         finally:
             if hooks and hasattr(obj, "close"):
                 obj.close()
@@ -126,6 +136,18 @@ def _run(lines: DataFrame, fn: Any, record: StructType, input_col: str, hooks: b
     return mapped.drop(*[_nan_flag(n) for n in float_names])
 
 
+def _typed(values: list, data_type: Any) -> Any:
+    """A pandas column for ``values`` that Arrow converts exactly: nullable
+    integers stay exact (a float column would round longs above 2**53)."""
+    if isinstance(data_type, LongType):
+        return pd.array(values, dtype="Int64")
+    if isinstance(data_type, IntegerType):
+        return pd.array(values, dtype="Int32")
+    if isinstance(data_type, (DoubleType, FloatType)):
+        return pd.Series([float("nan") if v is None else v for v in values], dtype="float64")
+    return pd.Series(values, dtype=object)
+
+
 def _nan_flag(name: str) -> str:
     return f"_{name}_is_nan"
 
