@@ -23,3 +23,20 @@ def test_lateness_matches_a_sequential_scan(spark):
     for width in (1, 13, 1 << 20):
         got = with_lateness(df, bucket_width=width).select("line_id", "id", "ts_ms", "max_before_ms", "lateness_ms", "late")
         assert_same_bag(spark_rows(got), expected, f"width {width}")
+
+
+def test_resent_lines_with_hot_values(spark):
+    from thermoline.operators.lateness import resent_lines
+
+    # Made-up lines: many empty and header lines, a few re-sent readings.
+    values = ["", "id,temperature,timestamp", "a,1,2", "", "b,2,3", "a,1,2", "", "id,temperature,timestamp", "c,3,4", ""]
+    df = spark.createDataFrame([(i, "f", i + 1, v) for i, v in enumerate(values)], "line_id bigint, file string, line_no int, value string")
+    first: dict = {}
+    expected = []
+    for i, v in enumerate(values):
+        if v in first:
+            expected.append((i, "f", i + 1, v, first[v]))
+        else:
+            first[v] = i
+    for hot in (1, 2, 1_000_000):
+        assert_same_bag(spark_rows(resent_lines(df, hot_rows=hot)), expected, f"hot_rows {hot}")

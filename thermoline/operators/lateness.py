@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoline.operators.running import DEFAULT_BUCKET_WIDTH
+from thermoline.operators.skew import DEFAULT_HOT_ROWS, join_split_hot
 
 
 def with_lateness(
@@ -63,17 +64,19 @@ def lateness_report(late: DataFrame) -> DataFrame:
     )
 
 
-def resent_lines(lines: DataFrame) -> DataFrame:
+def resent_lines(lines: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Lines repeating the exact value of an earlier line, with that first line's id.
 
-    A grouped aggregate finds the first line of each value (partial
-    aggregation keeps a value sent many times cheap); the join back on the
-    value then keeps only the later copies.
+    A grouped aggregate finds the first line and the number of copies of each
+    value (partial aggregation keeps a value sent many times cheap). The join
+    back on the value splits off values with more than ``hot_rows`` copies,
+    such as empty or header lines, so no value lands whole in one task.
     """
-    first = lines.groupBy("value").agg(F.min("line_id").alias("first_line_id"), F.count(F.lit(1)).alias("_copies"))
-    repeated = first.filter(F.col("_copies") > 1).drop("_copies")
-    return (
-        lines.join(repeated, "value")
-        .filter(F.col("line_id") != F.col("first_line_id"))
-        .select("line_id", "file", "line_no", "value", "first_line_id")
+    per_value = lines.groupBy("value").agg(
+        F.min("line_id").alias("first_line_id"), F.count(F.lit(1)).alias("_copies")
+    )
+    repeated = per_value.filter(F.col("_copies") > 1)
+    joined = join_split_hot(lines.select("line_id", "file", "line_no", "value"), repeated, "value", "_copies", hot_rows)
+    return joined.filter(F.col("line_id") != F.col("first_line_id")).select(
+        "line_id", "file", "line_no", "value", "first_line_id"
     )

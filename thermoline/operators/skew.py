@@ -1,0 +1,51 @@
+"""Joining a large frame to a per-key frame when some keys are hot.
+
+A shuffle join sends every row of a key to one task, so a key holding a large
+share of the rows (an empty line, a header line, one chatty sensor) becomes one
+huge task. ``join_split_hot`` splits the keys by their row counts, which the
+per-key side already carries:
+
+* hot keys (more than ``hot_rows`` rows) join through a broadcast of their
+  per-key rows, with no shuffle of the large side. There are at most
+  ``total rows / hot_rows`` of them; their number is counted and the broadcast
+  is used only below ``broadcast_rows``;
+* all other keys join with an ordinary shuffle join, where no key has more
+  than ``hot_rows`` rows.
+
+If the hot set is over the bound, the plain shuffle join is used and skew is
+left to AQE's skew-join splitting.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_HOT_ROWS = 1_000_000
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def join_split_hot(
+    large: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    count_col: str,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Inner join of ``large`` with ``per_key`` (one row per ``key``) on ``key``.
+
+    ``count_col`` in ``per_key`` is the number of rows of the key in ``large``.
+    The result has the columns of ``large`` and of ``per_key`` except
+    ``count_col``.
+    """
+    values = [c for c in per_key.columns if c not in (key, count_col)]
+    hot = per_key.filter(F.col(count_col) > F.lit(hot_rows)).select(key, *values)
+    cold = per_key.filter(F.col(count_col) <= F.lit(hot_rows)).select(key, *values)
+    if hot.count() > broadcast_rows:
+        return large.join(per_key.select(key, *values), key)
+    marker = "_hot_key"
+    marked = large.join(F.broadcast(hot.withColumn(marker, F.lit(True))), key, "left")
+    hot_rows_joined = marked.filter(F.col(marker).isNotNull()).drop(marker)
+    cold_rows = marked.filter(F.col(marker).isNull()).select(*large.columns)
+    return hot_rows_joined.unionByName(cold_rows.join(cold, key))
