@@ -25,7 +25,7 @@ from thermoline.sinks.upsert import SnapshotTable
 from thermoline.sources import kafka
 from thermoline.sources.text import number_batch_lines
 from thermoline.streaming import running_state
-from thermoline.streaming.runner import BatchOutputs, run_until_done
+from thermoline.streaming.runner import BatchOutputs, run_all_until_done, run_until_done
 
 READINGS_SCHEMA = "line_id BIGINT, id STRING, temperature DOUBLE, ts_ms BIGINT"
 READINGS_SCHEMA_COLS = ["line_id", "id", "temperature", "ts_ms"]
@@ -80,27 +80,33 @@ def sensor_field_flatmap(lines: DataFrame, out_root: str, checkpoint: str, fn: A
     return _run_outputs(fields, outputs, checkpoint)
 
 
-def _quarantine_query(lines: DataFrame, out_root: str, checkpoint: str) -> None:
-    outputs = BatchOutputs(out_root, {"quarantine": (lambda b, _: _rejected(b), "parquet")})
-    _run_outputs(_classified(lines), outputs, checkpoint)
+def _with_quarantine(lines: DataFrame, running: DataFrame, out_root: str, checkpoint: str) -> BatchOutputs:
+    """Run a stateful running query and the quarantine of its lines side by side.
+
+    The stateful operator only sees valid readings, so the rejected lines are
+    written by a second query over the same source, with its own checkpoint.
+    """
+    outputs = BatchOutputs(out_root, {"running": (lambda b, _: b, "parquet")})
+    quarantine = BatchOutputs(out_root, {"quarantine": (lambda b, _: _rejected(b), "parquet")})
+    run_all_until_done(
+        [
+            (running.writeStream.outputMode("append").foreachBatch(outputs), os.path.join(checkpoint, "running")),
+            (_classified(lines).writeStream.outputMode("append").foreachBatch(quarantine), os.path.join(checkpoint, "quarantine")),
+        ]
+    )
+    return outputs
 
 
 def running_sum_job(lines: DataFrame, out_root: str, checkpoint: str) -> BatchOutputs:
     """Running temperature sum per sensor, one output per reading, with quarantine."""
     sums = running_state.running_sum_stream(readings.parse_readings(lines.select("line_id", "value")))
-    outputs = BatchOutputs(out_root, {"running": (lambda b, _: b, "parquet")})
-    _run_outputs(sums, outputs, os.path.join(checkpoint, "running"))
-    _quarantine_query(lines, out_root, os.path.join(checkpoint, "quarantine"))
-    return outputs
+    return _with_quarantine(lines, sums, out_root, checkpoint)
 
 
 def running_reduce_job(lines: DataFrame, out_root: str, checkpoint: str) -> BatchOutputs:
     """Running fold per sensor, one output per reading, with quarantine."""
     folded = running_state.running_reduce_stream(readings.parse_readings(lines.select("line_id", "value")))
-    outputs = BatchOutputs(out_root, {"running": (lambda b, _: b, "parquet")})
-    _run_outputs(folded, outputs, os.path.join(checkpoint, "running"))
-    _quarantine_query(lines, out_root, os.path.join(checkpoint, "quarantine"))
-    return outputs
+    return _with_quarantine(lines, folded, out_root, checkpoint)
 
 
 def running_word_count_job(lines: DataFrame, out_root: str, checkpoint: str) -> BatchOutputs:

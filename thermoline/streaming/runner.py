@@ -24,10 +24,21 @@ Transform = Callable[[DataFrame, int], DataFrame]
 
 def run_until_done(writer: DataStreamWriter, checkpoint: str) -> None:
     """Run a configured writer with the ``availableNow`` trigger and wait for it."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    run_all_until_done([(writer, checkpoint)])
+
+
+def run_all_until_done(writers: list[tuple[DataStreamWriter, str]]) -> None:
+    """Start several writers with the ``availableNow`` trigger, then wait for all.
+
+    Queries that read the same source each keep their own checkpoint and run
+    side by side.
+    """
+    queries = [w.option("checkpointLocation", ck).trigger(availableNow=True).start() for w, ck in writers]
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
 
 
 class BatchOutputs:

@@ -40,7 +40,7 @@ def _restore_nan(df: DataFrame, column: str = "temperature") -> DataFrame:
     return df.withColumn(column, restored).drop("_nan")
 
 
-DEFAULT_SHARDS = 1024
+DEFAULT_SHARDS = 512
 
 
 def _sharded(df: DataFrame, key: str, shards: int) -> DataFrame:
