@@ -20,6 +20,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from thermoline.session import ship_library
+
 
 def format_jvm_double(x: float) -> str:
     """Render one double in JVM ``Double.toString`` layout with shortest digits."""
@@ -60,4 +62,5 @@ def _jvm_double_text(values: pd.Series) -> pd.Series:
 
 def jvm_double_text(col: Column) -> Column:
     """JVM text of a DOUBLE column; NULL stays NULL."""
+    ship_library()
     return F.when(col.isNotNull(), _jvm_double_text(col))

@@ -40,6 +40,7 @@ from pyspark.sql.types import (
 )
 
 from thermoline.functions.line_rules import LineRejected, parse_sensor_line, split_fields
+from thermoline.session import ship_library
 
 REASON = "reason"
 
@@ -129,6 +130,7 @@ def _run(lines: DataFrame, fn: Any, record: StructType, input_col: str, hooks: b
             if hooks and hasattr(obj, "close"):
                 obj.close()
 
+    ship_library(lines.sparkSession)
     mapped = lines.mapInPandas(apply, out_schema)
     # Arrow turns NaN from pandas into NULL; the flags carry NaN across.
     for n in float_names:

@@ -9,6 +9,7 @@ setting gets a fresh private folder of its own.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -67,3 +68,33 @@ def work_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the work root for one run of a job."""
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+# Applications that already received this package as a Python file.
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession | None = None) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Operators that run Python on executors (pandas UDFs, ``mapInPandas``,
+    per-record streaming state, partition writers) refer to functions of this
+    package by module name. The package is zipped once per application and
+    added with ``addPyFile``, which Spark copies to every executor; a package
+    installed on the executors is used the same way.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(
+        os.path.join(tempfile.mkdtemp(prefix="thermoline-py-"), "thermoline"),
+        "zip",
+        root_dir=os.path.dirname(package_dir),
+        base_dir=os.path.basename(package_dir),
+    )
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

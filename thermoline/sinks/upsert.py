@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from thermoline.operators.last_value import merge_into_table
+from thermoline.session import ship_library
 
 
 class SnapshotTable:
@@ -179,4 +180,5 @@ class HashUpsert:
                 close()
 
     def upsert(self, entries: DataFrame, batch_id: int) -> None:
+        ship_library(entries.sparkSession)
         entries.select("key", "field", "value").foreachPartition(self._write_partition)

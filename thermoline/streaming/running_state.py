@@ -32,6 +32,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from thermoline.session import ship_library
+
 _READING_OUT = "line_id BIGINT, id STRING, temperature DOUBLE, ts_ms BIGINT, _nan BOOLEAN"
 
 
@@ -44,6 +46,7 @@ DEFAULT_SHARDS = 512
 
 
 def _sharded(df: DataFrame, key: str, shards: int) -> DataFrame:
+    ship_library(df.sparkSession)
     return df.withColumn("_shard", F.pmod(F.xxhash64(F.col(key)), F.lit(shards)))
 
 
