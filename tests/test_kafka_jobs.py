@@ -85,3 +85,21 @@ def test_topic_source_decodes_once_per_offset(spark):
     got = spark_rows(kafka_jobs.topic_messages(spark, folder).select("partition", "offset", "value"))
     assert_same_bag(got, list(zip(first["partition"], first["offset"], first["text"])), "source")
     assert not any(isinstance(v, float) and math.isnan(v) for _, _, v in got)
+
+
+def test_bounded_deduplication_on_a_stream(spark, tmp_path):
+    from thermoline.sources import kafka
+
+    folder = data_dir("odd")
+    records = pd.read_parquet(os.path.join(folder, "sensor_messages.parquet"))
+    spark.read.parquet(os.path.join(folder, "sensor_messages.parquet")).write.parquet(str(tmp_path / "in"))
+    schema = spark.read.parquet(str(tmp_path / "in")).schema
+    stream = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
+    out = kafka.messages(stream, within="1 hour").select("partition", "offset")
+    q = (
+        out.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+        .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out")).count()
+    assert got == len(records.drop_duplicates(["topic", "partition", "offset"]))

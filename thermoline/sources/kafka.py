@@ -47,13 +47,18 @@ def subscribe(
     return reader.load()
 
 
-def distinct_messages(records: DataFrame) -> DataFrame:
+def distinct_messages(records: DataFrame, within: str | None = None) -> DataFrame:
     """One row per ``(topic, partition, offset)``; archive repeats are exact copies.
 
     The key is near unique, so the shuffle is even. On a stream the state of
-    seen keys grows with the topic; a live subscription delivers each offset
-    once and needs no de-duplication.
+    seen keys grows with the topic unless ``within`` (for example
+    ``"1 hour"``) bounds it: copies are then dropped when they arrive within
+    that delay of the first copy's create time, and the state of older keys is
+    let go. A live subscription delivers each offset once and needs no
+    de-duplication.
     """
+    if within is not None and records.isStreaming:
+        return records.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(MESSAGE_KEY)
     return records.dropDuplicates(MESSAGE_KEY)
 
 
@@ -62,11 +67,11 @@ def decode_messages(records: DataFrame) -> DataFrame:
     return records.withColumn("value", F.make_valid_utf8(F.col("value").cast("string")))
 
 
-def messages(records: DataFrame, dedupe: bool = True) -> DataFrame:
+def messages(records: DataFrame, dedupe: bool = True, within: str | None = None) -> DataFrame:
     """``(topic, partition, offset, timestamp, value)`` with the value decoded."""
     cols = records.select("topic", "partition", "offset", "timestamp", "value")
     if dedupe:
-        cols = distinct_messages(cols)
+        cols = distinct_messages(cols, within)
     return decode_messages(cols)
 
 
