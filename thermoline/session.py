@@ -21,6 +21,7 @@ SESSION_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,9 +29,27 @@ SESSION_CONF = {
 }
 
 
-def build_session(app_name: str = "thermoline", master: str | None = None, **conf: str) -> SparkSession:
-    """A session with the settings these jobs assume (UTC, ANSI, AQE, RocksDB state)."""
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 256 << 20) -> int:
+    """A shuffle partition count giving about ``partition_bytes`` per partition.
+
+    AQE merges partitions that turn out small, but it does not split large ones
+    (other than skewed ones), so the count is sized for the largest shuffle: at
+    100 TB of input and 256 MB per partition that is about 400,000.
+    """
+    return max(1, -(-input_bytes // partition_bytes))
+
+
+def build_session(
+    app_name: str = "thermoline", master: str | None = None, shuffle_partitions: int | None = None, **conf: str
+) -> SparkSession:
+    """A session with the settings these jobs assume (UTC, ANSI, AQE, RocksDB state).
+
+    ``shuffle_partitions`` sets ``spark.sql.shuffle.partitions``; see
+    ``shuffle_partitions_for`` to derive it from the input size.
+    """
     builder = SparkSession.builder.appName(app_name)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if master:
         builder = builder.master(master)
     for key, value in {**SESSION_CONF, **conf}.items():
