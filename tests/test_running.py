@@ -88,3 +88,16 @@ def test_running_word_count_with_small_buckets(spark):
         seen[w] = seen.get(w, 0) + 1
         expected.append((line, pos, w, seen[w]))
     assert_same_bag(spark_rows(running.running_word_count(df, bucket_width=9)), expected, "words")
+
+
+@pytest.mark.parametrize("width", [1, 3, 50, 1 << 20])
+def test_previous_value_across_buckets(spark, width):
+    rows = _random_rows(300, 8)
+    df = spark.createDataFrame(rows, "line_id bigint, id string, temperature double, ts_ms bigint").repartition(3)
+    last: dict = {}
+    expected = []
+    for line_id, key, _, ts in sorted(rows):
+        expected.append((line_id, key, last.get(key)))
+        last[key] = ts
+    got = running.previous_value(df, "id", "line_id", "ts_ms", "prev", bucket_width=width).select("line_id", "id", "prev")
+    assert_same_bag(spark_rows(got), expected, f"width {width}")

@@ -37,3 +37,16 @@ def with_watermark(df: DataFrame, delay: str = DEFAULT_WATERMARK_DELAY, column:
     following, late rows pass through, which is what the store upserts need.
     """
     return df.withWatermark(column, delay)
+
+
+# Timestamps below this magnitude read as epoch seconds: as milliseconds they
+# fall before 1973-03-03, as seconds they reach past the year 5000.
+SECONDS_BELOW = 100_000_000_000
+
+
+def seconds_timestamp_report(readings: DataFrame, ts: str = "ts_ms") -> DataFrame:
+    """Per sensor id: readings, and readings whose timestamp reads as epoch seconds."""
+    in_seconds = (F.abs(F.col(ts)) < F.lit(SECONDS_BELOW)).cast("bigint")
+    return readings.groupBy("id").agg(
+        F.count(F.lit(1)).alias("readings"), F.sum(in_seconds).alias("seconds_readings")
+    )

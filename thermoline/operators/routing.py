@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermoline.operators.running import DEFAULT_BUCKET_WIDTH, previous_value
+
 HIGH = "high"
 LOW = "low"
 DEFAULT_THRESHOLD = 60.0
@@ -134,3 +136,18 @@ def route_counts(readings: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> D
         readings.groupBy(route_name(F.col("temperature"), threshold).alias("route"))
         .agg(F.count(F.lit(1)).alias("readings"))
     )
+
+
+def route_transitions(readings: DataFrame, threshold: float = DEFAULT_THRESHOLD, bucket_width: int | None = None) -> DataFrame:
+    """Readings whose route differs from the same sensor's previous reading.
+
+    ``(line_id, id, temperature, ts_ms, from_route, to_route)``, in arrival
+    order per sensor; a sensor's first reading is not a transition.
+    """
+    routed = readings.withColumn("to_route", route_name(F.col("temperature"), threshold))
+    with_previous = previous_value(
+        routed, "id", "line_id", "to_route", "from_route", bucket_width or DEFAULT_BUCKET_WIDTH
+    )
+    return with_previous.filter(F.col("from_route") != F.col("to_route")).select(
+        "line_id", "id", "temperature", "ts_ms", "from_route", "to_route"
+    )

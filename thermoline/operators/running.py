@@ -130,3 +130,29 @@ def running_word_count(words: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDT
     return running_count(words, ["word"], ["line_id", "pos"], "count", bucket_width).select(
         "line_id", "pos", "word", "count"
     )
+
+
+def previous_value(
+    df: DataFrame,
+    key: str,
+    seq: str,
+    value: str,
+    name: str,
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+) -> DataFrame:
+    """Add ``name``: ``value`` of the key's previous row in ``seq`` order (NULL for the first).
+
+    Within a bucket this is a ``lag``; the first row of a bucket takes the last
+    value of the key's nearest earlier bucket that has rows, from the per-bucket
+    summary. As with the running aggregates, no task holds more than one bucket
+    of one key.
+    """
+    b = _bucketed(df, seq, bucket_width)
+    summary = b.groupBy(key, "_bucket").agg(F.max_by(value, seq).alias("_last"))
+    earlier = Window.partitionBy(key).orderBy("_bucket")
+    prior = summary.select(key, "_bucket", F.lag("_last").over(earlier).alias("_prior_last"))
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(seq)
+    ranked = b.withColumns({"_lag": F.lag(value).over(in_bucket), "_rank": F.row_number().over(in_bucket)})
+    joined = ranked.join(prior, [key, "_bucket"])
+    previous = F.when(F.col("_rank") == F.lit(1), F.col("_prior_last")).otherwise(F.col("_lag"))
+    return joined.withColumn(name, previous).select(*df.columns, name)

@@ -33,6 +33,8 @@ def statements() -> dict[str, str]:
         "late_readings": sensor_sql.LATE_READINGS,
         "late_reading_report": sensor_sql.LATE_READING_REPORT,
         "resent_lines": sensor_sql.RESENT_LINES,
+        "route_transitions": sensor_sql.ROUTE_CHANGES,
+        "seconds_timestamp_sensors": sensor_sql.SECONDS_TIMESTAMP_SENSORS,
         "explode_words": word_sql.TEXT_WORDS,
         "explode_words_drop_empty": word_sql.TEXT_WORDS_NONEMPTY,
         "word_count": word_sql.TEXT_WORD_COUNTS,

@@ -195,3 +195,13 @@ def late_reading_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def resent_sensor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensor lines that repeat an earlier line exactly."""
     return lateness.resent_lines(_lines(spark, data_dir))
+
+
+def route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings where a sensor's route changes from its previous reading."""
+    return routing.route_transitions(_readings(spark, data_dir))
+
+
+def seconds_timestamp_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, readings whose timestamp is in epoch seconds rather than milliseconds."""
+    return et.seconds_timestamp_report(_readings(spark, data_dir))

@@ -183,3 +183,18 @@ JOIN (SELECT value, min(line_id) AS first_line_id FROM reading_lines GROUP BY va
   ON l.value = f.value
 WHERE l.line_id <> f.first_line_id
 """
+
+ROUTE_CHANGES = PARSED_LINES + """
+, steps AS (
+  SELECT line_id, id, temperature, ts_ms,
+         lag(CASE WHEN high THEN 'high' ELSE 'low' END) OVER (PARTITION BY id ORDER BY line_id) AS from_route,
+         CASE WHEN high THEN 'high' ELSE 'low' END AS to_route
+  FROM routed
+)
+SELECT * FROM steps WHERE from_route <> to_route
+"""
+
+SECONDS_TIMESTAMP_SENSORS = PARSED_LINES + """
+SELECT id, count(*) AS readings, sum(CASE WHEN abs(ts_ms) < 100000000000 THEN 1 ELSE 0 END) AS seconds_readings
+FROM readings GROUP BY id
+"""
