@@ -149,3 +149,35 @@ def test_sensor_upsert_stream_keeps_late_rows(spark, workdir):
     assert got == sorted([("a", 70.25), ("b", 59.5), ("c", None), ("z", 1.0)], key=str)
     printed = {r.value for r in spark.read.text(os.path.join(workdir, "out", "print_text")).collect()}
     assert "print->> Sensor(b,59.5,5000)" in printed
+
+
+def test_running_word_count_from_a_text_folder_stream(spark, workdir):
+    folder = os.path.join(workdir, "landing")
+    os.makedirs(folder)
+    docs = [["hello world", "hello java"], ["hello   php", "", "the the"], ["a\tb", "the a"], ["hello"]]
+
+    def land(i, lines):
+        path = os.path.join(folder, f"doc-{i:02d}.txt")
+        with open(path, "w", encoding="utf-8") as f:
+            f.write("".join(line + "\n" for line in lines))
+        t = time.time() - 1000 + i
+        os.utime(path, (t, t))
+
+    for i in range(3):
+        land(i, docs[i])
+    out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
+    stream_jobs.text_folder_word_count_job(spark, folder, out, ck, max_files_per_trigger=2)
+    land(3, docs[3])
+    outputs = stream_jobs.text_folder_word_count_job(spark, folder, out, ck, max_files_per_trigger=2)
+    seen: dict = {}
+    expected = []
+    for i, lines in enumerate(docs):
+        for n, line in enumerate(lines, start=1):
+            tokens = [""] if line == "" else (line.rstrip(" \t").split("\t") if "\t" in line else line.rstrip(" ").split(" "))
+            for pos, word in enumerate(tokens):
+                seen[word] = seen.get(word, 0) + 1
+                expected.append((f"doc-{i:02d}.txt", n, pos, word, seen[word]))
+    got = outputs.read(spark, "counts").drop("batch")
+    assert_same_bag(spark_rows(got.select("file", "line_no", "pos", "word", "count")), expected, "text folder words")
+    printed = {r.value for r in outputs.read(spark, "counts_text").collect()}
+    assert "WordWithCount(hello,4)" in printed

@@ -1,13 +1,14 @@
 """Command-line entry points for the jobs that take input and output locations.
 
     python -m thermoline.cli file-word-count INPUT OUTPUT
-    python -m thermoline.cli line-stream-word-count SOURCE CHECKPOINT OUTPUT
+    python -m thermoline.cli line-stream-word-count SOURCE CHECKPOINT OUTPUT [--text]
     python -m thermoline.cli sensor-status-split SOURCE CHECKPOINT OUTPUT
     python -m thermoline.cli sensor-field-flatmap SOURCE CHECKPOINT OUTPUT
 
 Stream sources are folders of landed Parquet line files with ``line_id`` and
-``value`` columns; every file present is processed and the job stops. Running
-again with the same checkpoint processes only files landed since.
+``value`` columns, or, with ``--text``, folders of text files read in landing
+order; every file present is processed and the job stops. Running again with
+the same checkpoint processes only files landed since.
 """
 
 from __future__ import annotations
@@ -38,11 +39,16 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("checkpoint")
         p.add_argument("output")
         p.add_argument("--max-files-per-trigger", type=int, default=None)
+        if name == "line-stream-word-count":
+            p.add_argument("--text", action="store_true", help="the source is a folder of text files")
     args = parser.parse_args(argv)
     spark = build_session(f"thermoline-{args.job}")
     if args.job == "file-word-count":
         text_jobs.file_word_count(spark, args.input, args.output)
         return
+    if args.job == "line-stream-word-count" and args.text:
+        stream_jobs.text_folder_word_count_job(spark, args.source, args.output, args.checkpoint, args.max_files_per_trigger)
+        return
     stream = _line_stream(spark, args.source, args.max_files_per_trigger)
     job = {
         "line-stream-word-count": stream_jobs.running_word_count_job,

@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoline.operators import event_time as et
-from thermoline.operators import labelled, last_value, readings, routing, udf, words
+from thermoline.operators import labelled, last_value, readings, routing, running, udf, words
+from thermoline.operators.skew import join_split_hot
 from thermoline.sinks.outputs import text_lines, topic_stream_writer
 from thermoline.sinks.upsert import SnapshotTable
 from thermoline.sources import kafka
-from thermoline.sources.text import number_batch_lines
+from thermoline.sources.text import number_batch_lines, order_batch_lines, stream_text_folder
 from thermoline.streaming import running_state
 from thermoline.streaming.runner import BatchOutputs, run_all_until_done, run_until_done
 
@@ -130,6 +131,52 @@ def word_totals_job(lines: DataFrame, out_root: str, checkpoint: str) -> BatchOu
     return _run_outputs(totals, outputs, checkpoint, mode="update")
 
 
+def text_folder_word_count_job(
+    spark: SparkSession, folder: str, out_root: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> BatchOutputs:
+    """Running word totals over text files landing in ``folder``, one row per token.
+
+    Text lines carry no sequence number, and streams reject row ids, so each
+    micro-batch is ordered inside ``foreachBatch``: files by landing time,
+    lines by number. Word totals of earlier batches live in a snapshot table
+    below ``out_root`` (one version per batch); a batch adds its in-batch
+    running counts to them and writes the next version. A replayed batch reads
+    the same earlier version and rewrites the same outputs. Outputs ``counts``
+    ``(file, line_no, pos, word, count)`` and ``counts_text``
+    (``WordWithCount(word,count)``).
+    """
+    totals = SnapshotTable(spark, os.path.join(out_root, "_totals"), ["word"], spark.createDataFrame([], "word STRING, count BIGINT"))
+    outputs = BatchOutputs(out_root, {"counts": (None, "parquet"), "counts_text": (None, "text")})
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            lines = order_batch_lines(batch, spark, folder)
+            tokens = words.explode_words(lines, keep=("line_id", "file", "line_no"))
+            in_batch = running.running_count(tokens, ["word"], ["line_id", "pos"], "_in_batch")
+            prior = totals.before(batch_id)
+            per_word = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("_n"))
+            keyed = per_word.join(prior.withColumnRenamed("count", "_prior"), "word", "left")
+            counted = join_split_hot(in_batch, keyed, "word", "_n")
+            counts = counted.select(
+                "file", "line_no", "pos", "word",
+                (F.coalesce(F.col("_prior"), F.lit(0)) + F.col("_in_batch")).alias("count"),
+            ).persist()
+            counts.write.mode("overwrite").parquet(os.path.join(outputs.folder("counts"), f"batch={batch_id}"))
+            text_lines(words.word_with_count_text(counts)).write.mode("overwrite").text(
+                os.path.join(outputs.folder("counts_text"), f"batch={batch_id}")
+            )
+            counts.unpersist()
+            updated = keyed.select("word", (F.coalesce(F.col("_prior"), F.lit(0)) + F.col("_n")).alias("count"))
+            totals.upsert(updated, batch_id)
+        finally:
+            batch.unpersist()
+
+    stream = stream_text_folder(spark, folder, max_files_per_trigger)
+    run_until_done(stream.writeStream.foreachBatch(write), checkpoint)
+    return outputs
+
+
 def latest_word_totals(outputs: BatchOutputs, spark: SparkSession) -> DataFrame:
     """The latest total of each word over all batches of ``word_totals_job``."""
     totals = outputs.read(spark, "totals", "word STRING, count BIGINT")

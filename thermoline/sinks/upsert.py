@@ -61,6 +61,11 @@ class SnapshotTable:
         versions = self._versions()
         return self._read(versions[-1] if versions else None)
 
+    def before(self, batch_id: int) -> DataFrame:
+        """The table as batch ``batch_id`` found it: the newest snapshot of an earlier batch."""
+        earlier = [v for v in self._versions() if v < batch_id]
+        return self._read(earlier[-1] if earlier else None)
+
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
         earlier = [v for v in self._versions() if v < batch_id]
         base = self._read(earlier[-1] if earlier else None)

@@ -82,6 +82,7 @@ def stream_text_folder(spark: SparkSession, folder: str, max_files_per_trigger:
     return lines.select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").alias("_mtime"),
         "value",
     )
 
@@ -90,3 +91,17 @@ def number_batch_lines(batch: DataFrame, spark: SparkSession, folder: str) -> Da
     """Line numbers for one micro-batch of ``stream_text_folder``."""
     raw = batch.select("_path", "_block", F.monotonically_increasing_id().alias("_row"), "value")
     return number_lines(raw, spark, folder)
+
+
+def order_batch_lines(batch: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    """``(line_id, file, line_no, value)`` for one micro-batch, in landing order.
+
+    Files are ordered by modification time, then path; ``line_id`` is the
+    file's rank in the batch times 2**31 plus the line number. The ranking
+    window runs over one row per file of the batch.
+    """
+    files = batch.select(relative_path(spark, folder).alias("file"), "_mtime").distinct()
+    ranked = files.select("file", F.row_number().over(Window.orderBy("_mtime", "file")).cast("bigint").alias("_rank"))
+    lines = number_batch_lines(batch, spark, folder)
+    line_id = F.col("_rank") * F.lit(1 << 31) + F.col("line_no").cast("bigint")
+    return lines.join(ranked, "file").select(line_id.alias("line_id"), "file", "line_no", "value")
