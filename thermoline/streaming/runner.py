@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-Transform = Callable[[DataFrame, int], DataFrame]
+Transform = Callable[[DataFrame, int], DataFrame] | None
 
 
 def run_until_done(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -46,7 +46,9 @@ class BatchOutputs:
 
     ``outputs`` maps a name to ``(transform, format)``; ``transform`` turns the
     micro-batch into that output. The micro-batch is persisted while the
-    outputs are written, so the source is read once per batch.
+    outputs are written, so the source is read once per batch. An output with
+    no transform names a folder that a caller's own batch function writes in
+    the same layout, so that ``read`` finds it.
     """
 
     def __init__(self, root: str, outputs: dict[str, tuple[Transform, str]]):
@@ -60,6 +62,8 @@ class BatchOutputs:
         batch.persist()
         try:
             for name, (transform, fmt) in self.outputs.items():
+                if transform is None:
+                    continue
                 out = transform(batch, batch_id)
                 out.write.mode("overwrite").format(fmt).save(os.path.join(self.folder(name), f"batch={batch_id}"))
         finally:
