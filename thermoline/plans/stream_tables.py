@@ -16,10 +16,23 @@ from thermoline.plans import stream_jobs
 from thermoline.session import fresh_folder
 from thermoline.sinks.upsert import SnapshotTable
 from thermoline.sources import tables
+from thermoline.streaming.runner import stream_partitions
 
 CANDIDATES_SCHEMA = "id STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, temperature DOUBLE, ts_ms BIGINT"
 
 
+def _sized(job):
+    """Run ``job`` with state partitions sized to the cluster's parallelism."""
+
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        with stream_partitions(spark):
+            return job(spark, data_dir)
+
+    run.__name__ = job.__name__
+    run.__doc__ = job.__doc__
+    return run
+
+
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
     root = fresh_folder(spark, name)
     return os.path.join(root, "out"), os.path.join(root, "checkpoint")
@@ -29,6 +42,7 @@ def _drop_batch(df: DataFrame) -> DataFrame:
     return df.drop("batch")
 
 
+@_sized
 def status_split_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status records from the sensor routing job over the sensor lines stream."""
     out, ck = _folders(spark, "sensor_status_split")
@@ -36,6 +50,7 @@ def status_split_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drop_batch(outputs.read(spark, "status"))
 
 
+@_sized
 def field_flatmap_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw fields from the field splitting job over the sensor lines stream."""
     out, ck = _folders(spark, "sensor_field_flatmap")
@@ -43,6 +58,7 @@ def field_flatmap_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drop_batch(outputs.read(spark, "fields"))
 
 
+@_sized
 def running_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running temperature sums from the stream job."""
     out, ck = _folders(spark, "running_sum_stream")
@@ -50,6 +66,7 @@ def running_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drop_batch(outputs.read(spark, "running"))
 
 
+@_sized
 def running_reduce_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running folds from the stream job."""
     out, ck = _folders(spark, "running_reduce_stream")
@@ -57,6 +74,7 @@ def running_reduce_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drop_batch(outputs.read(spark, "running"))
 
 
+@_sized
 def running_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word totals at every occurrence from the stream job over text lines."""
     out, ck = _folders(spark, "running_word_count_stream")
@@ -64,6 +82,7 @@ def running_word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drop_batch(outputs.read(spark, "counts"))
 
 
+@_sized
 def word_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest word totals from the update-mode stream job over text lines."""
     out, ck = _folders(spark, "word_count_stream_totals")
@@ -71,6 +90,7 @@ def word_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_jobs.latest_word_totals(outputs, spark)
 
 
+@_sized
 def event_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings with event time and a one-second watermark from the stream job."""
     out, ck = _folders(spark, "event_time_watermark_stream")
@@ -78,6 +98,7 @@ def event_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drop_batch(outputs.read(spark, "readings"))
 
 
+@_sized
 def topic_print_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled messages from the topic echo job over the topic archive stream."""
     out, ck = _folders(spark, "kafka_sensor_print")
@@ -85,6 +106,7 @@ def topic_print_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drop_batch(outputs.read(spark, "messages"))
 
 
+@_sized
 def topic_forward_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forwarded ``Sensor(...)`` records from the topic to topic job."""
     out, ck = _folders(spark, "kafka_sensor_forward")
@@ -92,6 +114,7 @@ def topic_forward_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drop_batch(outputs.read(spark, "forward"))
 
 
+@_sized
 def sql_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table ``temp`` after the sensor lines stream is upserted into it."""
     root = fresh_folder(spark, "sensor_sql_upsert")
@@ -103,6 +126,7 @@ def sql_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.latest()
 
 
+@_sized
 def hash_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash entries after the sensor lines stream is set into hash ``sensor``."""
     root = fresh_folder(spark, "sensor_hash_upsert")
@@ -128,6 +152,7 @@ def _topic_upsert(spark: SparkSession, data_dir: str, name: str, store_of, entri
     return store.latest()
 
 
+@_sized
 def topic_sql_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table ``temp`` after the topic stream is upserted into it."""
     return _topic_upsert(
@@ -137,6 +162,7 @@ def topic_sql_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@_sized
 def topic_hash_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash entries after the topic stream is set into hash ``sensor``."""
     initial = tables.sensor_hash(spark, data_dir).dropDuplicates(["key", "field"])

@@ -14,7 +14,8 @@ replayed after a failure rewrites the same folder and nothing is duplicated.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -41,6 +42,25 @@ def run_all_until_done(writers: list[tuple[DataStreamWriter, str]]) -> None:
             raise query.exception()
 
 
+@contextmanager
+def stream_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[int]:
+    """Shuffle partitions for the streaming queries started inside the block.
+
+    A stateful query keeps the partition count it first started with (it is
+    stored in the checkpoint), and AQE does not resize streaming state, so the
+    count is chosen up front: by default the cluster's parallelism, one state
+    partition per core. The session's setting is restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    chosen = partitions or spark.sparkContext.defaultParallelism
+    spark.conf.set(key, str(chosen))
+    try:
+        yield chosen
+    finally:
+        spark.conf.set(key, previous)
+
+
 class BatchOutputs:
     """``foreachBatch`` writer of named outputs derived from one micro-batch.
 
