@@ -177,3 +177,17 @@ def test_map_function_on_a_stream_equals_the_table(spark):
     got = spark.read.parquet(os.path.join(folder, "out"))
     expected = udf.map_records(table, parse_sensor_line, udf.READING_SCHEMA).records
     assert_same_bag(spark_rows(got), spark_rows(expected), "stream")
+
+
+def test_command_line_file_word_count(spark):
+    from thermoline.cli import main
+
+    folder = tempfile.mkdtemp(prefix="cli-")
+    os.makedirs(os.path.join(folder, "in", "sub"))
+    with open(os.path.join(folder, "in", "a.txt"), "w") as f:
+        f.write("hello world\nhello   php\n")
+    with open(os.path.join(folder, "in", "sub", "b.txt"), "w") as f:
+        f.write("the the\n")
+    main(["file-word-count", os.path.join(folder, "in"), os.path.join(folder, "out")])
+    lines = sorted(r.value for r in spark.read.text(os.path.join(folder, "out")).collect())
+    assert lines == sorted(["WordWithCount(hello,2)", "WordWithCount(world,1)", "WordWithCount(,2)", "WordWithCount(php,1)", "WordWithCount(the,2)"])
