@@ -103,3 +103,23 @@ def test_bounded_deduplication_on_a_stream(spark, tmp_path):
     q.awaitTermination()
     got = spark.read.parquet(str(tmp_path / "out")).count()
     assert got == len(records.drop_duplicates(["topic", "partition", "offset"]))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_partition_moves(spark, scale):
+    folder = data_dir(scale)
+    rows, _ = _parsed(_messages(folder))
+    per: dict = {}
+    for p, o, ts_create, i, t, ts in rows:
+        entry = per.setdefault((i, p), [o, o, (o, ts_create), 0])
+        entry[0] = min(entry[0], o)
+        entry[1] = max(entry[1], o)
+        entry[2] = min(entry[2], (o, ts_create))
+        entry[3] += 1
+    partitions: dict = {}
+    for i, p in per:
+        partitions.setdefault(i, set()).add(p)
+    expected = [(i, p, e[0], e[1], e[2][1], e[3]) for (i, p), e in per.items() if len(partitions[i]) > 1]
+    got = spark_rows(kafka_jobs.topic_partition_moves(spark, folder))
+    assert_same_bag(got, expected, "moves")
+    assert len(expected) > 0

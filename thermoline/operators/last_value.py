@@ -78,3 +78,20 @@ def hash_entries(last: DataFrame, hash_name: str = "sensor") -> DataFrame:
         F.col("id").alias("field"),
         jvm_double_text(F.col("temperature")).alias("value"),
     )
+
+
+def partition_moves(readings: DataFrame, key: str = "id") -> DataFrame:
+    """Keys whose readings appear in more than one partition of a log.
+
+    One row per (key, partition) of such keys: first and last offset, first
+    message timestamp and number of readings. Order across partitions rests on
+    message timestamps, so these are the keys whose last value depends on them.
+    """
+    per_partition = readings.groupBy(key, "partition").agg(
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+        F.min_by("timestamp", "offset").alias("first_timestamp"),
+        F.count(F.lit(1)).alias("readings"),
+    )
+    moved = per_partition.groupBy(key).agg(F.count(F.lit(1)).alias("_partitions")).filter(F.col("_partitions") > 1)
+    return per_partition.join(moved.select(key), key, "left_semi")

@@ -87,3 +87,11 @@ def output_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = tables.reading_lines(spark, data_dir).select("line_id", "value")
     rendered = readings.render_readings(readings.parse_readings(lines))
     return kafka.outgoing_records(rendered).select("line_id", "topic", "key", "value")
+
+
+def topic_partition_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors whose readings appear in more than one topic partition, per partition."""
+    parsed = kafka.parse_messages(_decoded(spark, data_dir))
+    return last_value.partition_moves(parsed).select(
+        "id", "partition", "first_offset", "last_offset", "first_timestamp", "readings"
+    )
