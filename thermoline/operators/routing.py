@@ -4,8 +4,9 @@ A reading is ``high`` when its temperature is strictly above the threshold and
 not NaN (Spark orders NaN above every number, the JVM compares it as false);
 everything else, including NULL, is ``low``, so the two routes partition the
 readings. Every operator is a projection or filter over one input, so a whole
-routing job is a single scan; selecting a route filters on the threshold itself,
-which Catalyst can push into the scan, rather than on the tag array.
+routing job is a single scan and a single stage; selecting a route tests the
+threshold itself, in the same generated code as the parse, rather than
+building and searching a tag array.
 """
 
 from __future__ import annotations

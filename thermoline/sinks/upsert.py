@@ -30,7 +30,12 @@ from thermoline.session import ship_library
 
 
 class SnapshotTable:
-    """A keyed table as versioned Parquet snapshots below ``root``."""
+    """A keyed table as versioned Parquet snapshots below ``root``.
+
+    Versions are never removed here: a version is what a replayed batch reads,
+    so only versions older than the stream's last committed batch may go, and
+    that is for a retention job that knows the checkpoint.
+    """
 
     def __init__(self, spark: SparkSession, root: str, key: list[str], initial: DataFrame):
         self.spark = spark
