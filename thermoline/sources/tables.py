@@ -1,7 +1,7 @@
 """Readers for the stored tables, with declared schemas (never inferred).
 
 Each reader selects only the columns its callers need, so Parquet scans read
-just those columns; filters applied later are pushed into the scan by Catalyst.
+just those columns; filters on stored columns (a line_id range, a topic partition) are pushed into the scan by Catalyst.
 A table is a Parquet file or folder named ``<name>.parquet`` under a data folder.
 """
 
