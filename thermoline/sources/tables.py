@@ -2,7 +2,8 @@
 
 Jobs select only the columns they use, so Parquet scans read just those
 columns; filters on stored columns (a line_id range, a topic partition) are
-pushed into the scan by Catalyst. A table is a Parquet file or folder named ``<name>.parquet`` under a data folder.
+pushed into the scan by Catalyst. A table is a Parquet file or folder named
+``<name>.parquet`` under a data folder.
 """
 
 from __future__ import annotations
