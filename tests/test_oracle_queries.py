@@ -41,6 +41,7 @@ CASES = {
     "resent_sensor_lines": (sensor_jobs.resent_sensor_lines, sensor_sql.RESENT_LINES),
     "route_changes": (sensor_jobs.route_changes, sensor_sql.ROUTE_CHANGES),
     "seconds_timestamp_sensors": (sensor_jobs.seconds_timestamp_sensors, sensor_sql.SECONDS_TIMESTAMP_SENSORS),
+    "sensor_reading_share": (sensor_jobs.sensor_reading_share, sensor_sql.SENSOR_READING_SHARE),
     "readings_by_map_function": (sensor_jobs.readings_by_map_function, sensor_sql.PARSED_READINGS),
     "fields_by_flat_map_function": (sensor_jobs.fields_by_flat_map_function, sensor_sql.SENSOR_LINE_FIELDS),
     "text_words": (word_jobs.text_words, word_sql.TEXT_WORDS),

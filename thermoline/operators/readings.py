@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoline.functions.jvm_text import jvm_double_text
@@ -158,3 +158,26 @@ def sensor_totals(readings: DataFrame) -> DataFrame:
     return readings.groupBy("id").agg(
         F.count(F.lit(1)).alias("readings"), F.sum("temperature").alias("temperature_sum")
     )
+
+
+def sensor_share(readings: DataFrame) -> DataFrame:
+    """Per sensor id: readings, share of all readings, and rank by readings.
+
+    ``rank`` is the competition rank (1 + the number of sensors with more
+    readings). A window over all sensors would run in one task; instead the
+    rank comes from the distinct reading counts. Counts that sum to N readings
+    take at most sqrt(2N) distinct values, so that table is small by
+    construction and is broadcast.
+    """
+    per_sensor = readings.groupBy("id").agg(F.count(F.lit(1)).alias("readings"))
+    per_count = per_sensor.groupBy("readings").agg(F.count(F.lit(1)).alias("_sensors"))
+    higher = Window.orderBy(F.col("readings").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranks = per_count.select(
+        "readings",
+        (F.coalesce(F.sum("_sensors").over(higher), F.lit(0)) + F.lit(1)).cast("bigint").alias("rank"),
+        F.sum(F.col("readings") * F.col("_sensors")).over(everything).alias("_total"),
+    )
+    return per_sensor.join(F.broadcast(ranks), "readings").select(
+        "id", "readings", (F.col("readings") / F.col("_total")).alias("share"), "rank"
+    )

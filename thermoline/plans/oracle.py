@@ -35,6 +35,7 @@ def statements() -> dict[str, str]:
         "resent_lines": sensor_sql.RESENT_LINES,
         "route_transitions": sensor_sql.ROUTE_CHANGES,
         "seconds_timestamp_sensors": sensor_sql.SECONDS_TIMESTAMP_SENSORS,
+        "hot_sensor_share": sensor_sql.SENSOR_READING_SHARE,
         "explode_words": word_sql.TEXT_WORDS,
         "explode_words_drop_empty": word_sql.TEXT_WORDS_NONEMPTY,
         "word_count": word_sql.TEXT_WORD_COUNTS,

@@ -205,3 +205,8 @@ def route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def seconds_timestamp_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, readings whose timestamp is in epoch seconds rather than milliseconds."""
     return et.seconds_timestamp_report(_readings(spark, data_dir))
+
+
+def sensor_reading_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's share of all valid readings, with its rank by readings."""
+    return readings.sensor_share(_readings(spark, data_dir))

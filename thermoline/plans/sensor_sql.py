@@ -198,3 +198,10 @@ SECONDS_TIMESTAMP_SENSORS = PARSED_LINES + """
 SELECT id, count(*) AS readings, sum(CASE WHEN abs(ts_ms) < 100000000000 THEN 1 ELSE 0 END) AS seconds_readings
 FROM readings GROUP BY id
 """
+
+SENSOR_READING_SHARE = PARSED_LINES + """
+, per_sensor AS (SELECT id, count(*) AS readings FROM readings GROUP BY id)
+SELECT id, readings, readings / sum(readings) OVER () AS share,
+       rank() OVER (ORDER BY readings DESC) AS rank
+FROM per_sensor
+"""
