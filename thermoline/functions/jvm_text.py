@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,8 +57,13 @@ def format_jvm_double(x: float) -> str:
 
 @F.pandas_udf(StringType())
 def _jvm_double_text(values: pd.Series) -> pd.Series:
-    # Arrow hands NULLs over as NaN; the caller masks NULL rows again.
-    return pd.Series([format_jvm_double(v) for v in values.tolist()], index=values.index, dtype=object)
+    # Arrow hands NULLs over as NaN; the caller masks NULL rows again. Each
+    # distinct bit pattern is formatted once per batch (readings repeat a lot;
+    # bits keep -0.0 apart from 0.0).
+    bits = values.to_numpy(dtype="float64").view("int64")
+    distinct, inverse = np.unique(bits, return_inverse=True)
+    texts = np.array([format_jvm_double(float(x)) for x in distinct.view("float64")], dtype=object)
+    return pd.Series(texts[inverse], index=values.index, dtype=object)
 
 
 def jvm_double_text(col: Column) -> Column:
