@@ -30,14 +30,14 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from thermoline.session import ship_library
+from thermoline.llm.setup import prepare
 
 NO_RANK = np.iinfo(np.int32).max
 WORD_END = "</w>"
 #: Different words whose ids a worker remembers; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 250_000
 #: Characters encoded at a time, which bounds the arrays of one step.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 
 
 def byte_symbols() -> list[str]:
@@ -242,7 +242,7 @@ def tokenizer_json(path: str | None = None) -> str:
 
 def encode_column(spark: SparkSession, text: Column | str, path: str | None = None) -> Column:
     """The ids of a text column as binary. The vocabulary is read once, on the machine that plans the job."""
-    ship_library(spark)
+    prepare(spark)
     content = spark.sparkContext.broadcast(tokenizer_json(path))  # one vocabulary, whatever the input
 
     @F.pandas_udf("binary")
@@ -256,7 +256,7 @@ def encode_column(spark: SparkSession, text: Column | str, path: str | None = No
 
 def decode_column(spark: SparkSession, ids: Column | str, path: str | None = None) -> Column:
     """The text of a binary column of ids."""
-    ship_library(spark)
+    prepare(spark)
     content = spark.sparkContext.broadcast(tokenizer_json(path))
 
     @F.pandas_udf("string")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoline.session import work_root
+from thermoline.llm.setup import prepare
 
 
 def _smallest(links: DataFrame) -> DataFrame:
@@ -38,9 +38,7 @@ def components(links: DataFrame, a: str, b: str) -> DataFrame:
     Repeated links, links in both directions and links of a node to itself change
     nothing; links with a null end are ignored. No links give no rows.
     """
-    context = links.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(work_root(links.sparkSession))
+    prepare(links.sparkSession)
     ends = links.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a IS NOT NULL AND b IS NOT NULL")
     alone = ends.filter("a = b").select("a", "b")
     stars = ends.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))

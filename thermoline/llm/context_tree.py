@@ -34,8 +34,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermoline.llm.setup import prepare
 from thermoline.llm.words import BASE, token_bounds, token_bytes, token_hashes
-from thermoline.session import fresh_folder, ship_library
+from thermoline.session import fresh_folder
 
 #: Context bytes of the deepest nodes.
 DEPTH = 5
@@ -342,7 +343,7 @@ def context_tree_scores(docs: DataFrame, held_out: Column, depth: int = DEPTH) -
     if depth < 2 or depth > 6:
         raise ValueError("depth must be from 2 to 6 bytes")
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare(spark)
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = fresh_folder(spark, "context-tree")
     rows = docs.select(

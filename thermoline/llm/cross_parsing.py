@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoline.llm.bpe import slices
-from thermoline.session import ship_library
+from thermoline.llm.setup import prepare
 
 ROW = 256
 #: Labelled text per language that the automata are built from: so many documents, a window of so many characters each.
@@ -160,7 +160,7 @@ def identify(model: LanguageModel, text: Column | str, docs: DataFrame) -> Colum
     score 0.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare(spark)
     shared = spark.sparkContext.broadcast(model)  # bounded by the sample size per language
 
     @F.pandas_udf("lang_pred string, score double")

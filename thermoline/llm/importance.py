@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermoline.llm.setup import prepare
 from thermoline.llm.words import BASE, token_bounds, token_bytes, token_hashes
-from thermoline.session import ship_library, work_root
 
 BUCKET_BITS = 16
 #: Every text is weighed as if it had so many n-grams.
@@ -180,9 +180,7 @@ def learn_selection(docs: DataFrame, labels: DataFrame, labelled_texts: int = LA
     the table of labels that every task gets.
     """
     spark = docs.sparkSession
-    ship_library(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(work_root(spark))
+    prepare(spark)
     known = labels.filter("doc_id IS NOT NULL AND good IS NOT NULL").groupBy("doc_id").agg(F.max("good").alias("good"))
     one_in = max(1, -(-known.count() // labelled_texts))
     known = known.filter(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(one_in)) == 0)

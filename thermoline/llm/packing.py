@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoline.llm.bpe import encoder, slices, tokenizer_json
-from thermoline.session import ship_library
+from thermoline.llm.setup import prepare
 
 #: Partly filled windows that a task keeps open, which bounds its memory.
 OPEN_WINDOWS = 4096
@@ -109,7 +109,7 @@ def pack(
     doc_id are packed like any other; other columns are ignored. No rows give no rows.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare(spark)
     content = spark.sparkContext.broadcast(tokenizer_json(tokenizer_path))  # one vocabulary, whatever the input
 
     def rows(windows: Iterator[list[Piece]], first: int) -> Iterator[tuple]:

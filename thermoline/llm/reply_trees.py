@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermoline.session import work_root
+from thermoline.llm.setup import prepare
 
 START, END = "<|im_start|>", "<|im_end|>"
 LEARNED_ROLE = "assistant"
@@ -48,9 +48,7 @@ def threads(turns: DataFrame) -> DataFrame:
 
 def paths(messages: DataFrame) -> DataFrame:
     """(tree_id, leaf_id, message_id, above) for each message on the way from a leaf (``above`` 0) to its root."""
-    context = messages.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(work_root(messages.sparkSession))
+    prepare(messages.sparkSession)
     parents = messages.select("tree_id", "parent_id").distinct()
     known = messages.select("tree_id", F.col("message_id").alias("parent_id"))
     # A message that answers an unknown one starts a tree of its own.

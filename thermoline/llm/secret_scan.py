@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermoline.session import work_root
+from thermoline.llm.setup import prepare
 
 #: Formats of keys that services give out with a fixed prefix.
 KEY_FORMATS = r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[opsu]_[A-Za-z0-9]{36,}|xox[abp]-[A-Za-z0-9-]{20,}|sk_live_[A-Za-z0-9]{20,}"
@@ -41,13 +41,6 @@ FEATURES = [
 REDACTED = "<secret>"
 
 
-def _checkpointed(frame: DataFrame) -> DataFrame:
-    context = frame.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(work_root(frame.sparkSession))
-    return frame.checkpoint()
-
-
 def candidates(docs: DataFrame) -> DataFrame:
     """Candidates of ``docs`` (doc_id, text, source): which one of its text (``nth`` from 0), start, value and surroundings.
 
@@ -117,7 +110,7 @@ def train(features: DataFrame, labels: DataFrame, seed: int = 5) -> PipelineMode
     """A forest fitted on at most TRAINING_FINDINGS labelled findings; None without labels of both kinds."""
     same = [features[c].eqNullSafe(labels[c]) for c in ("doc_id", "text_hash", "nth")]
     known = features.join(labels.filter("secret IS NOT NULL"), same).select(*FEATURES, F.col("secret").cast("double").alias("label"), "value")
-    known = _checkpointed(known.orderBy(F.xxhash64("value", *FEATURES)).limit(TRAINING_FINDINGS).drop("value"))
+    known = known.orderBy(F.xxhash64("value", *FEATURES)).limit(TRAINING_FINDINGS).drop("value").checkpoint()
     if known.select("label").distinct().count() < 2:
         return None
     forest = RandomForestClassifier(numTrees=40, maxDepth=6, featureSubsetStrategy="sqrt", seed=seed)
@@ -134,8 +127,9 @@ def scan(docs: DataFrame, labels: DataFrame | None = None, threshold: float = 0.
     candidate counts as a secret. Null and empty texts have no candidates; a null source
     or doc_id changes nothing else. Other columns are ignored. No rows give no rows.
     """
-    found = _checkpointed(candidates(docs))
-    features = _checkpointed(featured(found, dictionary(docs)))
+    prepare(docs.sparkSession)
+    found = candidates(docs).checkpoint()
+    features = featured(found, dictionary(docs)).checkpoint()
     forest = train(features, labels_by_format(found) if labels is None else labels)
     if forest is None:
         judged = features.withColumn("probability", F.lit(1.0))

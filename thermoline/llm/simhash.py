@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoline.llm.components import components
-from thermoline.session import ship_library, work_root
+from thermoline.llm.setup import prepare
 
 #: Fingerprints that one part of a hot key holds; a group holds two parts at most.
 GROUP = 8192
@@ -179,9 +179,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     Other columns are ignored. No rows give no rows.
     """
     spark = docs.sparkSession
-    ship_library(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(work_root(spark))
+    prepare(spark)
     marked = docs.select("doc_id", fingerprint_column("text", shingle_words).alias("print")).checkpoint()
     nodes = marked.groupBy("print").agg(F.min("doc_id").alias("first_id"))
     groups = components(near_links(nodes.select("print"), max_bits), "a", "b")

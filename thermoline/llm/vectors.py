@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermoline.session import ship_library
+from thermoline.llm.setup import prepare
 
 #: Rows of a block. A tile of two blocks is worked on in strips of STRIP queries.
 BLOCK_ROWS, STRIP = 8192, 128
@@ -62,7 +62,7 @@ def tiles(vectors: DataFrame, is_query: Column) -> DataFrame:
     The queries are a stated part of the rows and are compared with all rows, block by
     block: one row per pair of blocks, whatever the vectors hold.
     """
-    ship_library(vectors.sparkSession)
+    prepare(vectors.sparkSession)
     found = blocks(vectors)
     last = F.lit(max(0, -(-vectors.count() // BLOCK_ROWS) - 1)).cast("long")
     asked = blocks(vectors.filter(is_query)).select(

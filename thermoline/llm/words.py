@@ -27,7 +27,7 @@ def token_bounds(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts[: len(stops)], stops + (raw[stops] == LINE_FEED)
 
 
-@functools.lru_cache(maxsize=4)
+@functools.lru_cache(maxsize=1)
 def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of BASE and of its inverse modulo 2**64."""
     grown = [np.full(length, x, np.uint64) for x in (BASE, pow(BASE, -1, 1 << 64))]
