@@ -30,6 +30,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ from thermoline.session import fresh_folder
 #: Context bytes of the deepest nodes.
 DEPTH = 5
 #: Bytes of text that make a block, and that are looked at together within one.
-BLOCK_BYTES, STEP_BYTES = 8_000_000, 1_000_000
+BLOCK_BYTES, STEP_BYTES = 16_000_000, 1_000_000
 LOG_2, LOG_PI, LOG_10 = np.log(2), np.log(np.pi), np.log(10)
 
 
@@ -197,22 +198,24 @@ def block_keys(texts: list[bytes], held_out: np.ndarray, depth: int) -> dict[str
     return out
 
 
-def packed(keys: np.ndarray) -> bytes:
-    """Ascending keys as differences, which compress well."""
-    return np.diff(keys, prepend=0).astype("<i8").tobytes()
+def packed(values: np.ndarray) -> bytes:
+    """Integers in little space: the same byte of all values lies together, then Zstandard."""
+    return zstandard.compress(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
-def unpacked(values: pa.ChunkedArray) -> list[np.ndarray]:
-    return [np.cumsum(np.frombuffer(v, "<i8")) for v in values.to_pylist()]
+def unpacked(value: bytes) -> np.ndarray:
+    columns = np.frombuffer(zstandard.decompress(value), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(columns.T).view("<i8").ravel()
 
 
 BLOCK_SCHEMA = (
     "kind string, block long, shard int, keys binary, counts binary, "
-    "doc_ids array<long>, held_out array<boolean>, texts array<binary>"
+    "doc_ids array<long>, held_out array<boolean>, sizes array<int>, texts binary"
 )
 ARROW_BLOCK = pa.schema([
     ("kind", pa.string()), ("block", pa.int64()), ("shard", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()),
-    ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("texts", pa.list_(pa.binary())),
+    ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
+    ("sizes", pa.list_(pa.int32())), ("texts", pa.binary()),
 ])
 
 
@@ -221,14 +224,15 @@ def _gather(depth: int, shards: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
 
     def rows(block: int, docs: list[tuple[int, bytes, bool]]) -> Iterator[pa.RecordBatch]:
         ids, texts, held = (list(x) for x in zip(*docs, strict=True))
-        asked = [{"kind": "text", "block": block, "doc_ids": ids, "held_out": held, "texts": texts}]
+        coded = {"sizes": [len(t) for t in texts], "texts": zstandard.compress(b"".join(texts), 1)}
+        asked = [{"kind": "text", "block": block, "doc_ids": ids, "held_out": held, **coded}]
         for kind, (keys, counts) in block_keys(texts, np.array(held), depth).items():
             shard = shard_of(kind, keys, depth, shards)
             for s in np.unique(shard).tolist():
                 own = shard == s
                 asked.append({
                     "kind": kind, "block": block, "shard": s,
-                    "keys": packed(keys[own]), "counts": counts[own].astype("<i8").tobytes(),
+                    "keys": packed(np.diff(keys[own], prepend=0)), "counts": packed(counts[own]),
                 })
         yield pa.RecordBatch.from_pylist(asked, ARROW_BLOCK)
 
@@ -249,8 +253,8 @@ def _gather(depth: int, shards: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
 
 def _merged(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
     """Keys of each row; different keys of all rows, each key's place among them, and their counts."""
-    asked = unpacked(table["keys"])
-    counts = np.concatenate([np.frombuffer(v, "<i8") for v in table["counts"].to_pylist()])
+    asked = [np.cumsum(unpacked(v)) for v in table["keys"].to_pylist()]
+    counts = np.concatenate([unpacked(v) for v in table["counts"].to_pylist()])
     keys, place, (counts,) = summed(np.concatenate(asked), counts)
     return asked, keys, place, counts
 
@@ -278,11 +282,11 @@ def _answers(depth: int, mixture: Mixture) -> Callable[[pa.Table], pa.Table]:
     def answers(table: pa.Table) -> pa.Table:
         asked, keys, place, counts = _merged(table)
         is_run = table["kind"][0].as_py() == "run"
-        values = run_log_probabilities(keys, counts, depth, mixture).astype("<f4") if is_run else counts.astype("<i8")
+        values = run_log_probabilities(keys, counts, depth, mixture).astype("<f4") if is_run else counts.astype(np.int64)
         parts = np.split(values[place], np.cumsum([len(a) for a in asked])[:-1])
         return pa.table({
             "block": table["block"], "kind": table["kind"], "shard": table["shard"],
-            "answers": pa.array([p.tobytes() for p in parts], pa.binary()),
+            "answers": pa.array([p.tobytes() if is_run else packed(p) for p in parts], pa.binary()),
         })
 
     return answers
@@ -298,14 +302,19 @@ def _scores(depth: int, shards: int, tokens: int, words: int) -> Callable[[pa.Ta
     """Block function: scores of its texts from the shards' answers."""
 
     def scores(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = [t for row in blocks["texts"].to_pylist() for t in row]
+        texts = []
+        for row in blocks.select(["sizes", "texts"]).to_pylist():
+            raw, ends = zstandard.decompress(row["texts"]), np.cumsum(row["sizes"]).tolist()
+            texts += [raw[end - size : end] for size, end in zip(row["sizes"], ends, strict=True)]
         held = np.array([h for row in blocks["held_out"].to_pylist() for h in row], bool)
         known: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         for kind, (keys, _) in block_keys(texts, held, depth).items():
             shard = shard_of(kind, keys, depth, shards)
             values = np.zeros(len(keys))
             for row in answers.filter(pc.equal(answers["kind"], kind)).select(["shard", "answers"]).to_pylist():
-                values[shard == row["shard"]] = np.frombuffer(row["answers"], "<f4" if kind == "run" else "<i8")
+                values[shard == row["shard"]] = (
+                    np.frombuffer(row["answers"], "<f4") if kind == "run" else unpacked(row["answers"])
+                )
             known[kind] = keys, values
         columns: list[list[np.ndarray]] = []
         for _, _, part in stretches(texts, depth):
@@ -366,7 +375,7 @@ def context_tree_scores(docs: DataFrame, held_out: Column, depth: int = DEPTH) -
     answers = asked.applyInArrow(
         _answers(depth, mixture), "block long, kind string, shard int, answers binary"
     )
-    blocks = stored.filter("kind = 'text'").select("block", "doc_ids", "held_out", "texts")
+    blocks = stored.filter("kind = 'text'").select("block", "doc_ids", "held_out", "sizes", "texts")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _scores(depth, shards, int(totals[1]), int(totals[2])), SCORE_SCHEMA
     )
