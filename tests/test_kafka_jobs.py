@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
@@ -15,7 +16,8 @@ import pytest
 from tests.frames import assert_same_bag, data_dir, spark_rows
 from thermoline.functions.jvm_text import format_jvm_double
 from thermoline.functions.line_rules import LineRejected, parse_sensor_line
-from thermoline.plans import kafka_jobs
+from thermoline.plans import kafka_jobs, stream_jobs
+from thermoline.sources import tables
 
 
 def _messages(folder: str) -> pd.DataFrame:
@@ -87,22 +89,21 @@ def test_topic_source_decodes_once_per_offset(spark):
     assert not any(isinstance(v, float) and math.isnan(v) for _, _, v in got)
 
 
-def test_bounded_deduplication_on_a_stream(spark, tmp_path):
-    from thermoline.sources import kafka
-
-    folder = data_dir("odd")
-    records = pd.read_parquet(os.path.join(folder, "sensor_messages.parquet"))
-    spark.read.parquet(os.path.join(folder, "sensor_messages.parquet")).write.parquet(str(tmp_path / "in"))
-    schema = spark.read.parquet(str(tmp_path / "in")).schema
-    stream = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
-    out = kafka.messages(stream, within="1 hour").select("partition", "offset")
-    q = (
-        out.writeStream.format("parquet").option("path", str(tmp_path / "out"))
-        .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
-    got = spark.read.parquet(str(tmp_path / "out")).count()
-    assert got == len(records.drop_duplicates(["topic", "partition", "offset"]))
+def test_repeats_in_later_batches_are_printed_once(spark, tmp_path):
+    # Made-up messages; create times lie hours apart, and some messages are archived again.
+    batches = [[(0, 0), (0, 9)], [(1, -3), (0, 0)], [(2, -3), (3, 5)], [(2, -3), (1, -3), (4, 0)]]
+    landing = tmp_path / "in"
+    for n, rows in enumerate(batches):
+        made = [(None, f"m{o}".encode(), "sensor", p % 2, o, datetime(2026, 3, 2) + timedelta(hours=h), 0) for o, h in rows for p in (0, 1)]
+        frame = spark.createDataFrame(made, tables.SENSOR_MESSAGES_SCHEMA)
+        frame.coalesce(1).write.mode("append").parquet(str(landing))
+        for f in landing.glob("*.parquet"):
+            if f.stat().st_mtime > 1_600_000_000 + 1000:
+                os.utime(f, (1_600_000_000 + n, 1_600_000_000 + n))
+    stream = spark.readStream.schema(tables.SENSOR_MESSAGES_SCHEMA).option("maxFilesPerTrigger", "1").parquet(str(landing))
+    outputs = stream_jobs.kafka_print_job(stream, str(tmp_path / "out"), str(tmp_path / "ck"))
+    got = spark_rows(outputs.read(spark, "messages").select("partition", "offset", "value"))
+    assert_same_bag(got, [(p, o, f"m{o}") for p in (0, 1) for o in range(5)], "printed")
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

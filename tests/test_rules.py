@@ -190,3 +190,14 @@ def test_routes_cover_nan_and_threshold(spark):
     assert routing.union_of_routes(df).count() == 10
     mixed = {r.line_id: (r.kind, r.status, r.ts_ms) for r in routing.comap_mixed(df).collect()}
     assert mixed[0] == ("alert", "warming", None) and mixed[1] == ("reading", None, 2)
+
+
+def test_extreme_numbers_parse_as_the_column_rules_do(spark):
+    from thermoline.functions.line_rules import parse_sensor_line
+    from thermoline.operators.readings import parse_readings
+
+    lines = ["a,0x1p2000,1", "a,-0x1p2000,1", "a,1," + "0" * 5000 + "7", "a,1,-" + "0" * 30 + "9223372036854775808"]
+    frame = spark.createDataFrame(list(enumerate(lines)), "line_id long, value string")
+    by_column = {r.line_id: (r.id, r.temperature, r.ts_ms) for r in parse_readings(frame).collect()}
+    assert by_column == {n: parse_sensor_line(line) for n, line in enumerate(lines)}
+    assert by_column[0][1] == float("inf") and by_column[2][2] == 7

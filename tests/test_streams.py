@@ -111,7 +111,6 @@ def test_text_folder_scan_and_stream(spark, workdir):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
     try:
         assert_same_bag(spark_rows(read_text_folder(spark, folder)), expected, "scan")
-        assert_same_bag(spark_rows(read_text_folder(spark, folder, broadcast_rows=0)), expected, "scan without broadcast")
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     ck = os.path.join(workdir, "ck")

@@ -62,7 +62,10 @@ def parse_double(text: str) -> float | None:
     if unsigned == "Infinity":
         return float("-inf") if negative else float("inf")
     if unsigned[:2] in ("0x", "0X"):
-        value = float.fromhex(unsigned)
+        try:
+            value = float.fromhex(unsigned)
+        except OverflowError:
+            value = float("inf")
         return -value if negative else value
     return float(body)
 
@@ -71,7 +74,10 @@ def parse_long(text: str) -> int | None:
     """The long a JVM parser reads from ``text``, or None if it would throw."""
     if not _LONG.fullmatch(text):
         return None
-    value = int(text)
+    digits = text.lstrip("+-").lstrip("0")
+    if len(digits) > 19:
+        return None
+    value = int(digits or "0") * (-1 if text.startswith("-") else 1)
     return value if _LONG_MIN <= value <= _LONG_MAX else None
 
 

@@ -22,6 +22,11 @@ full shuffle, since the two uses need different columns.
 
 No task ever holds more than one bucket of one key. Sums add the earlier
 buckets' total to the running sum within the bucket.
+
+A stream runs the same operators on each micro-batch. ``carried`` then holds one row
+per key with the totals of earlier micro-batches; it is joined to the summary, never to
+the rows. ``count_totals``, ``sum_totals`` and ``reduce_totals`` give the next totals of
+the keys that a micro-batch touched.
 """
 
 from __future__ import annotations
@@ -48,12 +53,18 @@ def _prior_buckets(summary: DataFrame, keys: Sequence[str], sums: Sequence[str],
     return summary.select(*cols)
 
 
+def _plus(a: str, b: str) -> F.Column:
+    """Sum of two columns in which a missing one counts as nothing."""
+    return F.coalesce(F.col(a) + F.col(b), F.col(a), F.col(b))
+
+
 def running_count(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     name: str = "count",
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: the number of rows of the same key at or before this row.
 
@@ -64,6 +75,9 @@ def running_count(
     b = _bucketed(df, order[0], bucket_width)
     summary = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     prior = _prior_buckets(summary, keys, ["_n"], [])
+    if carried is not None:
+        earlier = carried.select(*keys, F.col("count").alias("_carried"))
+        prior = prior.join(earlier, keys, "left").withColumn("_prior_n", _plus("_prior_n", "_carried")).drop("_carried")
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     ranked = b.withColumn("_rank", F.row_number().over(in_bucket))
     return (
@@ -80,6 +94,7 @@ def running_sum(
     value: str = "temperature",
     carry: Sequence[str] = ("ts_ms",),
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     """Running sum of ``value`` per key in ``seq`` order; ``carry`` columns keep
     the key's first values. NaN propagates to every later sum of the key.
@@ -90,6 +105,12 @@ def running_sum(
         F.sum(value).alias("_s"), *[F.min_by(c, seq).alias(f"_f{c}") for c in carry]
     )
     prior = _prior_buckets(summary, [key], ["_s"], [f"_f{c}" for c in carry])
+    if carried is not None:
+        earlier = carried.select(key, F.col("total").alias("_total"), *[F.col(c).alias(f"_c{c}") for c in carry])
+        prior = prior.join(earlier, key, "left").select(
+            key, "_bucket", _plus("_total", "_prior_s").alias("_prior_s"),
+            *[F.coalesce(f"_c{c}", f"_key_f{c}").alias(f"_key_f{c}") for c in carry],
+        )
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(seq).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     windowed = b.withColumn("_run", F.sum(value).over(in_bucket))
     joined = windowed.join(prior, [key, "_bucket"])
@@ -107,6 +128,7 @@ def running_reduce(
     value: str = "temperature",
     step: float = 10.0,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     """Left fold per key emitting each step: the first row passes unchanged and
     each later row gives the previous output's ``value`` plus ``step``, keeping
@@ -116,6 +138,11 @@ def running_reduce(
     b = _bucketed(readings, seq, bucket_width)
     summary = b.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"), F.min_by(value, seq).alias("_fv"))
     prior = _prior_buckets(summary, [key], ["_n"], ["_fv"])
+    if carried is not None:
+        earlier = carried.select(key, F.col("rows").alias("_rows"), F.col("first").alias("_first"))
+        prior = prior.join(earlier, key, "left").select(
+            key, "_bucket", _plus("_rows", "_prior_n").alias("_prior_n"), F.coalesce("_first", "_key_fv").alias("_key_fv")
+        )
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(seq)
     ranked = b.withColumn("_rank", F.row_number().over(in_bucket))
     joined = ranked.join(prior, [key, "_bucket"])
@@ -125,13 +152,37 @@ def running_reduce(
     return out.select(*readings.columns)
 
 
-def running_word_count(words: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def running_word_count(
+    words: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH, carried: DataFrame | None = None
+) -> DataFrame:
     """``(line_id, pos, word, count)``: each word's running total in (line_id, pos) order."""
-    return running_count(words, ["word"], ["line_id", "pos"], "count", bucket_width).select(
+    return running_count(words, ["word"], ["line_id", "pos"], "count", bucket_width, carried).select(
         "line_id", "pos", "word", "count"
     )
 
 
+def count_totals(words: DataFrame, carried: DataFrame) -> DataFrame:
+    """``(word, count)`` of the words that occur, earlier occurrences included."""
+    now = words.groupBy("word").agg(F.count(F.lit(1)).alias("_n"))
+    return now.join(carried, "word", "left").select("word", _plus("count", "_n").alias("count"))
+
+
+def sum_totals(readings: DataFrame, carried: DataFrame) -> DataFrame:
+    """``(id, total, ts_ms)``: temperature total and first timestamp of the sensors that occur."""
+    now = readings.groupBy("id").agg(F.sum("temperature").alias("_s"), F.min_by("ts_ms", "line_id").alias("_ts"))
+    return now.join(carried, "id", "left").select(
+        "id", _plus("total", "_s").alias("total"), F.coalesce("ts_ms", "_ts").alias("ts_ms")
+    )
+
+
+def reduce_totals(readings: DataFrame, carried: DataFrame) -> DataFrame:
+    """``(id, rows, first)``: number of readings and first temperature of the sensors that occur."""
+    now = readings.groupBy("id").agg(F.count(F.lit(1)).alias("_n"), F.min_by("temperature", "line_id").alias("_t"))
+    return now.join(carried, "id", "left").select(
+        "id", _plus("rows", "_n").alias("rows"), F.coalesce("first", "_t").alias("first")
+    )
+
+
 def previous_value(
     df: DataFrame,
     key: str,

@@ -18,6 +18,12 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return kafka.messages(tables.sensor_messages(spark, data_dir))
 
 
+def _last_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's last reading. Repeated messages need not be taken out: the greatest offset ignores them."""
+    archive = kafka.messages(tables.sensor_messages(spark, data_dir), dedupe=False)
+    return last_value.last_value_per_key_partitioned(kafka.parse_messages(archive))
+
+
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message of the topic once, value decoded as text."""
     return _decoded(spark, data_dir).select("partition", "offset", "timestamp", "value")
@@ -42,16 +48,14 @@ def topic_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_last_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's last reading from the topic."""
-    parsed = kafka.parse_messages(_decoded(spark, data_dir))
-    return last_value.last_value_per_key_partitioned(parsed).select(
+    return _last_readings(spark, data_dir).select(
         "id", "partition", "offset", "temperature", "ts_ms"
     )
 
 
 def topic_sql_table_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table ``temp`` after merging each sensor's last topic reading."""
-    parsed = kafka.parse_messages(_decoded(spark, data_dir))
-    last = last_value.last_value_per_key_partitioned(parsed)
+    last = _last_readings(spark, data_dir)
     return last_value.merge_into_table(
         tables.sensor_temps(spark, data_dir), last_value.sql_table_rows(last), "sensor"
     )
@@ -59,8 +63,7 @@ def topic_sql_table_after_upsert(spark: SparkSession, data_dir: str) -> DataFram
 
 def topic_hash_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash entries after setting each sensor's last topic temperature."""
-    parsed = kafka.parse_messages(_decoded(spark, data_dir))
-    last = last_value.last_value_per_key_partitioned(parsed)
+    last = _last_readings(spark, data_dir)
     current = tables.sensor_hash(spark, data_dir).dropDuplicates(["key", "field"])
     return merge_hash(current, last_value.hash_entries(last, "sensor"))
 

@@ -181,15 +181,19 @@ def fields_by_flat_map_function(spark: SparkSession, data_dir: str) -> DataFrame
     return udf.flat_map_records(lines, udf.FieldSplitter, udf.FIELD_SCHEMA).records
 
 
+def _lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _lines(spark, data_dir, "line_id", "file", "value")
+    return lateness.with_lateness(readings.parse_lines(lines, keep=["line_id", "file"]).readings)
+
+
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings with how far they arrive behind the greatest earlier event time."""
-    late = lateness.with_lateness(_readings(spark, data_dir))
-    return late.select("line_id", "id", "ts_ms", "max_before_ms", "lateness_ms", "late")
+    """Each reading with the greatest event time before it and how far it lies behind."""
+    return _lateness(spark, data_dir).drop("temperature")
 
 
 def late_reading_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor: readings, readings behind a one-second watermark, greatest lateness."""
-    return lateness.lateness_report(lateness.with_lateness(_readings(spark, data_dir)))
+    return lateness.lateness_report(_lateness(spark, data_dir))
 
 
 def resent_sensor_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,14 +162,21 @@ FROM f, range(1, len(fields) + 1) AS r(i)
 """
 
 LATE_READINGS = PARSED_LINES + """
-, before AS (
-  SELECT line_id, id, ts_ms,
-         max(ts_ms) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before_ms
-  FROM readings
-)
-SELECT line_id, id, ts_ms, max_before_ms,
-       coalesce(greatest(max_before_ms - ts_ms, 0), 0) AS lateness_ms,
-       coalesce(greatest(max_before_ms - ts_ms, 0), 0) > 1000 AS late
+, timed AS (
+  SELECT r.line_id, r.id, r.ts_ms,
+         CASE WHEN abs(r.ts_ms::HUGEINT) < 100000000000 THEN r.ts_ms * 1000 ELSE r.ts_ms END AS event_ms,
+         epoch_ms(try_cast(regexp_extract(l.file, 'dt=([0-9-]{10})', 1) AS TIMESTAMP)) AS landed_ms
+  FROM readings r JOIN reading_lines l USING (line_id)
+), judged AS (
+  SELECT *, coalesce(event_ms < landed_ms + 2 * 86400000, true) AS plausible FROM timed
+), before AS (
+  SELECT line_id, id, ts_ms, event_ms, plausible,
+         max(CASE WHEN plausible THEN event_ms END)
+           OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before_ms
+  FROM judged
+)
+SELECT *, coalesce(greatest(max_before_ms - event_ms, 0), 0) AS lateness_ms,
+       coalesce(greatest(max_before_ms - event_ms, 0), 0) > 1000 AS late
 FROM before
 """
 

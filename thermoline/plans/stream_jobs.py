@@ -13,6 +13,7 @@ have the Kafka source row schema.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,12 @@ from pyspark.sql import functions as F
 
 from thermoline.operators import event_time as et
 from thermoline.operators import labelled, last_value, readings, routing, running, udf, words
-from thermoline.operators.skew import join_split_hot
 from thermoline.sinks.outputs import text_lines, topic_stream_writer
 from thermoline.sinks.upsert import SnapshotTable
 from thermoline.sources import kafka
 from thermoline.sources.text import number_batch_lines, order_batch_lines, stream_text_folder
 from thermoline.streaming import running_state
-from thermoline.streaming.runner import BatchOutputs, run_all_until_done, run_until_done
+from thermoline.streaming.runner import BatchOutputs, run_until_done
 
 READINGS_SCHEMA = "line_id BIGINT, id STRING, temperature DOUBLE, ts_ms BIGINT"
 READINGS_SCHEMA_COLS = ["line_id", "id", "temperature", "ts_ms"]
@@ -81,47 +81,75 @@ def sensor_field_flatmap(lines: DataFrame, out_root: str, checkpoint: str, fn: A
     return _run_outputs(fields, outputs, checkpoint)
 
 
-def _with_quarantine(lines: DataFrame, running: DataFrame, out_root: str, checkpoint: str) -> BatchOutputs:
-    """Run a stateful running query and the quarantine of its lines side by side.
+def _run_with_totals(
+    stream: DataFrame, outputs: BatchOutputs, checkpoint: str, totals_schema: str, key: str,
+    rows_of: Callable[[DataFrame], DataFrame],
+    run: Callable[[DataFrame, DataFrame], DataFrame],
+    add: Callable[[DataFrame, DataFrame], DataFrame],
+) -> BatchOutputs:
+    """Run a running aggregate over micro-batches, carrying one row of totals per key.
 
-    The stateful operator only sees valid readings, so the rejected lines are
-    written by a second query over the same source, with its own checkpoint.
+    Totals of earlier batches lie in a snapshot table below the outputs, one version per
+    batch. ``run`` computes a batch's rows from them with the operators that tables use, so
+    a hot key is split by ranges of the sequence, and ``add`` gives the next totals. A
+    replayed batch reads the same earlier version and rewrites the same outputs. A
+    ``quarantine`` output is written from the same read of the batch.
     """
-    outputs = BatchOutputs(out_root, {"running": (lambda b, _: b, "parquet")})
-    quarantine = BatchOutputs(out_root, {"quarantine": (lambda b, _: _rejected(b), "parquet")})
-    run_all_until_done(
-        [
-            (running.writeStream.outputMode("append").foreachBatch(outputs), os.path.join(checkpoint, "running")),
-            (_classified(lines).writeStream.outputMode("append").foreachBatch(quarantine), os.path.join(checkpoint, "quarantine")),
-        ]
-    )
+    spark = stream.sparkSession
+    totals = SnapshotTable(spark, os.path.join(outputs.root, "_totals"), [key], spark.createDataFrame([], totals_schema))
+    quarantine = BatchOutputs(outputs.root, {"quarantine": (lambda b, _: _rejected(b), "parquet")})
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            rows, carried = rows_of(batch), totals.before(batch_id)
+            outputs(run(rows, carried), batch_id)
+            if "reason" in batch.columns:
+                quarantine(batch, batch_id)
+            totals.upsert(add(rows, carried), batch_id)
+        finally:
+            batch.unpersist()
+
+    run_until_done(stream.writeStream.foreachBatch(write), checkpoint)
     return outputs
 
 
 def running_sum_job(lines: DataFrame, out_root: str, checkpoint: str) -> BatchOutputs:
     """Running temperature sum per sensor, one output per reading, with quarantine."""
-    sums = running_state.running_sum_stream(readings.parse_readings(lines.select("line_id", "value")))
-    return _with_quarantine(lines, sums, out_root, checkpoint)
+    return _run_with_totals(
+        _classified(lines), BatchOutputs(out_root, {"running": (lambda b, _: b, "parquet")}), checkpoint,
+        "id STRING, total DOUBLE, ts_ms BIGINT", "id", _valid,
+        lambda rows, carried: running.running_sum(rows, carried=carried), running.sum_totals,
+    )
 
 
 def running_reduce_job(lines: DataFrame, out_root: str, checkpoint: str) -> BatchOutputs:
     """Running fold per sensor, one output per reading, with quarantine."""
-    folded = running_state.running_reduce_stream(readings.parse_readings(lines.select("line_id", "value")))
-    return _with_quarantine(lines, folded, out_root, checkpoint)
+    return _run_with_totals(
+        _classified(lines), BatchOutputs(out_root, {"running": (lambda b, _: b, "parquet")}), checkpoint,
+        "id STRING, rows BIGINT, first DOUBLE", "id", _valid,
+        lambda rows, carried: running.running_reduce(rows, carried=carried), running.reduce_totals,
+    )
 
 
-def running_word_count_job(lines: DataFrame, out_root: str, checkpoint: str) -> BatchOutputs:
-    """Each word's running total at every occurrence, as rows and as
-    ``WordWithCount(word,count)`` text."""
-    counts = running_state.running_word_count_stream(words.explode_words(lines.select("line_id", "value")))
-    outputs = BatchOutputs(
+def _word_count_outputs(out_root: str) -> BatchOutputs:
+    return BatchOutputs(
         out_root,
         {
             "counts": (lambda b, _: b, "parquet"),
             "counts_text": (lambda b, _: text_lines(words.word_with_count_text(b)), "text"),
         },
     )
-    return _run_outputs(counts, outputs, checkpoint)
+
+
+def running_word_count_job(lines: DataFrame, out_root: str, checkpoint: str) -> BatchOutputs:
+    """Each word's running total at every occurrence, as rows and as
+    ``WordWithCount(word,count)`` text."""
+    return _run_with_totals(
+        lines.select("line_id", "value"), _word_count_outputs(out_root), checkpoint,
+        "word STRING, count BIGINT", "word", words.explode_words,
+        lambda rows, carried: running.running_word_count(rows, carried=carried), running.count_totals,
+    )
 
 
 def word_totals_job(lines: DataFrame, out_root: str, checkpoint: str) -> BatchOutputs:
@@ -138,43 +166,21 @@ def text_folder_word_count_job(
 
     Text lines carry no sequence number, and streams reject row ids, so each
     micro-batch is ordered inside ``foreachBatch``: files by landing time,
-    lines by number. Word totals of earlier batches live in a snapshot table
-    below ``out_root`` (one version per batch); a batch adds its in-batch
-    running counts to them and writes the next version. A replayed batch reads
-    the same earlier version and rewrites the same outputs. Outputs ``counts``
-    ``(file, line_no, pos, word, count)`` and ``counts_text``
-    (``WordWithCount(word,count)``).
+    lines by number. Outputs ``counts`` ``(file, line_no, pos, word, count)`` and
+    ``counts_text`` (``WordWithCount(word,count)``).
     """
-    totals = SnapshotTable(spark, os.path.join(out_root, "_totals"), ["word"], spark.createDataFrame([], "word STRING, count BIGINT"))
-    outputs = BatchOutputs(out_root, {"counts": (None, "parquet"), "counts_text": (None, "text")})
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            lines = order_batch_lines(batch, spark, folder)
-            tokens = words.explode_words(lines, keep=("line_id", "file", "line_no"))
-            in_batch = running.running_count(tokens, ["word"], ["line_id", "pos"], "_in_batch")
-            prior = totals.before(batch_id)
-            per_word = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("_n"))
-            keyed = per_word.join(prior.withColumnRenamed("count", "_prior"), "word", "left")
-            counted = join_split_hot(in_batch, keyed, "word", "_n")
-            counts = counted.select(
-                "file", "line_no", "pos", "word",
-                (F.coalesce(F.col("_prior"), F.lit(0)) + F.col("_in_batch")).alias("count"),
-            ).persist()
-            counts.write.mode("overwrite").parquet(os.path.join(outputs.folder("counts"), f"batch={batch_id}"))
-            text_lines(words.word_with_count_text(counts)).write.mode("overwrite").text(
-                os.path.join(outputs.folder("counts_text"), f"batch={batch_id}")
-            )
-            counts.unpersist()
-            updated = keyed.select("word", (F.coalesce(F.col("_prior"), F.lit(0)) + F.col("_n")).alias("count"))
-            totals.upsert(updated, batch_id)
-        finally:
-            batch.unpersist()
+    def tokens(batch: DataFrame) -> DataFrame:
+        return words.explode_words(order_batch_lines(batch, spark, folder), keep=("line_id", "file", "line_no"))
 
-    stream = stream_text_folder(spark, folder, max_files_per_trigger)
-    run_until_done(stream.writeStream.foreachBatch(write), checkpoint)
-    return outputs
+    def run(rows: DataFrame, carried: DataFrame) -> DataFrame:
+        counted = running.running_count(rows, ["word"], ["line_id", "pos"], carried=carried)
+        return counted.select("file", "line_no", "pos", "word", "count")
+
+    return _run_with_totals(
+        stream_text_folder(spark, folder, max_files_per_trigger), _word_count_outputs(out_root), checkpoint,
+        "word STRING, count BIGINT", "word", tokens, run, running.count_totals,
+    )
 
 
 def latest_word_totals(outputs: BatchOutputs, spark: SparkSession) -> DataFrame:
@@ -203,26 +209,51 @@ def text_stream_job(spark: SparkSession, stream: DataFrame, folder: str, out_roo
     return _run_outputs(stream, outputs, checkpoint)
 
 
-def _messages_stream(records: DataFrame, dedupe: bool) -> DataFrame:
-    return kafka.messages(records, dedupe=dedupe)
+def _run_unseen(
+    decoded: DataFrame, outputs: BatchOutputs, checkpoint: str, prepare: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Write the outputs of each message once, also when an archive repeats it in a later micro-batch.
 
+    Every batch notes the offsets it wrote. The next ones leave out those they meet again,
+    reading back only the range of offsets that they hold themselves. No state is kept
+    per message, and how far apart two copies arrive makes no difference.
+    """
+    spark, folder = decoded.sparkSession, os.path.join(outputs.root, "_offsets")
+    noted = decoded.select(*kafka.MESSAGE_KEY).schema
+    spark.createDataFrame([], noted).write.mode("overwrite").parquet(os.path.join(folder, "batch=-1"))
 
-def kafka_print_job(records: DataFrame, out_root: str, checkpoint: str, dedupe: bool = True) -> BatchOutputs:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+            written = spark.read.parquet(folder).filter(F.col("batch") < batch_id).filter(F.col("offset").between(low, high))
+            fresh = kafka.distinct_messages(batch).join(written.select(*kafka.MESSAGE_KEY), kafka.MESSAGE_KEY, "left_anti")
+            outputs(prepare(fresh), batch_id)
+            batch.select(*kafka.MESSAGE_KEY).distinct().write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
+        finally:
+            batch.unpersist()
+
+    run_until_done(decoded.writeStream.foreachBatch(write), checkpoint)
+
+
+def kafka_print_job(records: DataFrame, out_root: str, checkpoint: str) -> BatchOutputs:
     """Each message of the topic as text behind the label ``kafka -> ``."""
-    decoded = _messages_stream(records, dedupe).filter(F.col("value").isNotNull())
-    printed = decoded.select(
-        "partition", "offset", "value", labelled.labelled(F.col("value"), "kafka -> ").alias("line")
-    )
+
+    def printed(messages: DataFrame) -> DataFrame:
+        return messages.filter(F.col("value").isNotNull()).select(
+            "partition", "offset", "value", labelled.labelled(F.col("value"), "kafka -> ").alias("line")
+        )
+
     outputs = BatchOutputs(
         out_root,
         {"messages": (lambda b, _: b, "parquet"), "messages_text": (lambda b, _: text_lines(b), "text")},
     )
-    return _run_outputs(printed, outputs, checkpoint)
+    _run_unseen(kafka.messages(records, dedupe=False), outputs, checkpoint, printed)
+    return outputs
 
 
 def kafka_forward_job(
-    records: DataFrame, out_root: str, checkpoint: str, brokers: str | None = None,
-    topic: str = kafka.OUTPUT_TOPIC, dedupe: bool = True,
+    records: DataFrame, out_root: str, checkpoint: str, brokers: str | None = None, topic: str = kafka.OUTPUT_TOPIC
 ) -> BatchOutputs:
     """Parse topic messages and forward ``Sensor(...)`` text to the output topic.
 
@@ -230,8 +261,7 @@ def kafka_forward_job(
     messages; with ``brokers`` a second query publishes the records (at least
     once) to ``topic``.
     """
-    decoded = _messages_stream(records, dedupe)
-    classified = kafka.classify_messages(decoded)
+    decoded = kafka.messages(records, dedupe=False)
     sensor = readings.sensor_text(F.col("id"), F.col("temperature"), F.col("ts_ms"))
     outputs = BatchOutputs(
         out_root,
@@ -241,9 +271,9 @@ def kafka_forward_job(
             "rejected": (lambda b, _: b.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason"), "parquet"),
         },
     )
-    _run_outputs(classified, outputs, os.path.join(checkpoint, "outputs"))
+    _run_unseen(decoded, outputs, os.path.join(checkpoint, "outputs"), kafka.classify_messages)
     if brokers:
-        valid = classified.filter(F.col("reason").isNull()).select(sensor.alias("value"))
+        valid = kafka.classify_messages(decoded).filter(F.col("reason").isNull()).select(sensor.alias("value"))
         run_until_done(topic_stream_writer(kafka.outgoing_records(valid, topic), brokers, topic), os.path.join(checkpoint, "topic"))
     return outputs
 
@@ -292,16 +322,17 @@ def _best_per_id(candidates: DataFrame) -> DataFrame:
 
 def topic_upsert_job(
     records: DataFrame, candidates: SnapshotTable, store: Any, entries, checkpoint: str,
-    out_root: str | None = None, dedupe: bool = True,
+    out_root: str | None = None,
 ) -> None:
     """Stream topic messages into a keyed store with the topic's order rule.
 
     The latest offset per (sensor, partition) is kept in ``candidates``; each
     batch upserts, for the sensors it touched, the candidate with the latest
     message timestamp (ties to the greater partition). The store's final state
-    does not depend on batch boundaries or on the order of the archive.
+    does not depend on batch boundaries or on the order of the archive, nor on
+    repeated messages, whose offset is no greater than itself.
     """
-    decoded = _messages_stream(records, dedupe)
+    decoded = kafka.messages(records, dedupe=False)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -1 +1 @@
-"""Sources: stored tables, text folders, the message topic and generated readings."""
+"""Sources: stored tables, text folders and the message topic."""

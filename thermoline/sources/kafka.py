@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoline.operators.readings import classify_lines
+from thermoline.operators.readings import classify_lines, parse_lines
 
 SENSOR_TOPIC = "sensor"
 OUTPUT_TOPIC = "sensor-test"
@@ -47,18 +47,12 @@ def subscribe(
     return reader.load()
 
 
-def distinct_messages(records: DataFrame, within: str | None = None) -> DataFrame:
-    """One row per ``(topic, partition, offset)``; archive repeats are exact copies.
+def distinct_messages(records: DataFrame) -> DataFrame:
+    """One row per ``(topic, partition, offset)`` of a table; archive repeats are exact copies.
 
-    The key is near unique, so the shuffle is even. On a stream the state of
-    seen keys grows with the topic unless ``within`` (for example
-    ``"1 hour"``) bounds it: copies are then dropped when they arrive within
-    that delay of the first copy's create time, and the state of older keys is
-    let go. A live subscription delivers each offset once and needs no
-    de-duplication.
+    The key is near unique, so the shuffle is even. Jobs on streams take repeats out
+    batch by batch instead, since this would keep state for every message ever seen.
     """
-    if within is not None and records.isStreaming:
-        return records.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(MESSAGE_KEY)
     return records.dropDuplicates(MESSAGE_KEY)
 
 
@@ -67,11 +61,11 @@ def decode_messages(records: DataFrame) -> DataFrame:
     return records.withColumn("value", F.make_valid_utf8(F.col("value").cast("string")))
 
 
-def messages(records: DataFrame, dedupe: bool = True, within: str | None = None) -> DataFrame:
+def messages(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """``(topic, partition, offset, timestamp, value)`` with the value decoded."""
     cols = records.select("topic", "partition", "offset", "timestamp", "value")
     if dedupe:
-        cols = distinct_messages(cols, within)
+        cols = distinct_messages(cols)
     return decode_messages(cols)
 
 
@@ -85,16 +79,13 @@ def classify_messages(decoded: DataFrame) -> DataFrame:
 
 def parse_messages(decoded: DataFrame) -> DataFrame:
     """Typed readings ``(partition, offset, timestamp, id, temperature, ts_ms)``."""
-    return classify_messages(decoded).filter(F.col("reason").isNull()).select(
-        "partition", "offset", "timestamp", "id", "temperature", "ts_ms"
-    )
+    return parse_lines(decoded, keep=["partition", "offset", "timestamp"]).readings
 
 
 def bad_messages(decoded: DataFrame) -> DataFrame:
     """Messages that cannot become readings, with the reason."""
-    return classify_messages(decoded).filter(F.col("reason").isNotNull()).select(
-        "partition", "offset", "value", "reason"
-    )
+    reason = F.when(F.col("value").isNull(), F.lit(NULL_VALUE)).otherwise(F.col("reason"))
+    return parse_lines(decoded, keep=[]).rejected.select("partition", "offset", "value", reason.alias("reason"))
 
 
 def message_quality_report(records: DataFrame) -> DataFrame:

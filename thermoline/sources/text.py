@@ -11,9 +11,8 @@ rebuilt from the file split each line was read from:
 ``line_no`` = lines in earlier splits + position within the split + 1. No file
 is ever read whole by one task: a large file is split like any other input.
 The summary has one row per split, so it is bounded by the input's size over
-``spark.sql.files.maxPartitionBytes`` plus the number of files; it is
-broadcast when its counted size is below ``broadcast_rows``, and joined with a
-shuffle otherwise.
+``spark.sql.files.maxPartitionBytes`` plus the number of files. Spark chooses how
+to join it once its size is known.
 """
 
 from __future__ import annotations
@@ -21,8 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_SPLITS = 1_000_000
-
 
 def _root_pattern(spark: SparkSession, folder: str) -> str:
     """Regex matching the folder prefix of ``_metadata.file_path`` values."""
@@ -46,7 +43,7 @@ def _raw_lines(reader_df: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(raw: DataFrame, spark: SparkSession, folder: str, broadcast_rows: int = DEFAULT_BROADCAST_SPLITS) -> DataFrame:
+def number_lines(raw: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
     """``(file, line_no, value)`` from raw lines carrying path, split start and row id."""
     splits = raw.groupBy("_path", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
@@ -54,19 +51,17 @@ def number_lines(raw: DataFrame, spark: SparkSession, folder: str, broadcast_row
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select(
         "_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
-    ).persist()
-    if splits.count() <= broadcast_rows:
-        splits = F.broadcast(splits)
+    )
     line_no = (F.col("_before") + F.col("_row") - F.col("_first") + F.lit(1)).cast("int")
     return raw.join(splits, ["_path", "_block"]).select(
         relative_path(spark, folder).alias("file"), line_no.alias("line_no"), "value"
     )
 
 
-def read_text_folder(spark: SparkSession, folder: str, broadcast_rows: int = DEFAULT_BROADCAST_SPLITS) -> DataFrame:
+def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file below ``folder`` as ``(file, line_no, value)``."""
     reader = spark.read.option("recursiveFileLookup", "true").text(folder)
-    return number_lines(_raw_lines(reader), spark, folder, broadcast_rows)
+    return number_lines(_raw_lines(reader), spark, folder)
 
 
 def stream_text_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

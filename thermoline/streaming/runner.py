@@ -32,14 +32,20 @@ def run_all_until_done(writers: list[tuple[DataStreamWriter, str]]) -> None:
     """Start several writers with the ``availableNow`` trigger, then wait for all.
 
     Queries that read the same source each keep their own checkpoint and run
-    side by side.
+    side by side. When one fails, the others are stopped.
     """
-    queries = [w.option("checkpointLocation", ck).trigger(availableNow=True).start() for w, ck in writers]
-    for query in queries:
-        query.awaitTermination()
-    for query in queries:
-        if query.exception() is not None:
-            raise query.exception()
+    queries = []
+    try:
+        for writer, checkpoint in writers:
+            queries.append(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        while any(query.isActive for query in queries):
+            for query in queries:
+                query.awaitTermination(1)
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
 
 
 @contextmanager

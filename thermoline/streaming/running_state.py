@@ -1,188 +1,9 @@
-"""Per-record running aggregates on streams, with per-key state in the state store.
-
-Spark's own streaming aggregation emits once per key per micro-batch. These
-operators emit once per input row, as a keyed running fold does: each
-micro-batch's rows of a key are sorted by the sequence column, folded starting
-from the key's stored state, and the new state is stored. State never expires
-(no timeout), lives in the checkpointed state store, and is restored on
-restart, so output does not depend on where micro-batches start and end as long
-as batches arrive in sequence order.
-
-Keys are spread over a fixed number of shards (a hash of the key) and the
-state is kept per shard, holding the totals of that shard's keys. A Python call
-per key and batch costs far more than the fold itself when keys are many
-(every distinct word of a text); per shard, a batch makes at most ``shards``
-calls. A batch rewrites the state of the shards it touches, so more shards
-mean smaller rewrites and more calls.
-
-A key's rows of one micro-batch are handled in one call; bound the micro-batch
-size (``maxFilesPerTrigger``, ``maxOffsetsPerTrigger``) to bound that group.
-
-Doubles cross to Python and back through Arrow, which turns NaN into NULL on
-the way back; NaN is carried in a flag column and restored.
-"""
+"""Running totals on streams that Spark's own streaming aggregation keeps."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from thermoline.session import ship_library
-
-_READING_OUT = "line_id BIGINT, id STRING, temperature DOUBLE, ts_ms BIGINT, _nan BOOLEAN"
-
-
-def _restore_nan(df: DataFrame, column: str = "temperature") -> DataFrame:
-    restored = F.when(F.col("_nan"), F.lit(float("nan"))).otherwise(F.col(column))
-    return df.withColumn(column, restored).drop("_nan")
-
-
-DEFAULT_SHARDS = 512
-
-
-def _sharded(df: DataFrame, key: str, shards: int) -> DataFrame:
-    ship_library(df.sparkSession)
-    return df.withColumn("_shard", F.pmod(F.xxhash64(F.col(key)), F.lit(shards)))
-
-
-def _segments(keys: np.ndarray):
-    """(key, start, stop) of runs of equal keys in an array sorted by key."""
-    if len(keys) == 0:
-        return
-    edges = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-    starts = np.concatenate([[0], edges])
-    stops = np.concatenate([edges, [len(keys)]])
-    for start, stop in zip(starts, stops):
-        yield keys[start], start, stop
-
-
-def _by_key(pdfs: Iterator[pd.DataFrame], key: str, order: list[str]) -> pd.DataFrame:
-    """The shard's rows of one micro-batch, grouped by key, in sequence order within each key."""
-    return pd.concat(list(pdfs), ignore_index=True).sort_values([key, *order], kind="stable")
-
-
-def _running_sum_step(shard: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = _by_key(pdfs, "id", ["line_id"])
-    stored = dict(zip(state.get[0], zip(state.get[1], state.get[2]))) if state.exists else {}
-    ids = pdf["id"].to_numpy()
-    temps = pdf["temperature"].to_numpy(dtype="float64")
-    ts = pdf["ts_ms"].to_numpy(dtype="int64")
-    sums = np.empty(len(pdf), dtype="float64")
-    firsts = np.empty(len(pdf), dtype="int64")
-    for key, start, stop in _segments(ids):
-        if key in stored:
-            total, first_ts = stored[key]
-            run = np.cumsum(np.concatenate([[total], temps[start:stop]]))[1:]
-        else:
-            first_ts = int(ts[start])
-            run = np.cumsum(temps[start:stop])
-        sums[start:stop] = run
-        firsts[start:stop] = first_ts
-        stored[key] = (float(run[-1]), first_ts)
-    state.update(([str(k) for k in stored], [float(v[0]) for v in stored.values()], [int(v[1]) for v in stored.values()]))
-    yield pd.DataFrame(
-        {
-            "line_id": pdf["line_id"].to_numpy(),
-            "id": ids,
-            "temperature": sums,
-            "ts_ms": firsts,
-            "_nan": np.isnan(sums),
-        }
-    )
-
-
-def running_sum_stream(readings: DataFrame, shards: int = DEFAULT_SHARDS) -> DataFrame:
-    """Running temperature sum per id, one row per reading; ts_ms is the id's first.
-
-    Sums add each reading to the previous sum in arrival order, as the table
-    form does, so both give the same doubles.
-    """
-    rows = _sharded(readings.select("line_id", "id", "temperature", "ts_ms"), "id", shards)
-    out = rows.groupBy("_shard").applyInPandasWithState(
-        _running_sum_step,
-        outputStructType=_READING_OUT,
-        stateStructType="ids ARRAY<STRING>, totals ARRAY<DOUBLE>, first_ts ARRAY<BIGINT>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return _restore_nan(out)
-
-
-def _running_reduce_step(
-    shard: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState, step: float = 10.0
-) -> Iterator[pd.DataFrame]:
-    pdf = _by_key(pdfs, "id", ["line_id"])
-    stored = dict(zip(state.get[0], zip(state.get[1], state.get[2]))) if state.exists else {}
-    ids = pdf["id"].to_numpy()
-    temps = pdf["temperature"].to_numpy(dtype="float64")
-    out = np.empty(len(pdf), dtype="float64")
-    for key, start, stop in _segments(ids):
-        seen, first = stored.get(key, (0, float(temps[start])))
-        k = np.arange(seen + 1, seen + (stop - start) + 1, dtype="float64")
-        folded = first + step * (k - 1)
-        if seen == 0:
-            folded[0] = temps[start]
-        out[start:stop] = folded
-        stored[key] = (seen + (stop - start), first)
-    state.update(([str(k) for k in stored], [int(v[0]) for v in stored.values()], [float(v[1]) for v in stored.values()]))
-    yield pd.DataFrame(
-        {
-            "line_id": pdf["line_id"].to_numpy(),
-            "id": ids,
-            "temperature": out,
-            "ts_ms": pdf["ts_ms"].to_numpy(dtype="int64"),
-            "_nan": np.isnan(out),
-        }
-    )
-
-
-def running_reduce_stream(readings: DataFrame, shards: int = DEFAULT_SHARDS) -> DataFrame:
-    """Running fold per id: first reading, then previous output + 10 with the new ts_ms."""
-    rows = _sharded(readings.select("line_id", "id", "temperature", "ts_ms"), "id", shards)
-    out = rows.groupBy("_shard").applyInPandasWithState(
-        _running_reduce_step,
-        outputStructType=_READING_OUT,
-        stateStructType="ids ARRAY<STRING>, seen ARRAY<BIGINT>, first ARRAY<DOUBLE>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return _restore_nan(out)
-
-
-def _running_count_step(shard: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = _by_key(pdfs, "word", ["line_id", "pos"])
-    totals = dict(zip(state.get[0], state.get[1])) if state.exists else {}
-    tokens = pdf["word"]
-    within = tokens.groupby(tokens, sort=False).cumcount().to_numpy(dtype="int64") + 1
-    prior = np.fromiter((totals.get(w, 0) for w in tokens.to_numpy()), dtype="int64", count=len(tokens))
-    for word, n in tokens.value_counts(sort=False).items():
-        totals[word] = totals.get(word, 0) + int(n)
-    state.update(([str(w) for w in totals], [int(n) for n in totals.values()]))
-    yield pd.DataFrame(
-        {
-            "line_id": pdf["line_id"].to_numpy(),
-            "pos": pdf["pos"].to_numpy(dtype="int32"),
-            "word": tokens.to_numpy(),
-            "count": prior + within,
-        }
-    )
-
-
-def running_word_count_stream(words: DataFrame, shards: int = DEFAULT_SHARDS) -> DataFrame:
-    """Each word's running total at every occurrence, in (line_id, pos) order."""
-    rows = _sharded(words.select("line_id", "pos", "word"), "word", shards)
-    return rows.groupBy("_shard").applyInPandasWithState(
-        _running_count_step,
-        outputStructType="line_id BIGINT, pos INT, word STRING, count BIGINT",
-        stateStructType="words ARRAY<STRING>, totals ARRAY<BIGINT>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
 
 
 def word_totals_stream(words: DataFrame) -> DataFrame:
