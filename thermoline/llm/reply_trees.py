@@ -54,18 +54,16 @@ def paths(messages: DataFrame) -> DataFrame:
     # A message that answers an unknown one starts a tree of its own.
     jumps = messages.select("tree_id", "message_id", "parent_id").join(known, ["tree_id", "parent_id"]).checkpoint()
     leaves = messages.join(parents.withColumnRenamed("parent_id", "message_id"), ["tree_id", "message_id"], "left_anti")
-    found = leaves.select("tree_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).cast("long").alias("above"))
+    found = leaves.select("tree_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).cast("long").alias("above")).checkpoint()
     roots = messages.join(jumps, ["tree_id", "message_id"], "left_anti").select("tree_id", "message_id")
     longest = messages.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
     reach = 1
     while reach < longest and not jumps.isEmpty():
         hop = jumps.withColumnRenamed("parent_id", "ancestor")
-        both = F.array(
-            F.struct("message_id", "above"),
-            F.struct(F.col("ancestor").alias("message_id"), (F.col("above") + reach).alias("above")),
+        further = found.join(hop, ["tree_id", "message_id"]).select(
+            "tree_id", "leaf_id", F.col("ancestor").alias("message_id"), (F.col("above") + reach).alias("above")
         )
-        steps = F.when(F.col("ancestor").isNull(), F.slice(both, 1, 1)).otherwise(both)
-        found = found.join(hop, ["tree_id", "message_id"], "left").select("tree_id", "leaf_id", F.inline(steps)).checkpoint()
+        found = found.unionByName(further.checkpoint())
         second = jumps.select("tree_id", F.col("message_id").alias("ancestor"), F.col("parent_id").alias("further"))
         jumps = hop.join(second, ["tree_id", "ancestor"]).select("tree_id", "message_id", F.col("further").alias("parent_id")).checkpoint()
         reach *= 2
