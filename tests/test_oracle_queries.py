@@ -50,6 +50,9 @@ CASES = {
     "text_word_counts_nonempty": (word_jobs.text_word_counts_nonempty, word_sql.TEXT_WORD_COUNTS_NONEMPTY),
     "text_running_word_counts": (word_jobs.text_running_word_counts, word_sql.TEXT_RUNNING_WORD_COUNTS),
     "word_count_text": (word_jobs.word_count_text, word_sql.WORD_COUNT_TEXT),
+    "silent_sensors": (sensor_jobs.silent_sensors, sensor_sql.SILENT_SENSORS),
+    "warming_episodes": (sensor_jobs.warming_episodes, sensor_sql.WARMING_EPISODES),
+    "file_keywords": (word_jobs.file_keywords, word_sql.FILE_KEYWORDS),
     "text_lines_labelled": (word_jobs.text_lines_labelled, word_sql.TEXT_LINES_LABELLED),
 }
 

@@ -13,7 +13,7 @@ partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoline.functions.jvm_text import jvm_double_text
@@ -51,16 +51,17 @@ def last_value_per_key_partitioned(
     )
 
 
-def merge_into_table(current: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+def merge_into_table(current: DataFrame, updates: DataFrame, *key: str) -> DataFrame:
     """The table after upserting ``updates`` into ``current`` by ``key``.
 
-    Rows of ``updates`` replace or add rows; other rows of ``current`` stay.
-    Both sides are shuffled on the key (or the smaller one broadcast by AQE
-    once its measured size is small), and no key holds more than two rows, so
-    the merge is skew free.
+    Rows of ``updates`` replace or add rows; other rows of ``current`` stay. Each side
+    holds a key once, so one full outer join gives the merged table without skew, and the
+    updates, which may come from a long computation, are computed once.
     """
-    kept = current.join(updates.select(key), on=[key], how="left_anti")
-    return kept.unionByName(updates.select(*current.columns))
+    others = [c for c in current.columns if c not in key]
+    changed = updates.select(*key, F.struct(*others).alias("_new"))
+    merged = {c: F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)) for c in others}
+    return current.join(changed, list(key), "full").withColumns(merged).select(*current.columns)
 
 
 def sql_table_rows(last: DataFrame) -> DataFrame:
@@ -93,5 +94,30 @@ def partition_moves(readings: DataFrame, key: str = "id") -> DataFrame:
         F.min_by("timestamp", "offset").alias("first_timestamp"),
         F.count(F.lit(1)).alias("readings"),
     )
-    moved = per_partition.groupBy(key).agg(F.count(F.lit(1)).alias("_partitions")).filter(F.col("_partitions") > 1)
-    return per_partition.join(moved.select(key), key, "left_semi")
+    partitions = F.count(F.lit(1)).over(Window.partitionBy(key))
+    return per_partition.withColumn("_partitions", partitions).filter("_partitions > 1").drop("_partitions")
+
+
+def _store_state(held: str, entry: Column, expected: Column) -> Column:
+    return (
+        F.when(F.col(held).isNull(), "missing").when(F.col("line_id").isNull(), "retired")
+        .when(entry.eqNullSafe(expected), "current").otherwise("stale")
+    )
+
+
+def reconcile_stores(last: DataFrame, table: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each sensor's last reading beside what the SQL table and the key-value hash hold for it.
+
+    A store's state is ``missing`` without an entry, ``retired`` if the sensor has no
+    reading, ``current`` if the entry is what an upsert of the last reading writes, else ``stale``.
+    ``entries`` are those of one hash, with ``field`` and ``value``.
+    """
+    in_table = table.select(F.col("sensor").alias("id"), F.col("temp").alias("sql_temp"), F.lit(True).alias("_in_table"))
+    in_hash = entries.select(F.col("field").alias("id"), F.col("value").alias("hash_value"), F.lit(True).alias("_in_hash"))
+    both = last.select("id", "line_id", "temperature").join(in_table, "id", "full").join(in_hash, "id", "full")
+    stored = F.when(~F.isnan("temperature"), F.col("temperature"))
+    return both.select(
+        F.col("id").alias("sensor"), F.col("temperature").alias("last_temperature"), "sql_temp", "hash_value",
+        _store_state("_in_table", F.col("sql_temp"), stored).alias("sql_state"),
+        _store_state("_in_hash", F.col("hash_value"), jvm_double_text(F.col("temperature"))).alias("hash_state"),
+    )

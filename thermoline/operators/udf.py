@@ -16,6 +16,10 @@ A function rejects a line by raising ``LineRejected(reason)``; rejected lines
 go to a quarantine output instead of failing the job. Any other exception
 fails the task. Hooks run once per task attempt, so a retried task runs them
 again.
+
+Both outputs are lazy, and using both calls the function twice for each line. With
+``results``, a new folder, what the function gave is first written there once, and both
+outputs read it. Streams need no folder: use the outputs inside ``foreachBatch``.
 """
 
 from __future__ import annotations
@@ -158,37 +162,45 @@ def _float_fields(record: StructType) -> list[str]:
     return [f.name for f in record.fields if isinstance(f.dataType, (DoubleType, FloatType))]
 
 
-def _split(mapped: DataFrame, lines: DataFrame, keep: list[str], record_cols: list[str]) -> MappedLines:
+def _split(
+    mapped: DataFrame, lines: DataFrame, keep: list[str], record_cols: list[str], results: str | None = None
+) -> MappedLines:
+    if results:
+        mapped.write.parquet(results)
+        mapped = mapped.sparkSession.read.schema(mapped.schema).parquet(results)
     records = mapped.filter(F.col(REASON).isNull()).select(*keep, *record_cols)
     rejected = mapped.filter(F.col(REASON).isNotNull()).select(*lines.columns, REASON)
     return MappedLines(records, rejected)
 
 
 def map_records(
-    lines: DataFrame, fn: Any, schema: StructType | str, input_col: str = "value", keep: tuple[str, ...] = ("line_id",)
+    lines: DataFrame, fn: Any, schema: StructType | str, input_col: str = "value", keep: tuple[str, ...] = ("line_id",),
+    results: str | None = None,
 ) -> MappedLines:
     """Apply ``fn`` to each line's ``input_col``: one record of ``schema`` per line."""
     record = _schema(schema)
     mapped = _run(lines, fn, record, input_col, hooks=False, flat=False, with_task=False)
-    return _split(mapped, lines, list(keep), record.fieldNames())
+    return _split(mapped, lines, list(keep), record.fieldNames(), results)
 
 
 def map_records_with_setup(
-    lines: DataFrame, fn: Any, schema: StructType | str, input_col: str = "value", keep: tuple[str, ...] = ("line_id",)
+    lines: DataFrame, fn: Any, schema: StructType | str, input_col: str = "value", keep: tuple[str, ...] = ("line_id",),
+    results: str | None = None,
 ) -> MappedLines:
     """``map_records`` with per-task ``open``/``close`` hooks and a ``task`` column."""
     record = _schema(schema)
     mapped = _run(lines, fn, record, input_col, hooks=True, flat=False, with_task=True)
-    return _split(mapped, lines, list(keep), [*record.fieldNames(), "task"])
+    return _split(mapped, lines, list(keep), [*record.fieldNames(), "task"], results)
 
 
 def flat_map_records(
-    lines: DataFrame, fn: Any, schema: StructType | str, input_col: str = "value", keep: tuple[str, ...] = ("line_id",)
+    lines: DataFrame, fn: Any, schema: StructType | str, input_col: str = "value", keep: tuple[str, ...] = ("line_id",),
+    results: str | None = None,
 ) -> MappedLines:
     """Apply ``fn`` returning zero or more records per line; ``pos`` numbers them from 0."""
     record = _schema(schema)
     mapped = _run(lines, fn, record, input_col, hooks=True, flat=True, with_task=False)
-    return _split(mapped, lines, list(keep), ["pos", *record.fieldNames()])
+    return _split(mapped, lines, list(keep), ["pos", *record.fieldNames()], results)
 
 
 READING_SCHEMA = "id STRING, temperature DOUBLE, ts_ms BIGINT"

@@ -9,7 +9,10 @@ every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoline.functions.text_rules import split_fields, split_words
@@ -44,3 +47,33 @@ def word_with_count_text(words: DataFrame) -> DataFrame:
         "word",
         F.concat(F.lit("WordWithCount("), F.col("word"), F.lit(","), F.col("count").cast("string"), F.lit(")")).alias("line"),
     )
+
+
+def _composed(text):
+    """Text in composed Unicode form (NFC), which Spark has no function for."""
+
+    @F.pandas_udf("string")
+    def compose(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: unicodedata.normalize("NFC", v), na_action="ignore")
+
+    return compose(text)
+
+
+def file_keywords(lines: DataFrame, top: int = 10) -> DataFrame:
+    """``(file, rank, word, score)``: the words that set each file apart from the others.
+
+    Words are runs of letters, marks and digits in composed lower case. A word scores its
+    occurrences in the file times the log of (files / files holding it), rounded to six
+    decimals; words of every file are left out, and ties go by word.
+    """
+    text = F.lower(_composed("value"))
+    found = lines.select("file", F.explode(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))).alias("word"))
+    in_file = found.groupBy("file", "word").agg(F.count("*").alias("n"))
+    spread = in_file.groupBy("word").agg(F.count("*").alias("files"))
+    everywhere = lines.select("file").distinct().agg(F.count("*").alias("all_files")).scalar()
+    rare = spread.withColumn("all_files", everywhere).filter("files < all_files")
+    scored = in_file.join(rare, "word").select(
+        "file", "word", F.round(F.col("n") * F.ln(F.col("all_files") / F.col("files")), 6).alias("score")
+    )
+    rank = F.row_number().over(Window.partitionBy("file").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", rank).filter(F.col("rank") <= top).select("file", "rank", "word", "score")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoline.operators import labelled, last_value, readings
-from thermoline.plans.sensor_jobs import merge_hash
 from thermoline.sources import kafka, tables
 
 
@@ -65,7 +64,7 @@ def topic_hash_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash entries after setting each sensor's last topic temperature."""
     last = _last_readings(spark, data_dir)
     current = tables.sensor_hash(spark, data_dir).dropDuplicates(["key", "field"])
-    return merge_hash(current, last_value.hash_entries(last, "sensor"))
+    return last_value.merge_into_table(current, last_value.hash_entries(last, "sensor"), "key", "field")
 
 
 def topic_print_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,9 @@ def statements() -> dict[str, str]:
         "route_transitions": sensor_sql.ROUTE_CHANGES,
         "seconds_timestamp_sensors": sensor_sql.SECONDS_TIMESTAMP_SENSORS,
         "hot_sensor_share": sensor_sql.SENSOR_READING_SHARE,
+        "silent_sensors": sensor_sql.SILENT_SENSORS,
+        "warming_episodes": sensor_sql.WARMING_EPISODES,
+        "file_keywords": word_sql.FILE_KEYWORDS,
         "explode_words": word_sql.TEXT_WORDS,
         "explode_words_drop_empty": word_sql.TEXT_WORDS_NONEMPTY,
         "word_count": word_sql.TEXT_WORD_COUNTS,

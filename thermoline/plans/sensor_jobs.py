@@ -7,14 +7,22 @@ only the columns the job uses.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from thermoline.functions.line_rules import parse_sensor_line
 from thermoline.operators import event_time as et
-from thermoline.operators import labelled, last_value, lateness, readings, routing, running, udf
+from thermoline.operators import history, labelled, last_value, lateness, readings, routing, running, udf
+from thermoline.session import fresh_folder
+from thermoline.sinks.outputs import written_lines
 from thermoline.sources import tables
 
 
+#: The week that the reports over event time cover: from the first day up to, not including, the second.
+PERIOD = ("2026-03-02", "2026-03-09")
+
+
 def _lines(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     lines = tables.reading_lines(spark, data_dir)
     return lines.select(*cols) if cols else lines
@@ -90,19 +98,20 @@ def readings_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.route_counts(_readings(spark, data_dir))
 
 
-def status_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status records as ``stream->> (id,T,status)`` lines."""
-    return labelled.status_lines(routing.comap_status(_readings(spark, data_dir)))
+def status_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Status records as ``stream->> (id,T,status)`` lines, written as text to ``out_dir``."""
+    return written_lines(labelled.status_lines(routing.comap_status(_readings(spark, data_dir))), "status-text", out_dir)
 
 
-def mixed_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert and reading records as ``stream2->> ...`` lines."""
-    return labelled.mixed_lines(routing.comap_mixed(_readings(spark, data_dir)))
+def mixed_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Alert and reading records as ``stream2->> ...`` lines, written as text to ``out_dir``."""
+    return written_lines(labelled.mixed_lines(routing.comap_mixed(_readings(spark, data_dir))), "mixed-text", out_dir)
 
 
-def readings_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings as ``print->> Sensor(...)`` lines."""
-    return labelled.labelled_lines(readings.render_readings(_readings(spark, data_dir)), "print->")
+def readings_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Readings as ``print->> Sensor(...)`` lines, written as text to ``out_dir``."""
+    lines = labelled.labelled_lines(readings.render_readings(_readings(spark, data_dir)), "print->")
+    return written_lines(lines, "readings-text", out_dir)
 
 
 def temperature_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,26 +162,31 @@ def hash_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key-value hash entries after setting every sensor's last temperature."""
     last = last_value.last_value_per_key(_readings(spark, data_dir))
     current = tables.sensor_hash(spark, data_dir).dropDuplicates(["key", "field"])
-    updates = last_value.hash_entries(last, "sensor")
-    return merge_hash(current, updates)
+    return last_value.merge_into_table(current, last_value.hash_entries(last, "sensor"), "key", "field")
 
 
-def merge_hash(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Hash entries after setting ``updates``; entries are keyed by (key, field)."""
-    kept = current.join(updates.select("key", "field"), ["key", "field"], "left_anti")
-    return kept.unionByName(updates)
+def _with_quarantine(mapped: udf.MappedLines, out_dir: str) -> DataFrame:
+    mapped.rejected.write.parquet(os.path.join(out_dir, "quarantine"))
+    return mapped.records
 
 
-def readings_by_map_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings from applying the parse rule as a caller's plain map function."""
-    lines = _lines(spark, data_dir)
-    return udf.map_records(lines, parse_sensor_line, udf.READING_SCHEMA).records
+def readings_by_map_function(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Readings from applying the parse rule as a caller's plain map function.
 
+    Rejected lines go to ``quarantine`` below ``out_dir``, a new folder.
+    """
+    out_dir = out_dir or fresh_folder(spark, "map-function")
+    results = os.path.join(out_dir, "results")
+    mapped = udf.map_records(_lines(spark, data_dir), parse_sensor_line, udf.READING_SCHEMA, results=results)
+    return _with_quarantine(mapped, out_dir)
 
-def readings_by_map_with_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings from a map function object with per-task setup and teardown."""
-    lines = _lines(spark, data_dir)
-    return udf.map_records_with_setup(lines, udf.SensorLineParser, udf.READING_SCHEMA).records
+
+def readings_by_map_with_setup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Readings from a map function object with per-task setup and teardown; rejected lines as above."""
+    out_dir = out_dir or fresh_folder(spark, "map-with-setup")
+    results = os.path.join(out_dir, "results")
+    mapped = udf.map_records_with_setup(_lines(spark, data_dir), udf.SensorLineParser, udf.READING_SCHEMA, results=results)
+    return _with_quarantine(mapped, out_dir)
 
 
 def fields_by_flat_map_function(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,3 +228,29 @@ def seconds_timestamp_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_reading_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's share of all valid readings, with its rank by readings."""
     return readings.sensor_share(_readings(spark, data_dir))
+
+
+def silent_sensors(spark: SparkSession, data_dir: str, period: tuple[str, str] = PERIOD) -> DataFrame:
+    """How long each sensor has been silent, and whether that is longer than any pause before."""
+    return history.silent_sensors(history.in_period(_readings(spark, data_dir), *period), period[1])
+
+
+def warming_episodes(spark: SparkSession, data_dir: str, period: tuple[str, str] = PERIOD) -> DataFrame:
+    """Stretches of time in which a sensor stayed above 60 degrees, with length and peak."""
+    return history.warming_episodes(history.in_period(_readings(spark, data_dir), *period))
+
+
+def unusual_readings(
+    spark: SparkSession, data_dir: str, period: tuple[str, str] = PERIOD, out_dir: str | None = None
+) -> DataFrame:
+    """Readings that break their sensor's usual daily curve; the curves are written to ``curves`` below ``out_dir``."""
+    timed = history.in_period(_readings(spark, data_dir), *period)
+    curves = os.path.join(out_dir or fresh_folder(spark, "unusual-readings"), "curves")
+    history.daily_curves(timed).write.parquet(curves)
+    return history.unusual_readings(timed, spark.read.parquet(curves))
+
+
+def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, stale, retired and current sensors of the SQL table and the key-value hash."""
+    entries = tables.sensor_hash(spark, data_dir).filter("key = 'sensor'").dropDuplicates(["field"])
+    return last_value.reconcile_stores(last_readings(spark, data_dir), tables.sensor_temps(spark, data_dir), entries)

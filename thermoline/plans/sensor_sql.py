@@ -212,3 +212,40 @@ SELECT id, readings, readings / sum(readings) OVER () AS share,
        rank() OVER (ORDER BY readings DESC) AS rank
 FROM per_sensor
 """
+
+# Readings of the week from 2 to 8 March 2026, timed in milliseconds.
+_WEEK = PARSED_LINES + """
+, timed AS (
+  SELECT *, CASE WHEN abs(ts_ms::HUGEINT) < 100000000000 THEN ts_ms * 1000 ELSE ts_ms END AS event_ms FROM routed
+), week AS (
+  SELECT * FROM timed
+  WHERE event_ms >= epoch_ms(TIMESTAMP '2026-03-02') AND event_ms < epoch_ms(TIMESTAMP '2026-03-09')
+)
+"""
+
+SILENT_SENSORS = _WEEK + """
+, pauses AS (
+  SELECT id, event_ms, event_ms - lag(event_ms) OVER (PARTITION BY id ORDER BY event_ms) AS pause
+  FROM (SELECT DISTINCT id, event_ms FROM week)
+), per_sensor AS (
+  SELECT id, max(event_ms) AS last_ms, epoch_ms(TIMESTAMP '2026-03-09') - max(event_ms) AS silent_ms,
+         max(pause) AS longest_pause_ms
+  FROM pauses GROUP BY id
+)
+SELECT id, make_timestamp(last_ms * 1000) AS last_seen, silent_ms, longest_pause_ms,
+       coalesce(silent_ms > longest_pause_ms, false) AS silent
+FROM per_sensor
+"""
+
+WARMING_EPISODES = _WEEK + """
+, numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY event_ms, line_id)
+          - row_number() OVER (PARTITION BY id, high ORDER BY event_ms, line_id) AS run,
+         lead(event_ms) OVER (PARTITION BY id ORDER BY event_ms, line_id) AS next_ms
+  FROM week
+)
+SELECT arg_min(line_id, (event_ms, line_id)) AS line_id, id, make_timestamp(min(event_ms) * 1000) AS started,
+       make_timestamp(list(next_ms ORDER BY event_ms DESC, line_id DESC)[1] * 1000) AS ended,
+       count(*) AS readings, max(temperature) AS peak
+FROM numbered WHERE high GROUP BY id, run
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from thermoline.operators import labelled, running, words
+from thermoline.sinks.outputs import written_lines
 from thermoline.sources import tables
 
 
@@ -37,14 +38,19 @@ def text_running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return running.running_word_count(words.explode_words(_text(spark, data_dir)))
 
 
-def word_count_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts as ``WordWithCount(word,count)`` lines."""
-    return words.word_with_count_text(words.word_count_lines(_text(spark, data_dir)))
+def word_count_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Word counts as ``WordWithCount(word,count)`` lines, written as text to ``out_dir``."""
+    return written_lines(words.word_with_count_text(words.word_count_lines(_text(spark, data_dir))), "word-counts", out_dir)
 
 
-def text_lines_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text lines behind the ``print->`` label."""
-    return labelled.labelled_lines(_text(spark, data_dir), "print->")
+def text_lines_labelled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Text lines behind the ``print->`` label, written as text to ``out_dir``."""
+    return written_lines(labelled.labelled_lines(_text(spark, data_dir), "print->"), "labelled-text", out_dir)
+
+
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that set each text file apart from the others."""
+    return words.file_keywords(tables.text_lines(spark, data_dir).select("file", "value"))
 
 
 def sensor_line_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,3 +45,19 @@ FROM tokens GROUP BY word
 """
 
 TEXT_LINES_LABELLED = "SELECT line_id, 'print->> ' || value AS line FROM text_lines"
+
+FILE_KEYWORDS = """
+WITH found AS (
+  SELECT file, unnest(regexp_extract_all(lower(nfc_normalize(value)), '[\\p{L}\\p{M}\\p{Nd}]+')) AS word FROM text_lines
+), in_file AS (
+  SELECT file, word, count(*) AS n FROM found GROUP BY file, word
+), scored AS (
+  SELECT file, word, round(n * ln((SELECT count(DISTINCT file) FROM text_lines) / count(*) OVER (PARTITION BY word)), 6) AS score,
+         count(*) OVER (PARTITION BY word) AS files
+  FROM in_file
+), ranked AS (
+  SELECT file, row_number() OVER (PARTITION BY file ORDER BY score DESC, word) AS rank, word, score
+  FROM scored WHERE files < (SELECT count(DISTINCT file) FROM text_lines)
+)
+SELECT * FROM ranked WHERE rank <= 10
+"""

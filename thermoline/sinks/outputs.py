@@ -7,11 +7,14 @@ connector on the classpath; its delivery is at least once.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from thermoline.operators.labelled import labelled
+from thermoline.session import fresh_folder
 
 
 def text_lines(df: DataFrame, text: str = "line", label: str | None = None) -> DataFrame:
@@ -24,6 +27,19 @@ def write_text(df: DataFrame, path: str, text: str = "line", label: str | None =
     text_lines(df, text, label).write.mode(mode).text(path)
 
 
+def written_lines(lines: DataFrame, name: str, out_dir: str | None = None, text: str = "line") -> DataFrame:
+    """Write the lines of a job to ``out_dir`` as text files and return its rows.
+
+    The rows are stored once, below the shared work folder, and both the text and the
+    returned frame read them. Without ``out_dir`` the text lies beside them.
+    """
+    folder = fresh_folder(lines.sparkSession, name)
+    lines.write.parquet(os.path.join(folder, "rows"))
+    rows = lines.sparkSession.read.schema(lines.schema).parquet(os.path.join(folder, "rows"))
+    write_text(rows, out_dir or os.path.join(folder, "text"), text)
+    return rows
+
+
 def text_stream_writer(df: DataFrame, path: str, text: str = "line", label: str | None = None) -> DataStreamWriter:
     """A stream writer appending one text line per record to ``path``."""
     return text_lines(df, text, label).writeStream.format("text").option("path", path)

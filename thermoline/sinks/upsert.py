@@ -74,7 +74,7 @@ class SnapshotTable:
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
         earlier = [v for v in self._versions() if v < batch_id]
         base = self._read(earlier[-1] if earlier else None)
-        merged = _merge_on(base, updates, self.key)
+        merged = merge_into_table(base, updates, *self.key)
         merged.write.mode("overwrite").parquet(os.path.join(self.root, f"v={batch_id}"))
 
 
@@ -88,13 +88,6 @@ class SnapshotTable:
         merged.select(*base.columns).write.mode("overwrite").parquet(os.path.join(self.root, f"v={batch_id}"))
 
 
-def _merge_on(current: DataFrame, updates: DataFrame, key: list[str]) -> DataFrame:
-    if len(key) == 1:
-        return merge_into_table(current, updates, key[0])
-    kept = current.join(updates.select(*key), key, "left_anti")
-    return kept.unionByName(updates.select(*current.columns))
-
-
 def merge_statement(table: str, staging: str, key: str, columns: list[str], dialect: str = "ansi") -> str:
     """The statement that merges ``staging`` into ``table`` by ``key``.
 

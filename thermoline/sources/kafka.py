@@ -93,7 +93,8 @@ def message_quality_report(records: DataFrame) -> DataFrame:
 
     Repeats are counted without ordering the archive: all copies of a message
     are equal, so a message seen n times contributes one outcome and n - 1
-    repeats. One grouped aggregate per message, then one per outcome.
+    repeats. One grouped aggregate per message, then one per outcome, whose few rows
+    are split into first copies and repeats.
     """
     per_message = (
         records.groupBy(*MESSAGE_KEY)
@@ -101,10 +102,11 @@ def message_quality_report(records: DataFrame) -> DataFrame:
     )
     outcome = F.coalesce(F.col("reason"), F.lit("valid"))
     classified = classify_messages(decode_messages(per_message)).select(outcome.alias("outcome"), "_copies")
-    firsts = classified.select("outcome", F.lit(1).cast("bigint").alias("rows"))
-    repeats = classified.select(F.lit("repeat").alias("outcome"), (F.col("_copies") - 1).alias("rows"))
+    per_outcome = classified.groupBy("outcome").agg(F.count("*").alias("_firsts"), F.sum(F.col("_copies") - 1).alias("_repeats"))
+    firsts = F.struct("outcome", F.col("_firsts").alias("rows"))
+    repeats = F.struct(F.lit("repeat").alias("outcome"), F.col("_repeats").alias("rows"))
     return (
-        firsts.unionByName(repeats)
+        per_outcome.select(F.inline(F.array(firsts, repeats)))
         .groupBy("outcome")
         .agg(F.sum("rows").alias("rows"))
         .filter(F.col("rows") > 0)
