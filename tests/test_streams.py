@@ -180,3 +180,56 @@ def test_running_word_count_from_a_text_folder_stream(spark, workdir):
     assert_same_bag(spark_rows(got.select("file", "line_no", "pos", "word", "count")), expected, "text folder words")
     printed = {r.value for r in outputs.read(spark, "counts_text").collect()}
     assert "WordWithCount(hello,4)" in printed
+
+
+def test_upsert_ignores_the_order_in_which_files_land(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    # Made-up readings; the file with the greatest line ids is read first.
+    files = _land(spark, landing, ["a,1,1", "b,2,2", "a,3,3", "c,4,4", "a,5,5", "b,NaN,6"], 2)
+    for age, path in enumerate(files):
+        os.utime(path, (1_700_000_000 - age, 1_700_000_000 - age))
+    initial = spark.createDataFrame([("b", 9.0), ("z", 1.0)], "sensor string, temp double")
+    store = SnapshotTable(spark, os.path.join(workdir, "temp"), ["sensor"], initial, merge_every=2)
+    stream_jobs.sensor_upsert_job(_stream(spark, landing), store, stream_jobs.sql_rows, os.path.join(workdir, "ck"))
+    assert sorted(spark_rows(store.latest()), key=str) == sorted([("a", 5.0), ("b", None), ("c", 4.0), ("z", 1.0)], key=str)
+    assert sorted(spark_rows(store.before(0)), key=str) == sorted(spark_rows(initial), key=str)
+
+
+def test_byte_order_marks_and_line_ends_of_text_files(spark, workdir):
+    folder = os.path.join(workdir, "in")
+    os.makedirs(folder)
+    contents = {"marked": b"\xef\xbb\xbfa,1\nb\n", "open": b"\xef\xbb\xbfa,1\nb", "only": b"\xef\xbb\xbf\nx\n", "plain": b"a\nb", "crlf": b"a\r\n\r\nb\r\n"}
+    for name, raw in contents.items():
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(raw)
+    expected = {"marked": ["﻿a,1", "b"], "open": ["﻿a,1", "b"], "only": ["﻿", "x"], "plain": ["a", "b"], "crlf": ["a", "", "b"]}
+    rows = [(name, n, v) for name, lines in expected.items() for n, v in enumerate(lines, 1)]
+    assert_same_bag(spark_rows(read_text_folder(spark, folder)), rows, "scan")
+
+
+def test_sensor_files_load_once_and_keep_landing_order(spark, workdir):
+    folder = os.path.join(workdir, "in")
+    os.makedirs(folder)
+
+    def land(n, text):
+        path = os.path.join(folder, f"{9 - n}.txt")
+        with open(path, "w") as f:
+            f.write(text)
+        os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
+
+    land(0, "a,1,1\nbad\n\n")
+    land(1, "a,2,2\na,2,2\n")
+    out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
+    stream_jobs.sensor_folder_load_job(spark, folder, out, ck, 1)
+    stream_jobs.land_text_folder(spark, folder, out, ck + "-lines", 1)
+    land(2, "a,3,3\n")
+    outputs = stream_jobs.sensor_folder_load_job(spark, folder, out, ck, 1)
+    lines = stream_jobs.land_text_folder(spark, folder, out, ck + "-lines", 1)
+    report = spark_rows(stream_jobs.folder_load_report(outputs, spark))
+    assert sorted(report) == [("7.txt", 1, 1, 0), ("8.txt", 2, 2, 0), ("9.txt", 3, 1, 2)]
+    landed = spark.read.parquet(os.path.join(out, "lines")).orderBy("line_id")
+    assert [r.value for r in landed.collect()] == ["a,1,1", "bad", "", "a,2,2", "a,2,2", "a,3,3"]
+    initial = spark.createDataFrame([], "sensor string, temp double")
+    store = SnapshotTable(spark, os.path.join(workdir, "temp"), ["sensor"], initial)
+    stream_jobs.sensor_upsert_job(lines, store, stream_jobs.sql_rows, os.path.join(workdir, "ck-upsert"))
+    assert spark_rows(store.latest()) == [("a", 3.0)]

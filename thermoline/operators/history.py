@@ -142,3 +142,34 @@ def unusual_readings(timed: DataFrame, curves: DataFrame, spreads: float = 3.0,
     return judged.filter((off > spreads * F.col("spread")) & (off > degrees)).select(
         "line_id", "id", "temperature", "expected", "spread"
     )
+
+
+def with_plausible_times(classified: DataFrame, days: int = 7) -> DataFrame:
+    """Classified messages with ``event_ms``; readings timed more than ``days`` from their message are ``faulty_time``."""
+    sent = F.unix_millis("timestamp")
+    timed = classified.withColumn("event_ms", event_ms())
+    faulty = F.col("reason").isNull() & ~F.col("event_ms").between(sent - days * DAY_MS, sent + days * DAY_MS)
+    return timed.withColumn("reason", F.when(faulty, "faulty_time").otherwise(F.col("reason")))
+
+
+HOURLY_SCHEMA = "id STRING, hour TIMESTAMP, readings BIGINT, finite BIGINT, minimum DOUBLE, maximum DOUBLE, total DOUBLE"
+
+
+def hourly_totals(timed: DataFrame, carried: DataFrame) -> DataFrame:
+    """Totals (HOURLY_SCHEMA) of the sensors and hours that occur, with those ``carried`` from before."""
+    degrees = F.when(_finite(), F.col("temperature"))
+    now = timed.groupBy("id", F.timestamp_millis(_span(HOUR_MS)).alias("hour")).agg(
+        F.count("*").alias("readings"), F.count(degrees).alias("finite"), F.min(degrees).alias("minimum"),
+        F.max(degrees).alias("maximum"), F.sum(degrees).alias("total"),
+    )
+    held = carried.join(now.select("id", "hour"), ["id", "hour"], "left_semi")
+    return now.unionByName(held).groupBy("id", "hour").agg(
+        F.sum("readings").alias("readings"), F.sum("finite").alias("finite"), F.min("minimum").alias("minimum"),
+        F.max("maximum").alias("maximum"), F.sum("total").alias("total"),
+    )
+
+
+def hourly_temperatures(totals: DataFrame) -> DataFrame:
+    """The hourly history of ``totals``: readings, and lowest, highest and mean finite temperature."""
+    mean = F.when(F.col("finite") > 0, F.col("total") / F.col("finite"))
+    return totals.select("id", "hour", "readings", "minimum", "maximum", mean.alias("mean"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoline.operators import event_time as et
-from thermoline.operators import labelled, last_value, readings, routing, running, udf, words
+from thermoline.operators import history, labelled, last_value, readings, routing, running, udf, words
 from thermoline.sinks.outputs import text_lines, topic_stream_writer
 from thermoline.sinks.upsert import SnapshotTable
 from thermoline.sources import kafka
@@ -28,7 +28,8 @@ from thermoline.sources.text import number_batch_lines, order_batch_lines, strea
 from thermoline.streaming import running_state
 from thermoline.streaming.runner import BatchOutputs, run_until_done
 
-READINGS_SCHEMA = "line_id BIGINT, id STRING, temperature DOUBLE, ts_ms BIGINT"
+LINES_SCHEMA = "line_id BIGINT, file STRING, line_no INT, value STRING"
+LAST_SCHEMA = "id STRING, line_id BIGINT, temperature DOUBLE, ts_ms BIGINT"
 READINGS_SCHEMA_COLS = ["line_id", "id", "temperature", "ts_ms"]
 
 
@@ -209,16 +210,68 @@ def text_stream_job(spark: SparkSession, stream: DataFrame, folder: str, out_roo
     return _run_outputs(stream, outputs, checkpoint)
 
 
-def _run_unseen(
-    decoded: DataFrame, outputs: BatchOutputs, checkpoint: str, prepare: Callable[[DataFrame], DataFrame]
-) -> None:
+def land_text_folder(
+    spark: SparkSession, folder: str, out_root: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Turn text files into a table of lines with ``line_id``, and return that table as a stream.
+
+    Files get their place in landing order, over all batches and restarts, so ``line_id`` is
+    arrival order: a file's place times 2**31 plus the line number.
+    """
+    outputs = BatchOutputs(out_root, {"lines": (lambda b, _: b, "parquet")})
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        landed = 0
+        if batch_id:
+            earlier = outputs.read(spark, "lines", LINES_SCHEMA).filter(F.col("batch") < batch_id)
+            landed = (earlier.agg(F.max("line_id")).first()[0] or 0) >> 31
+        lines = order_batch_lines(batch, spark, folder)
+        outputs(lines.withColumn("line_id", F.col("line_id") + F.lit(landed << 31)), batch_id)
+
+    run_until_done(stream_text_folder(spark, folder, max_files_per_trigger).writeStream.foreachBatch(write), checkpoint)
+    return spark.readStream.schema(LINES_SCHEMA).parquet(os.path.join(outputs.folder("lines"), "batch=*"))
+
+
+LOADED_SCHEMA = "file STRING, line_no INT, id STRING, temperature DOUBLE, ts_ms BIGINT"
+REJECTED_SCHEMA = "file STRING, line_no INT, value STRING, reason STRING"
+
+
+def sensor_folder_load_job(
+    spark: SparkSession, folder: str, out_root: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> BatchOutputs:
+    """Load landed text files of sensor lines, each once: ``readings`` and ``quarantine``, with file and line number."""
+    outputs = BatchOutputs(
+        out_root,
+        {
+            "readings": (lambda b, _: b.filter("reason IS NULL").select("file", "line_no", "id", "temperature", "ts_ms"), "parquet"),
+            "quarantine": (lambda b, _: _rejected(b), "parquet"),
+        },
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        outputs(_classified(number_batch_lines(batch, spark, folder)), batch_id)
+
+    run_until_done(stream_text_folder(spark, folder, max_files_per_trigger).writeStream.foreachBatch(write), checkpoint)
+    return outputs
+
+
+def folder_load_report(outputs: BatchOutputs, spark: SparkSession) -> DataFrame:
+    """``(file, lines, readings, rejected)`` of the files that ``sensor_folder_load_job`` loaded."""
+    loaded = outputs.read(spark, "readings", LOADED_SCHEMA).select("file", F.lit(True).alias("valid"))
+    rejected = outputs.read(spark, "quarantine", REJECTED_SCHEMA).select("file", F.lit(False).alias("valid"))
+    return loaded.unionByName(rejected).groupBy("file").agg(
+        F.count("*").alias("lines"), F.count_if("valid").alias("readings"), F.count_if(~F.col("valid")).alias("rejected")
+    )
+
+
+def _run_unseen(decoded: DataFrame, out_root: str, checkpoint: str, write_fresh: Callable[[DataFrame, int], None]) -> None:
     """Write the outputs of each message once, also when an archive repeats it in a later micro-batch.
 
     Every batch notes the offsets it wrote. The next ones leave out those they meet again,
     reading back only the range of offsets that they hold themselves. No state is kept
     per message, and how far apart two copies arrive makes no difference.
     """
-    spark, folder = decoded.sparkSession, os.path.join(outputs.root, "_offsets")
+    spark, folder = decoded.sparkSession, os.path.join(out_root, "_offsets")
     noted = decoded.select(*kafka.MESSAGE_KEY).schema
     spark.createDataFrame([], noted).write.mode("overwrite").parquet(os.path.join(folder, "batch=-1"))
 
@@ -228,7 +281,7 @@ def _run_unseen(
             low, high = batch.agg(F.min("offset"), F.max("offset")).first()
             written = spark.read.parquet(folder).filter(F.col("batch") < batch_id).filter(F.col("offset").between(low, high))
             fresh = kafka.distinct_messages(batch).join(written.select(*kafka.MESSAGE_KEY), kafka.MESSAGE_KEY, "left_anti")
-            outputs(prepare(fresh), batch_id)
+            write_fresh(fresh, batch_id)
             batch.select(*kafka.MESSAGE_KEY).distinct().write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
         finally:
             batch.unpersist()
@@ -248,7 +301,7 @@ def kafka_print_job(records: DataFrame, out_root: str, checkpoint: str) -> Batch
         out_root,
         {"messages": (lambda b, _: b, "parquet"), "messages_text": (lambda b, _: text_lines(b), "text")},
     )
-    _run_unseen(kafka.messages(records, dedupe=False), outputs, checkpoint, printed)
+    _run_unseen(kafka.messages(records, dedupe=False), out_root, checkpoint, lambda fresh, n: outputs(printed(fresh), n))
     return outputs
 
 
@@ -271,21 +324,47 @@ def kafka_forward_job(
             "rejected": (lambda b, _: b.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason"), "parquet"),
         },
     )
-    _run_unseen(decoded, outputs, os.path.join(checkpoint, "outputs"), kafka.classify_messages)
+    _run_unseen(decoded, out_root, os.path.join(checkpoint, "outputs"), lambda fresh, n: outputs(kafka.classify_messages(fresh), n))
     if brokers:
         valid = kafka.classify_messages(decoded).filter(F.col("reason").isNull()).select(sensor.alias("value"))
         run_until_done(topic_stream_writer(kafka.outgoing_records(valid, topic), brokers, topic), os.path.join(checkpoint, "topic"))
     return outputs
 
 
-def _line_upsert_batch(store: Any, entries, out_root: str | None):
-    """foreachBatch body: last reading per sensor of the batch into ``store``."""
+def topic_hourly_job(records: DataFrame, out_root: str, checkpoint: str) -> SnapshotTable:
+    """Keep hourly temperatures per sensor from the topic; late readings correct hours already written.
+
+    Returns the table of totals, below ``out_root``, which ``history.hourly_temperatures`` reads.
+    Messages that are invalid or timed far from when they were sent go to ``rejected``.
+    """
+    spark = records.sparkSession
+    totals = SnapshotTable(spark, os.path.join(out_root, "hourly"), ["id", "hour"], spark.createDataFrame([], history.HOURLY_SCHEMA))
+    rejected = BatchOutputs(
+        out_root, {"rejected": (lambda b, _: b.filter("reason IS NOT NULL").select("partition", "offset", "value", "reason"), "parquet")}
+    )
+
+    def write(fresh: DataFrame, batch_id: int) -> None:
+        judged = history.with_plausible_times(kafka.classify_messages(fresh)).persist()
+        try:
+            rejected(judged, batch_id)
+            totals.upsert(history.hourly_totals(judged.filter("reason IS NULL"), totals.before(batch_id)), batch_id)
+        finally:
+            judged.unpersist()
+
+    _run_unseen(kafka.messages(records, dedupe=False), out_root, checkpoint, write)
+    return totals
+
+
+def _line_upsert_batch(last: SnapshotTable, store: Any, entries, out_root: str | None):
+    """foreachBatch body: for the sensors of the batch, the last reading of all batches into ``store``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             valid = _valid(batch)
-            store.upsert(entries(last_value.last_value_per_key(valid)), batch_id)
+            updates = last_value.last_value_per_key(valid)
+            last.upsert_max(updates, batch_id, "line_id")
+            store.upsert(entries(last.latest().join(updates.select("id"), "id", "left_semi")), batch_id)
             if out_root:
                 printed = labelled.labelled_lines(readings.render_readings(valid), "print->")
                 text_lines(printed).write.mode("overwrite").text(os.path.join(out_root, "print_text", f"batch={batch_id}"))
@@ -300,14 +379,17 @@ def sensor_upsert_job(lines: DataFrame, store: Any, entries, checkpoint: str, ou
     """Stream sensor lines into a keyed store.
 
     Lines are parsed, event time (milliseconds) and a one-second watermark are
-    declared on the stream, and each micro-batch's last reading per sensor (by
-    arrival) is upserted; no stateful step follows the watermark, so late
-    readings are written too. ``entries`` turns last readings into store rows.
+    declared on the stream, and each sensor's last reading (by arrival) is upserted;
+    no stateful step follows the watermark, so late readings are written too. The last
+    readings are kept beside the checkpoint, so files that land out of order change nothing. ``entries`` turns last readings into store rows.
     With ``out_root`` the ``print->`` text and the quarantine are written too.
     """
     classified = readings.classify_lines(lines.select("line_id", "value"))
     timed = et.with_watermark(et.with_event_time(classified))
-    run_until_done(timed.writeStream.foreachBatch(_line_upsert_batch(store, entries, out_root)), checkpoint)
+    spark = lines.sparkSession
+    last = SnapshotTable(spark, os.path.join(checkpoint, "last_readings"), ["id"], spark.createDataFrame([], LAST_SCHEMA))
+    write = _line_upsert_batch(last, store, entries, out_root)
+    run_until_done(timed.writeStream.foreachBatch(write), os.path.join(checkpoint, "stream"))
 
 
 CANDIDATE_COLUMNS = ["id", "partition", "offset", "timestamp", "temperature", "ts_ms"]

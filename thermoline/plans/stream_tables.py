@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermoline.operators import last_value
+from thermoline.operators import history, last_value
 from thermoline.plans import stream_jobs
 from thermoline.session import fresh_folder
 from thermoline.sinks.upsert import SnapshotTable
@@ -114,6 +114,14 @@ def topic_forward_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drop_batch(outputs.read(spark, "forward"))
 
 
+@_sized
+def topic_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly temperatures per sensor from the topic archive stream."""
+    out, ck = _folders(spark, "topic_hourly_temperatures")
+    totals = stream_jobs.topic_hourly_job(tables.stream_table(spark, data_dir, "sensor_messages"), out, ck)
+    return history.hourly_temperatures(totals.latest())
+
+
 @_sized
 def sql_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table ``temp`` after the sensor lines stream is upserted into it."""
