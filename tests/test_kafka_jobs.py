@@ -12,12 +12,15 @@ from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.frames import assert_same_bag, data_dir, spark_rows
 from thermoline.functions.jvm_text import format_jvm_double
 from thermoline.functions.line_rules import LineRejected, parse_sensor_line
-from thermoline.plans import kafka_jobs, stream_jobs
-from thermoline.sources import tables
+from thermoline.operators import history
+from thermoline.plans import kafka_jobs, stream_jobs, stream_tables
+from thermoline.sinks import outputs
+from thermoline.sources import kafka, tables
 
 
 def _messages(folder: str) -> pd.DataFrame:
@@ -101,8 +104,8 @@ def test_repeats_in_later_batches_are_printed_once(spark, tmp_path):
             if f.stat().st_mtime > 1_600_000_000 + 1000:
                 os.utime(f, (1_600_000_000 + n, 1_600_000_000 + n))
     stream = spark.readStream.schema(tables.SENSOR_MESSAGES_SCHEMA).option("maxFilesPerTrigger", "1").parquet(str(landing))
-    outputs = stream_jobs.kafka_print_job(stream, str(tmp_path / "out"), str(tmp_path / "ck"))
-    got = spark_rows(outputs.read(spark, "messages").select("partition", "offset", "value"))
+    printed = stream_jobs.kafka_print_job(stream, str(tmp_path / "out"), str(tmp_path / "ck"))
+    got = spark_rows(printed.read(spark, "messages").select("partition", "offset", "value"))
     assert_same_bag(got, [(p, o, f"m{o}") for p in (0, 1) for o in range(5)], "printed")
 
 
@@ -124,3 +127,91 @@ def test_partition_moves(spark, scale):
     got = spark_rows(kafka_jobs.topic_partition_moves(spark, folder))
     assert_same_bag(got, expected, "moves")
     assert len(expected) > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_hourly_temperatures_equal_a_plain_count(spark, scale):
+    hours: dict = {}
+    for _, _, sent, sensor, temperature, ts in _parsed(_messages(data_dir(scale)))[0]:
+        event_ms = ts * 1000 if abs(ts) < 10**11 else ts
+        if abs(event_ms - int(sent.timestamp() * 1000)) <= 7 * 86_400_000:
+            hours.setdefault((sensor, event_ms // 3_600_000 * 3600), []).append(temperature)
+    expected = []
+    for (sensor, hour), all_values in hours.items():
+        values = [v for v in all_values if math.isfinite(v)]
+        stats = (min(values), max(values), math.fsum(values) / len(values)) if values else (None, None, None)
+        expected.append((sensor, hour, len(all_values), *stats))
+    found = stream_tables.topic_hourly_stream(spark, data_dir(scale)).withColumn("hour", F.unix_seconds("hour"))
+    assert_same_bag(spark_rows(found), expected, "hours")
+
+
+def test_late_readings_correct_hours_of_earlier_batches(spark, tmp_path):
+    # Made-up messages: one sensor, one hour, over three batches, the last with a repeated message and a faulty time.
+    sent = datetime(2026, 3, 2, 5)
+    ms = 1_772_409_600_000
+    batches = [[(0, f"a,10,{ms}")], [(1, f"a,40,{ms + 5}")], [(0, f"a,10,{ms}"), (2, f"a,NaN,{ms // 1000}"), (3, "a,1,99999999999999")]]
+    landing = tmp_path / "in"
+    for n, rows in enumerate(batches):
+        made = [(None, text.encode(), "sensor", 0, offset, sent, 0) for offset, text in rows]
+        spark.createDataFrame(made, tables.SENSOR_MESSAGES_SCHEMA).coalesce(1).write.parquet(str(landing / str(n)))
+        for f in (landing / str(n)).glob("*.parquet"):
+            os.utime(f, (1_600_000_000 + n, 1_600_000_000 + n))
+    stream = spark.readStream.schema(tables.SENSOR_MESSAGES_SCHEMA).option("maxFilesPerTrigger", "1").parquet(str(landing / "*"))
+    totals = stream_jobs.topic_hourly_job(stream, str(tmp_path / "out"), str(tmp_path / "ck"))
+    [row] = history.hourly_temperatures(totals.latest()).collect()
+    assert tuple(row)[2:] == (3, 10.0, 40.0, 25.0)
+    rejected = spark.read.parquet(str(tmp_path / "out" / "rejected")).collect()
+    assert [(r.offset, r.reason) for r in rejected] == [(3, "faulty_time")]
+
+
+class OptionRecorder:
+    """Stands in for Spark's stream readers and writers and notes what they are asked for."""
+
+    def __init__(self):
+        self.asked: dict = {}
+
+    @property
+    def readStream(self):
+        return self
+
+    @property
+    def writeStream(self):
+        return self
+
+    def select(self, *columns):
+        self.asked["columns"] = columns
+        return self
+
+    def format(self, name):
+        self.asked["format"] = name
+        return self
+
+    def option(self, key, value):
+        self.asked[key] = value
+        return self
+
+    def load(self):
+        return self.asked
+
+
+def test_topic_options():
+    asked = kafka.subscribe(OptionRecorder(), "broker:9092", failOnDataLoss="false")
+    assert asked == {
+        "format": "kafka", "kafka.bootstrap.servers": "broker:9092", "subscribe": "sensor", "startingOffsets": "latest",
+        "groupIdPrefix": "consumer-test", "failOnDataLoss": "false",
+    }
+    written = outputs.topic_stream_writer(OptionRecorder(), "broker:9092", "sensor-test").asked
+    assert written == {"columns": ("key", "value"), "format": "kafka", "kafka.bootstrap.servers": "broker:9092", "topic": "sensor-test"}
+
+
+def test_output_topic_records(spark):
+    folder = data_dir("sf0.001")
+    lines = {r.line_id: r.value for r in tables.reading_lines(spark, folder).collect()}
+    expected = []
+    for line_id, value in lines.items():
+        try:
+            sensor, temperature, ts = parse_sensor_line(value)
+        except LineRejected:
+            continue
+        expected.append((line_id, "sensor-test", None, f"Sensor({sensor},{format_jvm_double(temperature)},{ts})".encode()))
+    assert_same_bag(spark_rows(kafka_jobs.output_topic_records(spark, folder)), expected, "records")
