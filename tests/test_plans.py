@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tests.frames import data_dir
-from thermoline.plans import sensor_jobs, word_jobs
+from thermoline.plans import kafka_jobs, sensor_jobs, word_jobs
 
 
 def _plan(df) -> str:
@@ -38,3 +38,21 @@ def test_running_windows_are_keyed_by_bucket(spark):
 def test_last_values_use_partial_aggregation(spark):
     plan = _plan(sensor_jobs.last_readings(spark, data_dir("sf0.001")))
     assert "partial_max_by" in plan
+
+
+def _scans(df, table: str) -> int:
+    return sum("FileScan" in line and f"{table}.parquet" in line for line in _plan(df).splitlines())
+
+
+def test_merges_and_topic_reports_scan_once(spark):
+    folder = data_dir("sf0.001")
+    for job in (sensor_jobs.sql_table_after_upsert, sensor_jobs.hash_after_upsert, sensor_jobs.store_reconciliation):
+        assert _scans(job(spark, folder), "reading_lines") == 1
+    for job in (kafka_jobs.topic_quality, kafka_jobs.topic_partition_moves):
+        assert _scans(job(spark, folder), "sensor_messages") == 1
+
+
+def test_topic_parse_splits_each_message_once(spark):
+    for job in (kafka_jobs.topic_readings, kafka_jobs.topic_rejects):
+        optimized = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        assert optimized.count("split(") == 1
