@@ -202,7 +202,7 @@ def test_byte_order_marks_and_line_ends_of_text_files(spark, workdir):
     for name, raw in contents.items():
         with open(os.path.join(folder, name), "wb") as f:
             f.write(raw)
-    expected = {"marked": ["﻿a,1", "b"], "open": ["﻿a,1", "b"], "only": ["﻿", "x"], "plain": ["a", "b"], "crlf": ["a", "", "b"]}
+    expected = {"marked": ["\ufeffa,1", "b"], "open": ["\ufeffa,1", "b"], "only": ["\ufeff", "x"], "plain": ["a", "b"], "crlf": ["a", "", "b"]}
     rows = [(name, n, v) for name, lines in expected.items() for n, v in enumerate(lines, 1)]
     assert_same_bag(spark_rows(read_text_folder(spark, folder)), rows, "scan")
 
