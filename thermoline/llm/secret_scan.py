@@ -1,7 +1,7 @@
 """Secrets in texts: a pattern finds candidates, a random forest removes the false ones.
 
 Long runs of letters and digits with at least one digit are candidates, and so are the
-values of known key formats. The forest judges each by its length, the transitions between
+values of known key formats and whatever is assigned to a credential's name. The forest judges each by its length, the transitions between
 kinds of characters, how much of it dictionary words cover, the path it was found under and
 the words around it. It is trained on labelled findings.
 
@@ -22,10 +22,19 @@ from thermoline.llm.setup import prepare
 
 #: Formats of keys that services give out with a fixed prefix.
 KEY_FORMATS = r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[opsu]_[A-Za-z0-9]{36,}|xox[abp]-[A-Za-z0-9-]{20,}|sk_live_[A-Za-z0-9]{20,}"
-#: A candidate starts where no longer run contains it.
-CANDIDATE = rf"(?<![A-Za-z0-9_+/-])(?:(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{{12,}}={{0,2}}|{KEY_FORMATS})"
-#: Names that credentials are assigned to, directly before a candidate.
-CREDENTIAL = r"(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|auth|credentials?)[\"']?\s*[:=]+\s*[\"']?$"
+#: Names that credentials are assigned to.
+NAMES = r"(?:pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|auth|credentials?)"
+#: Such a name and an assignment sign, directly before a candidate.
+CREDENTIAL = rf"(?i){NAMES}[\"']?\s*[:=]+\s*[\"']?$"
+#: Where a credential's value begins. The first two conditions are cheap and rule out nearly every place.
+VALUE_BEGINS = rf"(?<=[:=\s\"'])(?<=[:=]\s{{0,40}}[\"']?)(?<=(?i:{NAMES})[\"']?\s{{0,40}}[:=]{{1,3}}\s{{0,40}}[\"']?)"
+#: Its whole value: up to the closing quote, or else to white space, without punctuation that closes a clause or a field.
+VALUE = (
+    r"(?:(?<=\")(?:[^\"\\\r\n]|\\.){4,}+(?=\")|(?<=')(?:[^'\\\r\n]|\\.){4,}+(?=')"
+    r"|(?![\"':=])\S{4,}?(?=[,;.)\]}>\"']*(?:\s|$)|[\"']?[,;}]+[\"']))"
+)
+#: Other candidates start where no longer run contains them.
+CANDIDATE = rf"{VALUE_BEGINS}{VALUE}|(?<![A-Za-z0-9_+/-])(?:(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{{12,}}={{0,2}}|{KEY_FORMATS})"
 ASSIGNED = r"[:=]\s*[\"']?$"
 #: Words that mark examples, near a candidate or in its path. Domain names such as example.com do not.
 EXAMPLE = r"(?i)(?<![a-z.@])(?:examples?|samples?|dummy|placeholder|changeme|fixtures?|mock|tests?)(?![a-z]|\.(?:com|org|net))"
@@ -50,11 +59,14 @@ def candidates(docs: DataFrame) -> DataFrame:
     between = F.split("text", CANDIDATE, -1)
     parts = docs.filter("text IS NOT NULL").select(
         "doc_id", F.xxhash64("text").alias("text_hash"), F.col("source").cast("string").alias("path"),
-        F.posexplode(F.arrays_zip(found.alias("value"), between.alias("before"), F.slice(between, 2, 1 << 30).alias("after"))).alias("nth", "part"),
+        F.posexplode(F.arrays_zip(
+            found.alias("value"), between.alias("before"), F.slice(between, 2, 1 << 30).alias("after"),
+            F.concat(F.array(F.lit("")), found).alias("last"),
+        )).alias("nth", "part"),
     ).filter("part.value IS NOT NULL")
     cut = parts.select(
         "doc_id", "text_hash", "path", "nth", F.col("part.value").alias("value"), F.length("part.before").alias("gap"),
-        F.right("part.before", F.lit(CONTEXT_CHARS)).alias("before"), F.left("part.after", F.lit(CONTEXT_CHARS)).alias("after"),
+        F.right(F.concat("part.last", "part.before"), F.lit(CONTEXT_CHARS)).alias("before"), F.left("part.after", F.lit(CONTEXT_CHARS)).alias("after"),
     ).dropDuplicates(["doc_id", "text_hash", "nth"])
     upto = Window.partitionBy("doc_id", "text_hash").orderBy("nth")
     start = F.sum(F.col("gap") + F.length("value")).over(upto) - F.length("value")
