@@ -5,8 +5,8 @@ values of known key formats and whatever is assigned to a credential's name. The
 kinds of characters, how much of it dictionary words cover, the path it was found under and
 the words around it. It is trained on labelled findings.
 
-All of this is DataFrame expressions and MLlib; texts are read once to find candidates, and
-everything after that works on the few findings.
+All of this is DataFrame expressions and MLlib; texts are read once to find candidates and
+once to count words, and everything after that works on the few findings.
 """
 
 from __future__ import annotations
@@ -41,8 +41,11 @@ EXAMPLE = r"(?i)(?<![a-z.@])(?:examples?|samples?|dummy|placeholder|changeme|fix
 #: Characters kept before and after a candidate.
 CONTEXT_CHARS = 60
 
-#: Bounds of what is learned from: texts for the dictionary, its words, and labelled findings.
-DICTIONARY_TEXTS, DICTIONARY_WORDS, TRAINING_FINDINGS = 2000, 20_000, 20_000
+#: Runs of letters in a candidate that a dictionary word can cover, and words that stand alone in a text.
+LETTERS = r"[a-z]{4,}"
+WORD = rf"(?<![\p{{L}}0-9_+/=-]){LETTERS}(?![\p{{L}}0-9_+/=-])"
+#: Labelled findings that the forest learns from, at most.
+TRAINING_FINDINGS = 20_000
 FEATURES = [
     "length", "transitions", "digit_share", "upper_share", "dictionary_share",
     "path_depth", "example_path", "named", "assigned", "example_near",
@@ -73,12 +76,15 @@ def candidates(docs: DataFrame) -> DataFrame:
     return cut.withColumn("start", start).drop("gap")
 
 
-def dictionary(docs: DataFrame) -> DataFrame:
-    """Frequent words of four letters or more, from the texts with the smallest hashes (bounds above)."""
-    texts = docs.filter("text IS NOT NULL").select("text").orderBy(F.xxhash64("text")).limit(DICTIONARY_TEXTS)
-    words = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[a-z]{4,}"), F.lit(0))).alias("word"))
-    counted = words.groupBy("word").count().filter("count > 1")
-    return counted.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).select("word")
+def dictionary(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Words of four letters or more in candidates that also stand alone in the texts, more than once in all of them.
+
+    Parts of keys do not stand alone, so a key that is repeated adds no words.
+    """
+    texts = docs.filter("text IS NOT NULL").select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("word"))
+    counted = texts.groupBy("word").count().filter("count > 1")
+    wanted = found.select(F.explode(F.regexp_extract_all(F.lower("value"), F.lit(LETTERS), F.lit(0))).alias("word")).distinct()
+    return wanted.join(counted, "word").select("word")
 
 
 def _matches(text: str, pattern: str) -> Column:
@@ -88,8 +94,8 @@ def _matches(text: str, pattern: str) -> Column:
 def featured(found: DataFrame, words: DataFrame) -> DataFrame:
     """Candidates with the columns FEATURES."""
     key = ["doc_id", "text_hash", "nth"]
-    parts = found.select(*key, F.explode(F.regexp_extract_all(F.lower("value"), F.lit(r"[a-z]{4,}"), F.lit(0))).alias("word"))
-    covered = parts.join(F.broadcast(words), "word").groupBy(*key).agg(F.sum(F.length("word")).alias("covered"))
+    parts = found.select(*key, F.explode(F.regexp_extract_all(F.lower("value"), F.lit(LETTERS), F.lit(0))).alias("word"))
+    covered = parts.join(words, "word").groupBy(*key).agg(F.sum(F.length("word")).alias("covered"))
     same = [F.col(f"f.{c}").eqNullSafe(F.col(f"c.{c}")) for c in key]
     size = F.length("value").cast("double")
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[0-9]+", "0"), "[a-z]+", "a"), "[A-Z]+", "A")
@@ -141,7 +147,7 @@ def scan(docs: DataFrame, labels: DataFrame | None = None, threshold: float = 0.
     """
     prepare(docs.sparkSession)
     found = candidates(docs).checkpoint()
-    features = featured(found, dictionary(docs)).checkpoint()
+    features = featured(found, dictionary(docs, found)).checkpoint()
     forest = train(features, labels_by_format(found) if labels is None else labels)
     if forest is None:
         judged = features.withColumn("probability", F.lit(1.0))
