@@ -38,6 +38,11 @@ CANDIDATE = rf"{VALUE_BEGINS}{VALUE}|(?<![A-Za-z0-9_+/-])(?:(?=[A-Za-z_+/-]*[0-9
 ASSIGNED = r"[:=]\s*[\"']?$"
 #: Words that mark examples, near a candidate or in its path. Domain names such as example.com do not.
 EXAMPLE = r"(?i)(?<![a-z.@])(?:examples?|samples?|dummy|placeholder|changeme|fixtures?|mock|tests?)(?![a-z]|\.(?:com|org|net))"
+#: Values that stand for a secret instead of being one: placeholder words, names to fill in, and repeated or sequential characters.
+PLACEHOLDER = (
+    r"(?i)example|sample|dummy|placeholder|change_?-?me|redacted|your[_-]|^(?:none|null|true|false|undefined)$"
+    r"|^<[^<>]*>$|^\$?\{.*\}$|^(.{1,4})\1{2,}$|(.)\2{7}|0?12345678|abcdefgh"
+)
 #: Characters kept before and after a candidate.
 CONTEXT_CHARS = 60
 
@@ -115,12 +120,12 @@ def labels_by_format(found: DataFrame) -> DataFrame:
     """Labelled findings (doc_id, text_hash, nth, secret) for corpora that nobody has reviewed yet.
 
     Keys of a known format and values assigned to a credential's name are secrets, unless
-    marked as examples. Numbers without letters, such as card and order numbers, are not.
-    Other candidates stay unlabelled and are left to the forest.
+    the value itself is a placeholder; the path and the words around it decide nothing
+    here. Numbers without letters, such as card and order numbers, are not. Other
+    candidates stay unlabelled and are left to the forest.
     """
-    example = F.greatest(*(_matches(c, EXAMPLE) for c in ("before", "after", "path"))) == 1
     real = F.col("value").rlike(rf"^(?:{KEY_FORMATS})$") | (_matches("before", CREDENTIAL) == 1)
-    secret = F.when(real, ~example).when(F.col("value").rlike(r"^[0-9_+/=-]+$"), False)
+    secret = F.when(real, ~F.col("value").rlike(PLACEHOLDER)).when(F.col("value").rlike(r"^[0-9_+/=-]+$"), False)
     return found.select("doc_id", "text_hash", "nth", secret.alias("secret")).filter("secret IS NOT NULL")
 
 
