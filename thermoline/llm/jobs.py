@@ -1,6 +1,6 @@
 """Jobs on the corpus tables: each takes (spark, data_dir) and returns one operator's whole result.
 
-``documents`` has doc_id, text, lang and source, ``labels`` doc_id and quality (0 or 1),
+``documents`` has doc_id, text, lang and source, ``labels`` doc_id, quality and toxic (0 or 1),
 ``embeddings`` vec_id and embedding, ``conversations`` conv_id, turn, role and text.
 """
 
@@ -29,7 +29,9 @@ def fold(doc_id: str, folds: int) -> Column:
 
 
 def good_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+    """Labelled documents; good are those of good quality that are not labelled toxic."""
+    toxic = F.coalesce(F.col("toxic") == 1, F.lit(False))
+    return table(spark, data_dir, "labels").select("doc_id", ((F.col("quality") == 1) & ~toxic).alias("good"))
 
 
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
