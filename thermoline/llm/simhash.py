@@ -168,6 +168,14 @@ def near_links(prints: DataFrame, max_bits: int = 3, group: int = GROUP) -> Data
     return dealt.repartition(*by).sortWithinPartitions(*by).mapInArrow(_links_in_order(max_bits), "a long, b long")
 
 
+def print_groups(prints: DataFrame, max_bits: int = 3) -> DataFrame:
+    """``prints`` (different fingerprints in ``print``, ...) with the fingerprint that names their group as ``component``."""
+    groups = components(near_links(prints.select("print"), max_bits), "a", "b")
+    return prints.join(groups, prints["print"] == groups["node"], "left").select(
+        *(prints[c] for c in prints.columns), F.coalesce("component", "print").alias("component")
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """Near-duplicate group of each row of ``docs`` (doc_id, text).
 
@@ -182,12 +190,34 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     prepare(spark)
     marked = docs.select("doc_id", fingerprint_column("text", shingle_words).alias("print")).checkpoint()
     nodes = marked.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    groups = components(near_links(nodes.select("print"), max_bits), "a", "b")
-    named = nodes.join(groups, nodes["print"] == groups["node"], "left").select(
-        "print", "first_id", F.coalesce("component", "print").alias("component")
-    )
+    named = print_groups(nodes, max_bits)
     lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     by_print = named.join(lowest, "component").select("print", "component_id")
     return marked.join(by_print, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """One row of ``docs`` (doc_id, text, ...) for each near-duplicate group, with all its columns.
+
+    It is a row with the smallest doc_id of the group; a null doc_id comes last. Rows are
+    told apart by doc_id and text, so a doc_id that several texts share loses only the
+    texts that are copies. Of rows that repeat both, one stays.
+    """
+    prepare(docs.sparkSession)
+    text_hash = F.xxhash64("text")
+    marked = docs.select("doc_id", text_hash.alias("text_hash"), fingerprint_column("text", shingle_words).alias("print")).checkpoint()
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    groups = print_groups(marked.groupBy("print").agg(F.min(row).alias("first")), max_bits)
+    firsts = groups.groupBy("component").agg(F.min("first").alias("first")).select(
+        F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash")
+    )
+    rows = marked.groupBy("doc_id", "text_hash").count()
+    is_first = rows["doc_id"].eqNullSafe(firsts["first_id"]) & (rows["text_hash"] == firsts["first_hash"])
+    # Nearly all rows are the only one of their group. The others are few, and only repeated rows are compared whole.
+    others = rows.join(firsts.withColumn("is_first", F.lit(True)), is_first, "left").filter("is_first IS NULL OR count > 1")
+    others = others.select(F.col("doc_id").alias("other_id"), F.col("text_hash").alias("other_hash"), "is_first").checkpoint()
+    same = docs["doc_id"].eqNullSafe(others["other_id"]) & (text_hash == others["other_hash"])
+    repeated = docs.join(others.filter("is_first"), same, "left_semi").withColumn("text_hash", text_hash)
+    return docs.join(others, same, "left_anti").unionByName(repeated.dropDuplicates(["doc_id", "text_hash"]).drop("text_hash"))
