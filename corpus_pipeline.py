@@ -14,15 +14,22 @@ from pyspark.sql import functions as F
 from thermoline.llm import cross_parsing, importance, jobs, packing, secret_scan, simhash
 from thermoline.session import fresh_folder
 
-#: Texts of at least so many characters must fit one language better than any other by at least this share of phrases.
+#: Texts of at least so many characters must fit one language better than any other by at least this share of phrases,
+#: unless they are labelled with one of the two that fit best.
 SURE_CHARS, SURE_SCORE = 200, 0.03
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops texts without letters, and long ones that no single language fits; fills in missing languages."""
+    """Drops texts without letters, and long ones that neither a single language nor their label fits; fills in missing languages.
+
+    If no document has a language, none can be told, and only texts without letters go.
+    """
     model = cross_parsing.learn_languages(docs)
-    marked = docs.withColumn("found_language", cross_parsing.identify(model, "text", docs))
-    unsure = (F.length("text") >= SURE_CHARS) & (F.col("found_language.score") < SURE_SCORE)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    marked = docs.withColumn("found_language", cross_parsing.identify(model, "text", docs, with_second=True))
+    labelled = F.col("lang").eqNullSafe(F.col("found_language.lang_pred")) | F.col("lang").eqNullSafe(F.col("found_language.second"))
+    unsure = (F.length("text") >= SURE_CHARS) & (F.col("found_language.score") < SURE_SCORE) & ~(F.col("lang").isNotNull() & labelled)
     kept = marked.filter((F.col("found_language.lang_pred") != cross_parsing.UNDETERMINED) & ~unsure)
     return kept.withColumn("lang", F.coalesce("lang", "found_language.lang_pred")).select(*docs.columns)
 

@@ -150,34 +150,37 @@ def learn_languages(
     return build_model(samples)
 
 
-def identify(model: LanguageModel, text: Column | str, docs: DataFrame) -> Column:
-    """Struct (lang_pred, score) of a text column.
+def identify(model: LanguageModel, text: Column | str, docs: DataFrame, with_second: bool = False) -> Column:
+    """Struct (lang_pred, score) of a text column; ``with_second`` adds the second best language as ``second``.
 
     ``score`` is the share of phrases that the best language saves against the second
     best: 0 for a tie, near 1 when only one language fits; with a single language it is
     the share of letters that begin no phrase. Ties go to the first name. Texts that are
     null or hold no letter, and all texts when no language was learned, are ``und`` with
-    score 0.
+    score 0. ``second`` is null for them, and with a single language.
     """
     spark = docs.sparkSession
     prepare(spark)
     shared = spark.sparkContext.broadcast(model)  # bounded by the sample size per language
 
-    @F.pandas_udf("lang_pred string, score double")
+    columns = ["lang_pred", "score", "second"][: 3 if with_second else 2]
+
+    @F.pandas_udf("lang_pred string, score double" + ", second string" * with_second)
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = shared.value
         for values in batches:
-            found: list[tuple[str, float]] = []
+            found: list[tuple[str, float, str | None]] = []
             for part in slices(values.tolist()):
                 texts = [t or "" for t in part]
                 for text, phrases in zip(texts, phrase_counts(own, texts), strict=True):
                     if not own.languages or not any(map(str.isalpha, text)):
-                        found.append((UNDETERMINED, 0.0))
+                        found.append((UNDETERMINED, 0.0, None))
                         continue
                     best = int(np.argmin(phrases))
                     others = np.delete(phrases, best)
                     second = others.min() if len(others) else max(len(letter_bytes(text)), phrases[best])
-                    found.append((own.languages[best], float(1 - phrases[best] / second)))
-            yield pd.DataFrame(found, columns=["lang_pred", "score"])
+                    names = own.languages[:best] + own.languages[best + 1 :]
+                    found.append((own.languages[best], float(1 - phrases[best] / second), names[int(np.argmin(others))] if names else None))
+            yield pd.DataFrame(found, columns=["lang_pred", "score", "second"])[columns]
 
     return predict(text)
