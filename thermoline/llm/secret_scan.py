@@ -26,8 +26,8 @@ KEY_FORMATS = r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[opsu]_[A-Za-z0-9]{36,}|xox[abp]-[A-
 NAMES = r"(?:pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|auth|credentials?)"
 #: Such a name and an assignment sign, directly before a candidate.
 CREDENTIAL = rf"(?i){NAMES}[\"']?\s*[:=]+\s*[\"']?$"
-#: Where a credential's value begins. The first two conditions are cheap and rule out nearly every place.
-VALUE_BEGINS = rf"(?<=[:=\s\"'])(?<=[:=]\s{{0,40}}[\"']?)(?<=(?i:{NAMES})[\"']?\s{{0,40}}[:=]{{1,3}}\s{{0,40}}[\"']?)"
+#: Where a credential's value begins. The first condition is cheap and rules out nearly every place.
+VALUE_BEGINS = rf"(?:(?<=[:=])|(?<=[:=\s][\s\"']))(?<=[:=]\s{{0,40}}[\"']?)(?<=(?i:{NAMES})[\"']?\s{{0,40}}[:=]{{1,3}}\s{{0,40}}[\"']?)"
 #: Its whole value: up to the closing quote, or else to white space, without punctuation that closes a clause or a field.
 VALUE = (
     r"(?:(?<=\")(?:[^\"\\\r\n]|\\.){4,}+(?=\")|(?<=')(?:[^'\\\r\n]|\\.){4,}+(?=')"
