@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoline.llm import bpe, cross_parsing, importance, reply_trees, secret_scan
+from thermoline.llm import bpe, cross_parsing, fill_in_middle, importance, merkle, personal_data, reply_trees, secret_scan
 from thermoline.llm.block_join import nearest
 from thermoline.llm.context_tree import context_tree_scores
 from thermoline.llm.packing import pack
@@ -106,3 +106,44 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 highest integer inner products of every hundredth vector."""
     return exact_top(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind, all spans, and a digest of those that patterns and checksums alone confirm."""
+    found = table(spark, data_dir, "documents").select("doc_id", personal_data.spans("text").alias("found"))
+    base = ("email", "ip", "card", "phone")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    confirmed = F.filter("found", lambda s: s["kind"].isin(*base))
+    return found.select("doc_id", *map(count, base), F.sha2(listed(confirmed), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def verified_documents(docs: DataFrame) -> DataFrame:
+    """The manifest of ``docs``, and whether each document still belongs to it as it was received.
+
+    ``received_text`` is the text that arrived for a document, beside the columns of ``documents``.
+    """
+    received = merkle.row_digest(*DOCUMENT_FIELDS[:-1], "received_text").alias("received")
+    rows = docs.select("doc_id", "source", merkle.row_digest(*DOCUMENT_FIELDS).alias("digest"), received)
+    proved = merkle.prove(rows, F.col("digest"), keep=["received"]).withColumn("folded_root", merkle.folded("received", "proof"))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.proof_digests("proof"), 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def middle_filling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for filling in its middle, with digests of the output and of the text read back from it."""
+    cut = fill_in_middle.fill_in_middle(table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id", F.col("lines").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored("output", "form"), 256).alias("restored_sha256"),
+    )
