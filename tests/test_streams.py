@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tests.frames import assert_same_bag, spark_rows
 from thermoline.operators import readings, running, words
 from thermoline.plans import stream_jobs
-from thermoline.sinks.upsert import SnapshotTable
+from thermoline.sinks.snapshots import SnapshotTable
 from thermoline.sources.text import read_text_folder, stream_text_folder
 
 LINES_SCHEMA = "line_id BIGINT, file STRING, line_no INT, value STRING"

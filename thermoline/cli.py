@@ -31,9 +31,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermoline.plans import stream_jobs, stream_tables, text_jobs
+from thermoline.plans import stream_jobs, text_jobs
 from thermoline.session import build_session
-from thermoline.sinks.upsert import HashUpsert, JdbcUpsert, SnapshotTable
+from thermoline.sinks.upsert import HashUpsert, JdbcUpsert
 from thermoline.sources import kafka
 from thermoline.sources.tables import READING_LINES_SCHEMA
 from thermoline.streaming.runner import stream_partitions
@@ -116,8 +116,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
             stream_jobs.kafka_forward_job(records, args.output, args.checkpoint, args.source, args.to_topic)
         else:
             store, rows = _store(args)
-            empty = spark.createDataFrame([], stream_tables.CANDIDATES_SCHEMA)
-            candidates = SnapshotTable(spark, os.path.join(args.checkpoint, "candidates"), ["id", "partition"], empty)
+            candidates = stream_jobs.topic_candidates(spark, os.path.join(args.checkpoint, "candidates"))
             stream_jobs.topic_upsert_job(records, candidates, store, rows, os.path.join(args.checkpoint, "job"), args.output)
 
 

@@ -155,10 +155,15 @@ def with_plausible_times(classified: DataFrame, days: int = 7) -> DataFrame:
 HOURLY_SCHEMA = "id STRING, hour TIMESTAMP, readings BIGINT, finite BIGINT, minimum DOUBLE, maximum DOUBLE, total DOUBLE"
 
 
+def reading_hour() -> Column:
+    """Start of the hour that a reading with a plausible time falls into."""
+    return F.timestamp_millis(_span(HOUR_MS))
+
+
 def hourly_totals(timed: DataFrame, carried: DataFrame) -> DataFrame:
     """Totals (HOURLY_SCHEMA) of the sensors and hours that occur, with those ``carried`` from before."""
     degrees = F.when(_finite(), F.col("temperature"))
-    now = timed.groupBy("id", F.timestamp_millis(_span(HOUR_MS)).alias("hour")).agg(
+    now = timed.groupBy("id", reading_hour().alias("hour")).agg(
         F.count("*").alias("readings"), F.count(degrees).alias("finite"), F.min(degrees).alias("minimum"),
         F.max(degrees).alias("maximum"), F.sum(degrees).alias("total"),
     )

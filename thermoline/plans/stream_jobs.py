@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from thermoline.operators import event_time as et
 from thermoline.operators import history, labelled, last_value, readings, routing, running, udf, words
 from thermoline.sinks.outputs import text_lines, topic_stream_writer
-from thermoline.sinks.upsert import SnapshotTable
+from thermoline.sinks.snapshots import SnapshotTable
 from thermoline.sources import kafka
 from thermoline.sources.text import number_batch_lines, order_batch_lines, stream_text_folder
 from thermoline.streaming import running_state
@@ -97,13 +97,14 @@ def _run_with_totals(
     ``quarantine`` output is written from the same read of the batch.
     """
     spark = stream.sparkSession
-    totals = SnapshotTable(spark, os.path.join(outputs.root, "_totals"), [key], spark.createDataFrame([], totals_schema))
+    totals = SnapshotTable(spark, os.path.join(outputs.root, "_totals"), [key], totals_schema)
     quarantine = BatchOutputs(outputs.root, {"quarantine": (lambda b, _: _rejected(b), "parquet")})
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            rows, carried = rows_of(batch), totals.before(batch_id)
+            rows = rows_of(batch)
+            carried = totals.before(batch_id, rows.select(key))
             outputs(run(rows, carried), batch_id)
             if "reason" in batch.columns:
                 quarantine(batch, batch_id)
@@ -338,7 +339,8 @@ def topic_hourly_job(records: DataFrame, out_root: str, checkpoint: str) -> Snap
     Messages that are invalid or timed far from when they were sent go to ``rejected``.
     """
     spark = records.sparkSession
-    totals = SnapshotTable(spark, os.path.join(out_root, "hourly"), ["id", "hour"], spark.createDataFrame([], history.HOURLY_SCHEMA))
+    day = F.unix_date(F.col("hour").cast("date"))
+    totals = SnapshotTable(spark, os.path.join(out_root, "hourly"), ["id", "hour"], history.HOURLY_SCHEMA, slot_by=day)
     rejected = BatchOutputs(
         out_root, {"rejected": (lambda b, _: b.filter("reason IS NOT NULL").select("partition", "offset", "value", "reason"), "parquet")}
     )
@@ -347,7 +349,9 @@ def topic_hourly_job(records: DataFrame, out_root: str, checkpoint: str) -> Snap
         judged = history.with_plausible_times(kafka.classify_messages(fresh)).persist()
         try:
             rejected(judged, batch_id)
-            totals.upsert(history.hourly_totals(judged.filter("reason IS NULL"), totals.before(batch_id)), batch_id)
+            valid = judged.filter("reason IS NULL")
+            carried = totals.before(batch_id, valid.select("id", history.reading_hour().alias("hour")))
+            totals.upsert(history.hourly_totals(valid, carried), batch_id)
         finally:
             judged.unpersist()
 
@@ -364,7 +368,7 @@ def _line_upsert_batch(last: SnapshotTable, store: Any, entries, out_root: str |
             valid = _valid(batch)
             updates = last_value.last_value_per_key(valid)
             last.upsert_max(updates, batch_id, "line_id")
-            store.upsert(entries(last.latest().join(updates.select("id"), "id", "left_semi")), batch_id)
+            store.upsert(entries(last.before(batch_id + 1, updates).join(updates.select("id"), "id", "left_semi")), batch_id)
             if out_root:
                 printed = labelled.labelled_lines(readings.render_readings(valid), "print->")
                 text_lines(printed).write.mode("overwrite").text(os.path.join(out_root, "print_text", f"batch={batch_id}"))
@@ -387,12 +391,17 @@ def sensor_upsert_job(lines: DataFrame, store: Any, entries, checkpoint: str, ou
     classified = readings.classify_lines(lines.select("line_id", "value"))
     timed = et.with_watermark(et.with_event_time(classified))
     spark = lines.sparkSession
-    last = SnapshotTable(spark, os.path.join(checkpoint, "last_readings"), ["id"], spark.createDataFrame([], LAST_SCHEMA))
+    last = SnapshotTable(spark, os.path.join(checkpoint, "last_readings"), ["id"], LAST_SCHEMA)
     write = _line_upsert_batch(last, store, entries, out_root)
     run_until_done(timed.writeStream.foreachBatch(write), os.path.join(checkpoint, "stream"))
 
 
-CANDIDATE_COLUMNS = ["id", "partition", "offset", "timestamp", "temperature", "ts_ms"]
+CANDIDATES_SCHEMA = "id STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, temperature DOUBLE, ts_ms BIGINT"
+
+
+def topic_candidates(spark: SparkSession, root: str) -> SnapshotTable:
+    """The latest reading of each sensor in each topic partition; those of one sensor lie together."""
+    return SnapshotTable(spark, root, ["id", "partition"], CANDIDATES_SCHEMA, slot_by=F.xxhash64("id"))
 
 
 def _best_per_id(candidates: DataFrame) -> DataFrame:
@@ -425,9 +434,9 @@ def topic_upsert_job(
                 F.max("offset").alias("offset"),
                 *[F.max_by(c, "offset").alias(c) for c in ("timestamp", "temperature", "ts_ms")],
             )
-            candidates.upsert_max(per_partition.select(*CANDIDATE_COLUMNS), batch_id, "offset")
+            candidates.upsert_max(per_partition, batch_id, "offset")
             touched = per_partition.select("id").distinct()
-            best = _best_per_id(candidates.latest().join(touched, "id", "left_semi"))
+            best = _best_per_id(candidates.before(batch_id + 1, touched).join(touched, "id", "left_semi"))
             store.upsert(entries(best), batch_id)
             if out_root:
                 classified.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason") \

@@ -14,12 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from thermoline.operators import history, last_value
 from thermoline.plans import stream_jobs
 from thermoline.session import fresh_folder
-from thermoline.sinks.upsert import SnapshotTable
+from thermoline.sinks.snapshots import SnapshotTable
 from thermoline.sources import tables
 from thermoline.streaming.runner import stream_partitions
 
-CANDIDATES_SCHEMA = "id STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, temperature DOUBLE, ts_ms BIGINT"
-
 
 def _sized(job):
     """Run ``job`` with state partitions sized to the cluster's parallelism."""
@@ -149,9 +147,7 @@ def hash_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _topic_upsert(spark: SparkSession, data_dir: str, name: str, store_of, entries) -> DataFrame:
     root = fresh_folder(spark, name)
-    candidates = SnapshotTable(
-        spark, os.path.join(root, "candidates"), ["id", "partition"], spark.createDataFrame([], CANDIDATES_SCHEMA)
-    )
+    candidates = stream_jobs.topic_candidates(spark, os.path.join(root, "candidates"))
     store = store_of(root)
     stream_jobs.topic_upsert_job(
         tables.stream_table(spark, data_dir, "sensor_messages"), candidates, store, entries,

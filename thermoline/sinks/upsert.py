@@ -4,8 +4,7 @@ Every writer here receives updates already reduced to one row per key, so
 parallel writers never touch one key twice in a batch, and replaying a batch
 writes the same values again: the store ends in the same state.
 
-* ``SnapshotTable``: a keyed Parquet table in shared storage, kept as the rows
-  that each batch changed.
+* ``SnapshotTable`` in ``snapshots``: a keyed Parquet table in shared storage.
 * ``JdbcUpsert``: writes the updates to a staging table with Spark's JDBC
   writer (from the executors, in parallel), then runs one set-based merge
   statement from the driver.
@@ -15,82 +14,14 @@ writes the same values again: the store ends in the same state.
 
 from __future__ import annotations
 
-import os
-import re
 from collections.abc import Callable, Iterable
 from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import DataFrame, Row
 
-from thermoline.operators.last_value import merge_into_table
 from thermoline.session import ship_library
 
 
-class SnapshotTable:
-    """A keyed table in shared storage that every batch changes.
-
-    Batch ``n`` writes only the rows it changes, to ``changes/v=n``. Every ``merge_every``
-    batches the whole table is written too, to ``whole/v=n``, so a read merges few changes.
-    A batch reads what earlier ones left and rewrites its own version when replayed. Versions
-    are not removed here, since a replay may need them: that is for a retention job which
-    knows the stream's last committed batch.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, key: list[str], initial: DataFrame, merge_every: int = 16):
-        self.spark = spark
-        self.root = root
-        self.key = key
-        self.initial = initial
-        self.merge_every = merge_every
-
-    def _versions(self, kind: str, before: float) -> list[int]:
-        """Completely written versions of a kind before a batch, in order."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, kind))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        versions = []
-        for status in fs.listStatus(path):
-            m = re.fullmatch(r"v=(\d+)", status.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(int(m.group(1)))
-        return sorted(v for v in versions if v < before)
-
-    def _folder(self, kind: str, version: int) -> str:
-        return os.path.join(self.root, kind, f"v={version}")
-
-    def latest(self) -> DataFrame:
-        return self.before(float("inf"))
-
-    def before(self, batch_id: float) -> DataFrame:
-        """The table as batch ``batch_id`` found it."""
-        whole = self._versions("whole", batch_id)
-        table = self.spark.read.schema(self.initial.schema).parquet(self._folder("whole", whole[-1])) if whole else self.initial
-        changed = [v for v in self._versions("changes", batch_id) if not whole or v > whole[-1]]
-        if not changed:
-            return table
-        schema = StructType([*self.initial.schema.fields, StructField("v", LongType())])
-        rows = self.spark.read.schema(schema).parquet(os.path.join(self.root, "changes")).filter(F.col("v").isin(changed))
-        others = [c for c in table.columns if c not in self.key]
-        newest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*others), "v").alias("_row")).select(*self.key, "_row.*")
-        return merge_into_table(table, newest, *self.key)
-
-    def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        updates.select(*self.initial.columns).write.mode("overwrite").parquet(self._folder("changes", batch_id))
-        if (batch_id + 1) % self.merge_every == 0:
-            self.before(batch_id + 1).write.mode("overwrite").parquet(self._folder("whole", batch_id))
-
-    def upsert_max(self, updates: DataFrame, batch_id: int, order: str) -> None:
-        """Merge keeping, per key, the row with the greater ``order`` value."""
-        held = self.before(batch_id).join(updates.select(*self.key), self.key, "left_semi")
-        both = held.unionByName(updates.select(*held.columns))
-        others = [c for c in held.columns if c not in self.key]
-        self.upsert(both.groupBy(*self.key).agg(*[F.max_by(c, order).alias(c) for c in others]), batch_id)
-
-
 def merge_statement(table: str, staging: str, key: str, columns: list[str], dialect: str = "ansi") -> str:
     """The statement that merges ``staging`` into ``table`` by ``key``.
 
