@@ -30,6 +30,7 @@ CASES = {
     "sql_table_after_upsert": (sensor_jobs.sql_table_after_upsert, sensor_sql.SQL_TABLE_AFTER_UPSERT),
     "temperature_running_sum": (sensor_jobs.temperature_running_sum, sensor_sql.TEMPERATURE_RUNNING_SUM),
     "temperature_running_fold": (sensor_jobs.temperature_running_fold, sensor_sql.TEMPERATURE_RUNNING_FOLD),
+    "warmest_so_far": (sensor_jobs.warmest_so_far, sensor_sql.WARMEST_SO_FAR),
     "readings_with_event_time": (sensor_jobs.readings_with_event_time, sensor_sql.READINGS_WITH_EVENT_TIME),
     "readings_with_event_time_seconds": (
         sensor_jobs.readings_with_event_time_seconds, sensor_sql.READINGS_WITH_EVENT_TIME_SECONDS,

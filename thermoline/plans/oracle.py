@@ -24,6 +24,7 @@ def statements() -> dict[str, str]:
         "jdbc_upsert": sensor_sql.SQL_TABLE_AFTER_UPSERT,
         "running_sum": sensor_sql.TEMPERATURE_RUNNING_SUM,
         "running_reduce": sensor_sql.TEMPERATURE_RUNNING_FOLD,
+        "reduce_function": sensor_sql.WARMEST_SO_FAR,
         "event_time": sensor_sql.READINGS_WITH_EVENT_TIME,
         "event_time_seconds": sensor_sql.READINGS_WITH_EVENT_TIME_SECONDS,
         "watermark": sensor_sql.READINGS_WITH_EVENT_TIME,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermoline.functions.line_rules import parse_sensor_line
 from thermoline.operators import event_time as et
-from thermoline.operators import history, labelled, last_value, lateness, readings, routing, running, udf
+from thermoline.operators import fold, history, labelled, last_value, lateness, readings, routing, running, udf
 from thermoline.session import fresh_folder
 from thermoline.sinks.outputs import written_lines
 from thermoline.sources import tables
@@ -124,6 +124,11 @@ def temperature_running_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     return running.running_reduce(_readings(spark, data_dir))
 
 
+def warmest_so_far(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At each reading, its sensor's highest temperature so far and when that was first reached."""
+    return fold.reduce_readings(_readings(spark, data_dir), fold.WARMEST)
+
+
 def readings_with_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings with event time from ts_ms in milliseconds."""
     return et.with_event_time(_readings(spark, data_dir), unit="ms")

@@ -137,6 +137,19 @@ FROM readings
 WINDOW w AS (PARTITION BY id ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
+WARMEST_SO_FAR = PARSED_LINES + """,
+ranked AS (
+    SELECT line_id, id, temperature, ts_ms,
+           max(CASE WHEN isnan(temperature) THEN '-infinity'::DOUBLE ELSE temperature END) OVER w AS warmest
+    FROM readings
+    WINDOW w AS (PARTITION BY id ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+reached AS (
+    SELECT id, warmest, arg_min(temperature, line_id) AS temperature, arg_min(ts_ms, line_id) AS ts_ms FROM ranked GROUP BY id, warmest
+)
+SELECT line_id, id, reached.temperature, reached.ts_ms FROM ranked JOIN reached USING (id, warmest)
+"""
+
 _EVENT_TIME = """
 SELECT line_id, id, temperature, ts_ms,
        CASE WHEN ts_ms BETWEEN -{b} AND {b} THEN make_timestamp(ts_ms * {m}) END AS event_time

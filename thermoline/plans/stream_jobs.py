@@ -18,9 +18,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from thermoline.operators import event_time as et
+from thermoline.operators import fold as folds
 from thermoline.operators import history, labelled, last_value, readings, routing, running, udf, words
+from thermoline.operators.fold import Fold
 from thermoline.sinks.outputs import text_lines, topic_stream_writer
 from thermoline.sinks.snapshots import SnapshotTable
 from thermoline.sources import kafka
@@ -134,6 +137,33 @@ def running_reduce_job(lines: DataFrame, out_root: str, checkpoint: str) -> Batc
     )
 
 
+def running_fold_job(lines: DataFrame, fold: Fold, out_root: str, checkpoint: str) -> BatchOutputs:
+    """A caller's own fold per sensor, one output per reading, with quarantine.
+
+    The state of each sensor is carried from batch to batch, so batch boundaries and restarts change nothing.
+    """
+    spark = lines.sparkSession
+    outputs = BatchOutputs(out_root, {"running": (lambda b, _: folds.results(b), "parquet")})
+    quarantine = BatchOutputs(out_root, {"quarantine": (lambda b, _: _rejected(b), "parquet")})
+    kept = StructType([StructField("id", StringType()), StructField("state", StructType.fromDDL(fold.schema))])
+    states = SnapshotTable(spark, os.path.join(out_root, "_states"), ["id"], kept)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        valid = _valid(batch)
+        folded = folds.fold_states(valid, fold, states.before(batch_id, valid.select("id"))).persist()
+        try:
+            outputs(folded, batch_id)
+            quarantine(batch, batch_id)
+            states.upsert(folds.last_states(folded), batch_id)
+        finally:
+            folded.unpersist()
+            batch.unpersist()
+
+    run_until_done(_classified(lines).writeStream.foreachBatch(write), checkpoint)
+    return outputs
+
+
 def _word_count_outputs(out_root: str) -> BatchOutputs:
     return BatchOutputs(
         out_root,
@@ -460,7 +490,7 @@ def hash_rows(hash_name: str = "sensor"):
 
 __all__ = [
     "sensor_status_split", "sensor_field_flatmap", "running_sum_job", "running_reduce_job",
-    "running_word_count_job", "word_totals_job", "latest_word_totals", "event_time_job",
+    "running_fold_job", "running_word_count_job", "word_totals_job", "latest_word_totals", "event_time_job",
     "text_stream_job", "kafka_print_job", "kafka_forward_job", "sensor_upsert_job", "topic_upsert_job",
     "sql_rows", "hash_rows",
 ]

@@ -39,14 +39,14 @@ class SnapshotTable:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, key: Sequence[str], initial: DataFrame | str, merge_every: int = 16,
+        self, spark: SparkSession, root: str, key: Sequence[str], initial: DataFrame | StructType | str, merge_every: int = 16,
         slot_by: Column | None = None, slot_rows: int = 100_000,
     ):
         self.spark = spark
         self.root = root
         self.key = list(key)
-        self.initial = None if isinstance(initial, str) else initial
-        self.schema = StructType.fromDDL(initial) if isinstance(initial, str) else initial.schema
+        self.initial = initial if isinstance(initial, DataFrame) else None
+        self.schema = StructType.fromDDL(initial) if isinstance(initial, str) else getattr(initial, "schema", initial)
         self.merge_every = merge_every
         self.slot_number = F.pmod(F.xxhash64(*self.key) if slot_by is None else slot_by, F.lit(MOST_SLOTS)).cast("int")
         self.slot_rows = slot_rows
