@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import math
 import os
+import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pandas as pd
@@ -20,7 +22,7 @@ from thermoline.functions.line_rules import LineRejected, parse_sensor_line
 from thermoline.operators import history
 from thermoline.plans import kafka_jobs, stream_jobs, stream_tables
 from thermoline.sinks import outputs
-from thermoline.sources import kafka, tables
+from thermoline.sources import kafka, offsets, tables
 
 
 def _messages(folder: str) -> pd.DataFrame:
@@ -175,9 +177,12 @@ class OptionRecorder:
         return self
 
     @property
-    def writeStream(self):
+    def write(self):
         return self
 
+    def save(self):
+        self.asked["saved"] = True
+
     def select(self, *columns):
         self.asked["columns"] = columns
         return self
@@ -200,8 +205,83 @@ def test_topic_options():
         "format": "kafka", "kafka.bootstrap.servers": "broker:9092", "subscribe": "sensor", "startingOffsets": "latest",
         "groupIdPrefix": "consumer-test", "failOnDataLoss": "false",
     }
-    written = outputs.topic_stream_writer(OptionRecorder(), "broker:9092", "sensor-test").asked
-    assert written == {"columns": ("key", "value"), "format": "kafka", "kafka.bootstrap.servers": "broker:9092", "topic": "sensor-test"}
+    records = OptionRecorder()
+    outputs.TopicPublisher("broker:9092")(records, 0)
+    assert records.asked == {"columns": ("topic", "key", "value"), "format": "kafka", "kafka.bootstrap.servers": "broker:9092", "saved": True}
+
+
+def _topic_files(spark, folder, batches):
+    """Lands made-up messages (offset, text), one file for each micro-batch."""
+    for n, rows in enumerate(batches):
+        made = [(None, text.encode(), "sensor", offset % 2, offset // 2, datetime(2026, 3, 2), 0) for offset, text in rows]
+        spark.createDataFrame(made, tables.SENSOR_MESSAGES_SCHEMA).coalesce(1).write.parquet(str(folder / str(n)))
+        for f in (folder / str(n)).glob("*.parquet"):
+            os.utime(f, (1_600_000_000 + n, 1_600_000_000 + n))
+    return spark.readStream.schema(tables.SENSOR_MESSAGES_SCHEMA).option("maxFilesPerTrigger", "1").parquet(str(folder / "*"))
+
+
+def test_forwarding_publishes_each_message_once(spark, tmp_path):
+    """Messages repeat within a batch, in the next one and in a much later one."""
+    batches = [[(0, "a,1,1"), (1, "b,2,2"), (0, "a,1,1")], [(1, "b,2,2"), (4, "a,5,5")], [(2, "a,3,3"), (3, "bad")], [(0, "a,1,1"), (4, "a,5,5"), (3, "bad"), (5, "b,6,6")]]
+    sent = []
+    stream = _topic_files(spark, tmp_path / "in", batches)
+    written = stream_jobs.kafka_forward_job(
+        stream, str(tmp_path / "out"), str(tmp_path / "ck"), lambda records, n: sent.extend(r.value.decode() for r in records.collect())
+    )
+    expected = ["Sensor(a,1.0,1)", "Sensor(b,2.0,2)", "Sensor(a,3.0,3)", "Sensor(a,5.0,5)", "Sensor(b,6.0,6)"]
+    assert sorted(sent) == sorted(expected)
+    assert sorted(r.value for r in written.read(spark, "forward").collect()) == sorted(expected)
+    assert written.read(spark, "rejected").count() == 1
+    assert spark.read.parquet(str(tmp_path / "out" / "_offsets" / "batch=3")).count() == 2
+
+
+def test_offsets_are_kept_as_ranges(spark, monkeypatch):
+    """Many consecutive offsets take a few rows, gaps are kept, and blocks of offsets make no difference."""
+    monkeypatch.setattr(offsets, "BLOCK", 1000)
+    schema = "topic STRING, partition INT, offset BIGINT, value STRING"
+    rng = random.Random(4)
+    ranges, seen = spark.createDataFrame([], offsets.RANGES_SCHEMA), set()
+    for start, stop in ((0, 9000), (4000, 12_000), (30_000, 30_010), (11_990, 12_500)):
+        drawn = [(p, o) for p in (0, 1) for o in range(start, stop) if o % 5000 or p]
+        copies = drawn + rng.sample(drawn, 5)
+        batch = spark.createDataFrame([("t", p, o, f"{p}:{o}") for p, o in copies], schema)
+        fresh = offsets.unread(batch, ranges)
+        got = [(r.partition, r.offset) for r in fresh.collect()]
+        assert len(got) == len(set(got)) and set(got) == set(drawn) - seen
+        seen |= set(drawn)
+        ranges = spark.createDataFrame(offsets.with_read(ranges, fresh).collect(), offsets.RANGES_SCHEMA)
+    held = sorted((r.partition, r.first, r.last) for r in ranges.collect())
+    assert held == [(0, 1, 4999), (0, 5001, 9999), (0, 10_001, 12_499), (0, 30_001, 30_009), (1, 0, 12_499), (1, 30_000, 30_009)]
+
+
+def test_publishing_landed_readings_survives_a_failure(spark, tmp_path):
+    """The topic fails in the middle of the second batch. After a restart no record is missing, and finished batches are not sent again."""
+    for n, text in enumerate(["a,1,1", "b,2,2", "nothing", "c,3,3"]):
+        path = tmp_path / "in" / str(n)
+        spark.createDataFrame([(n, "f", n, text)], tables.READING_LINES_SCHEMA).coalesce(1).write.parquet(str(path))
+        for f in path.glob("*.parquet"):
+            os.utime(f, (1_600_000_000 + n, 1_600_000_000 + n))
+    sent, failures = [], [1]
+
+    def topic(records, batch_id):
+        sent.extend((r.topic, r.key, r.value.decode()) for r in records.collect())
+        if batch_id in failures:
+            failures.remove(batch_id)
+            raise ConnectionError("the broker went away")
+
+    def run():
+        stream = spark.readStream.schema(tables.READING_LINES_SCHEMA).option("maxFilesPerTrigger", "1").parquet(str(tmp_path / "in" / "*"))
+        return stream_jobs.reading_publish_job(stream, topic, str(tmp_path / "out"), str(tmp_path / "ck"))
+
+    with pytest.raises(Exception, match="the broker went away"):
+        run()
+    written = run()
+    assert Counter(sent) == {
+        ("sensor-test", None, "Sensor(a,1.0,1)"): 1, ("sensor-test", None, "Sensor(b,2.0,2)"): 2, ("sensor-test", None, "Sensor(c,3.0,3)"): 1,
+    }
+    notes = written.read(spark, "sent", stream_jobs.SENT_SCHEMA).orderBy("batch").collect()
+    assert [tuple(r)[:3] for r in notes] == [(1, 0, 0), (1, 1, 1), (0, None, None), (1, 3, 3)]
+    assert written.read(spark, "quarantine").count() == 1
 
 
 def test_output_topic_records(spark):

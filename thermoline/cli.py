@@ -7,6 +7,7 @@
     python -m thermoline.cli sensor-folder-load SOURCE CHECKPOINT OUTPUT
     python -m thermoline.cli sensor-sql-upsert SOURCE CHECKPOINT OUTPUT --jdbc-url URL [--text]
     python -m thermoline.cli sensor-hash-upsert SOURCE CHECKPOINT OUTPUT --client MODULE:FUNCTION [--text]
+    python -m thermoline.cli publish-readings SOURCE CHECKPOINT OUTPUT --brokers BROKERS [--to-topic TOPIC] [--text]
     python -m thermoline.cli topic-print BROKERS CHECKPOINT OUTPUT
     python -m thermoline.cli topic-forward BROKERS CHECKPOINT OUTPUT [--to-topic TOPIC]
     python -m thermoline.cli topic-hourly-temperatures BROKERS CHECKPOINT OUTPUT
@@ -33,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermoline.plans import stream_jobs, text_jobs
 from thermoline.session import build_session
+from thermoline.sinks.outputs import TopicPublisher
 from thermoline.sinks.upsert import HashUpsert, JdbcUpsert
 from thermoline.sources import kafka
 from thermoline.sources.tables import READING_LINES_SCHEMA
@@ -53,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     count = sub.add_parser("file-word-count")
     count.add_argument("source")
     count.add_argument("output")
-    for name in (*LINE_JOBS, "sensor-folder-load", *TOPIC_JOBS, "topic-forward", *UPSERTS):
+    for name in (*LINE_JOBS, "sensor-folder-load", "publish-readings", *TOPIC_JOBS, "topic-forward", *UPSERTS):
         job = sub.add_parser(name)
         topic = name.startswith("topic-")
         job.add_argument("source", metavar="BROKERS" if topic else "SOURCE")
@@ -65,7 +67,9 @@ def _parser() -> argparse.ArgumentParser:
         else:
             job.add_argument("--max-files-per-trigger", type=int, default=None)
             job.add_argument("--text", action="store_true", help="the source is a folder of text files")
-        if name == "topic-forward":
+        if name == "publish-readings":
+            job.add_argument("--brokers", required=True)
+        if name in ("topic-forward", "publish-readings"):
             job.add_argument("--to-topic", default=kafka.OUTPUT_TOPIC)
         if name.endswith("sql-upsert"):
             job.add_argument("--jdbc-url", required=True)
@@ -105,6 +109,9 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         stream_jobs.text_folder_word_count_job(spark, args.source, args.output, args.checkpoint, args.max_files_per_trigger)
     elif args.job in LINE_JOBS:
         LINE_JOBS[args.job](_lines(spark, args), args.output, os.path.join(args.checkpoint, "job"))
+    elif args.job == "publish-readings":
+        publish = TopicPublisher(args.brokers)
+        stream_jobs.reading_publish_job(_lines(spark, args), publish, args.output, os.path.join(args.checkpoint, "job"), args.to_topic)
     elif args.job.startswith("sensor-"):
         store, rows = _store(args)
         stream_jobs.sensor_upsert_job(_lines(spark, args), store, rows, os.path.join(args.checkpoint, "job"), args.output)
@@ -113,7 +120,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         if args.job in TOPIC_JOBS:
             TOPIC_JOBS[args.job](records, args.output, args.checkpoint)
         elif args.job == "topic-forward":
-            stream_jobs.kafka_forward_job(records, args.output, args.checkpoint, args.source, args.to_topic)
+            stream_jobs.kafka_forward_job(records, args.output, args.checkpoint, TopicPublisher(args.source), args.to_topic)
         else:
             store, rows = _store(args)
             candidates = stream_jobs.topic_candidates(spark, os.path.join(args.checkpoint, "candidates"))

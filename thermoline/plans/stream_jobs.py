@@ -24,12 +24,12 @@ from thermoline.operators import event_time as et
 from thermoline.operators import fold as folds
 from thermoline.operators import history, labelled, last_value, readings, routing, running, udf, words
 from thermoline.operators.fold import Fold
-from thermoline.sinks.outputs import text_lines, topic_stream_writer
+from thermoline.sinks.outputs import Publisher, text_lines
 from thermoline.sinks.snapshots import SnapshotTable
-from thermoline.sources import kafka
-from thermoline.sources.text import number_batch_lines, order_batch_lines, stream_text_folder
+from thermoline.sources import kafka, offsets
+from thermoline.sources.text import LANDED_SCHEMA, landed_files, number_batch_lines, order_batch_lines, stream_text_folder
 from thermoline.streaming import running_state
-from thermoline.streaming.runner import BatchOutputs, run_until_done
+from thermoline.streaming.runner import BatchOutputs, is_written, run_until_done
 
 LINES_SCHEMA = "line_id BIGINT, file STRING, line_no INT, value STRING"
 LAST_SCHEMA = "id STRING, line_id BIGINT, temperature DOUBLE, ts_ms BIGINT"
@@ -247,17 +247,22 @@ def land_text_folder(
     """Turn text files into a table of lines with ``line_id``, and return that table as a stream.
 
     Files get their place in landing order, over all batches and restarts, so ``line_id`` is
-    arrival order: a file's place times 2**31 plus the line number.
+    arrival order: a file's place times 2**31 plus the line number. The places are kept in a
+    ledger, ``files``, with one row for each landed file that has lines; earlier lines are never read again.
     """
-    outputs = BatchOutputs(out_root, {"lines": (lambda b, _: b, "parquet")})
+    outputs = BatchOutputs(out_root, {"lines": (lambda b, _: b, "parquet"), "files": (None, "parquet")})
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        landed = 0
-        if batch_id:
-            earlier = outputs.read(spark, "lines", LINES_SCHEMA).filter(F.col("batch") < batch_id)
-            landed = (earlier.agg(F.max("line_id")).first()[0] or 0) >> 31
-        lines = order_batch_lines(batch, spark, folder)
-        outputs(lines.withColumn("line_id", F.col("line_id") + F.lit(landed << 31)), batch_id)
+        batch.persist()
+        try:
+            landed = 0
+            if batch_id:
+                landed = outputs.read(spark, "files", LANDED_SCHEMA).filter(F.col("batch") < batch_id).agg(F.max("place")).first()[0] or 0
+            ledger = os.path.join(outputs.folder("files"), f"batch={batch_id}")
+            landed_files(batch, spark, folder, landed).write.mode("overwrite").parquet(ledger)
+            outputs(order_batch_lines(batch, spark, folder, spark.read.schema(LANDED_SCHEMA).parquet(ledger)), batch_id)
+        finally:
+            batch.unpersist()
 
     run_until_done(stream_text_folder(spark, folder, max_files_per_trigger).writeStream.foreachBatch(write), checkpoint)
     return spark.readStream.schema(LINES_SCHEMA).parquet(os.path.join(outputs.folder("lines"), "batch=*"))
@@ -298,23 +303,22 @@ def folder_load_report(outputs: BatchOutputs, spark: SparkSession) -> DataFrame:
 def _run_unseen(decoded: DataFrame, out_root: str, checkpoint: str, write_fresh: Callable[[DataFrame, int], None]) -> None:
     """Write the outputs of each message once, also when an archive repeats it in a later micro-batch.
 
-    Every batch notes the offsets it wrote. The next ones leave out those they meet again,
-    reading back only the range of offsets that they hold themselves. No state is kept
-    per message, and how far apart two copies arrive makes no difference.
+    Every batch notes which offsets have been read so far, as ranges, and the next one leaves
+    out what lies in them. How far apart two copies arrive makes no difference.
     """
     spark, folder = decoded.sparkSession, os.path.join(out_root, "_offsets")
-    noted = decoded.select(*kafka.MESSAGE_KEY).schema
-    spark.createDataFrame([], noted).write.mode("overwrite").parquet(os.path.join(folder, "batch=-1"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
+        earlier = spark.read.schema(offsets.RANGES_SCHEMA)
+        ranges = earlier.parquet(os.path.join(folder, f"batch={batch_id - 1}")) if batch_id else spark.createDataFrame([], offsets.RANGES_SCHEMA)
+        fresh = offsets.unread(batch, ranges).persist()
         try:
-            low, high = batch.agg(F.min("offset"), F.max("offset")).first()
-            written = spark.read.parquet(folder).filter(F.col("batch") < batch_id).filter(F.col("offset").between(low, high))
-            fresh = kafka.distinct_messages(batch).join(written.select(*kafka.MESSAGE_KEY), kafka.MESSAGE_KEY, "left_anti")
             write_fresh(fresh, batch_id)
-            batch.select(*kafka.MESSAGE_KEY).distinct().write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
+            read = offsets.with_read(ranges, fresh)
+            read.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
         finally:
+            fresh.unpersist()
             batch.unpersist()
 
     run_until_done(decoded.writeStream.foreachBatch(write), checkpoint)
@@ -337,28 +341,68 @@ def kafka_print_job(records: DataFrame, out_root: str, checkpoint: str) -> Batch
 
 
 def kafka_forward_job(
-    records: DataFrame, out_root: str, checkpoint: str, brokers: str | None = None, topic: str = kafka.OUTPUT_TOPIC
+    records: DataFrame, out_root: str, checkpoint: str, publish: Publisher | None = None, topic: str = kafka.OUTPUT_TOPIC
 ) -> BatchOutputs:
     """Parse topic messages and forward ``Sensor(...)`` text to the output topic.
 
-    Writes the forwarded records, ``print->`` labelled text and the rejected
-    messages; with ``brokers`` a second query publishes the records (at least
-    once) to ``topic``.
+    Writes the forwarded records, ``print->`` labelled text and the rejected messages. ``publish``
+    gets the records of each micro-batch. A message that the archive repeats is published
+    once; a batch that is replayed after a failure is published again.
     """
-    decoded = kafka.messages(records, dedupe=False)
-    sensor = readings.sensor_text(F.col("id"), F.col("temperature"), F.col("ts_ms"))
     outputs = BatchOutputs(
         out_root,
         {
-            "forward": (lambda b, _: b.filter(F.col("reason").isNull()).select("partition", "offset", sensor.alias("value")), "parquet"),
-            "forward_text": (lambda b, _: text_lines(b.filter(F.col("reason").isNull()).select(sensor.alias("line")), label="print->"), "text"),
-            "rejected": (lambda b, _: b.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason"), "parquet"),
+            "forward": (lambda b, _: b.filter("reason IS NULL").select("partition", "offset", F.col("sensor").alias("value")), "parquet"),
+            "forward_text": (lambda b, _: text_lines(b.filter("reason IS NULL"), "sensor", "print->"), "text"),
+            "rejected": (lambda b, _: b.filter("reason IS NOT NULL").select("partition", "offset", "value", "reason"), "parquet"),
         },
     )
-    _run_unseen(decoded, out_root, os.path.join(checkpoint, "outputs"), lambda fresh, n: outputs(kafka.classify_messages(fresh), n))
-    if brokers:
-        valid = kafka.classify_messages(decoded).filter(F.col("reason").isNull()).select(sensor.alias("value"))
-        run_until_done(topic_stream_writer(kafka.outgoing_records(valid, topic), brokers, topic), os.path.join(checkpoint, "topic"))
+    sensor = readings.sensor_text(F.col("id"), F.col("temperature"), F.col("ts_ms"))
+
+    def write(fresh: DataFrame, batch_id: int) -> None:
+        rendered = kafka.classify_messages(fresh).withColumn("sensor", F.when(F.col("reason").isNull(), sensor)).persist()
+        try:
+            outputs(rendered, batch_id)
+            if publish:
+                valid = rendered.filter("reason IS NULL").select("partition", "offset", F.col("sensor").alias("value"))
+                publish(kafka.outgoing_records(valid, topic), batch_id)
+        finally:
+            rendered.unpersist()
+
+    _run_unseen(kafka.messages(records, dedupe=False), out_root, os.path.join(checkpoint, "outputs"), write)
+    return outputs
+
+
+SENT_SCHEMA = "records BIGINT, first_line BIGINT, last_line BIGINT"
+
+
+def reading_publish_job(
+    lines: DataFrame, publish: Publisher, out_root: str, checkpoint: str, topic: str = kafka.OUTPUT_TOPIC
+) -> BatchOutputs:
+    """Publish the ``Sensor(...)`` text of each landed reading to a topic, without a key.
+
+    ``sent`` notes for each micro-batch how many records went out and from which lines, once all
+    of them did. A replayed batch that is noted there is not sent again; one that
+    failed midway is, so a restart may resend records but loses none. Rejected lines go to ``quarantine``.
+    """
+    spark = lines.sparkSession
+    outputs = BatchOutputs(out_root, {"sent": (lambda b, _: b, "parquet")})
+    quarantine = BatchOutputs(out_root, {"quarantine": (lambda b, _: _rejected(b), "parquet")})
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        records = kafka.outgoing_records(readings.render_readings(_valid(batch)), topic).persist()
+        try:
+            quarantine(batch, batch_id)
+            if not is_written(spark, os.path.join(outputs.folder("sent"), f"batch={batch_id}")):
+                publish(records, batch_id)
+                sent = records.agg(F.count("*").alias("records"), F.min("line_id").alias("first_line"), F.max("line_id").alias("last_line"))
+                outputs(sent, batch_id)
+        finally:
+            records.unpersist()
+            batch.unpersist()
+
+    run_until_done(_classified(lines).writeStream.foreachBatch(write), checkpoint)
     return outputs
 
 
@@ -491,6 +535,6 @@ def hash_rows(hash_name: str = "sensor"):
 __all__ = [
     "sensor_status_split", "sensor_field_flatmap", "running_sum_job", "running_reduce_job",
     "running_fold_job", "running_word_count_job", "word_totals_job", "latest_word_totals", "event_time_job",
-    "text_stream_job", "kafka_print_job", "kafka_forward_job", "sensor_upsert_job", "topic_upsert_job",
+    "text_stream_job", "kafka_print_job", "kafka_forward_job", "reading_publish_job", "sensor_upsert_job", "topic_upsert_job",
     "sql_rows", "hash_rows",
 ]

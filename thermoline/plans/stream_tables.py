@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thermoline.operators import history, last_value
 from thermoline.plans import stream_jobs
 from thermoline.session import fresh_folder
+from thermoline.sinks.outputs import FolderPublisher
 from thermoline.sinks.snapshots import SnapshotTable
 from thermoline.sources import tables
 from thermoline.streaming.runner import stream_partitions
@@ -112,6 +113,15 @@ def topic_forward_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drop_batch(outputs.read(spark, "forward"))
 
 
+@_sized
+def reading_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that the publishing job sends for the sensor lines stream, kept in a folder instead of a topic."""
+    out, ck = _folders(spark, "kafka_sink")
+    published = os.path.join(out, "published")
+    stream_jobs.reading_publish_job(tables.stream_table(spark, data_dir, "reading_lines"), FolderPublisher(published), out, ck)
+    return spark.read.schema("line_id BIGINT, topic STRING, key BINARY, value BINARY").parquet(os.path.join(published, "batch=*"))
+
+
 @_sized
 def topic_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly temperatures per sensor from the topic archive stream."""

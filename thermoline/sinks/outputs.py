@@ -8,6 +8,7 @@ connector on the classpath; its delivery is at least once.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,22 +46,25 @@ def text_stream_writer(df: DataFrame, path: str, text: str = "line", label: str
     return text_lines(df, text, label).writeStream.format("text").option("path", path)
 
 
-def topic_stream_writer(records: DataFrame, brokers: str, topic: str) -> DataStreamWriter:
-    """A stream writer publishing ``(key, value)`` records to ``topic``."""
-    return (
-        records.select("key", "value")
-        .writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", brokers)
-        .option("topic", topic)
-    )
-
-
-def publish(records: DataFrame, brokers: str, topic: str) -> None:
-    """Publish a table of ``(key, value)`` records to ``topic`` once."""
-    (
-        records.select("key", "value")
-        .write.format("kafka")
-        .option("kafka.bootstrap.servers", brokers)
-        .option("topic", topic)
-        .save()
-    )
+#: Sends the records (topic, key, value) of a numbered micro-batch; returns once all of them are sent.
+Publisher = Callable[[DataFrame, int], None]
+
+
+class TopicPublisher:
+    """Publishes records to the topic that each of them names. Delivery is at least once."""
+
+    def __init__(self, brokers: str):
+        self.brokers = brokers
+
+    def __call__(self, records: DataFrame, batch_id: int) -> None:
+        records.select("topic", "key", "value").write.format("kafka").option("kafka.bootstrap.servers", self.brokers).save()
+
+
+class FolderPublisher:
+    """Keeps records in a folder, for a later load into a topic or to see what would be published."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def __call__(self, records: DataFrame, batch_id: int) -> None:
+        records.write.mode("overwrite").parquet(os.path.join(self.folder, f"batch={batch_id}"))

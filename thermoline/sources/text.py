@@ -105,15 +105,27 @@ def number_batch_lines(batch: DataFrame, spark: SparkSession, folder: str) -> Da
     return number_lines(raw, spark, folder)
 
 
-def order_batch_lines(batch: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+LANDED_SCHEMA = "file STRING, landed TIMESTAMP, place BIGINT"
+
+
+def landed_files(batch: DataFrame, spark: SparkSession, folder: str, earlier: int = 0) -> DataFrame:
+    """``(file, landed, place)`` of one micro-batch's files: when they landed, and their place in that order after ``earlier`` files.
+
+    Files that landed at the same time are ordered by path. The window runs over one row
+    for each file of the batch.
+    """
+    files = batch.select(relative_path(spark, folder).alias("file"), F.col("_mtime").alias("landed")).distinct()
+    place = F.row_number().over(Window.orderBy("landed", "file")).cast("bigint")
+    return files.withColumn("place", place + F.lit(earlier))
+
+
+def order_batch_lines(batch: DataFrame, spark: SparkSession, folder: str, files: DataFrame | None = None) -> DataFrame:
     """``(line_id, file, line_no, value)`` for one micro-batch, in landing order.
 
-    Files are ordered by modification time, then path; ``line_id`` is the
-    file's rank in the batch times 2**31 plus the line number. The ranking
-    window runs over one row per file of the batch.
+    ``line_id`` is the file's place times 2**31 plus the line number. Places are taken from ``files``,
+    by default those within the batch.
     """
-    files = batch.select(relative_path(spark, folder).alias("file"), "_mtime").distinct()
-    ranked = files.select("file", F.row_number().over(Window.orderBy("_mtime", "file")).cast("bigint").alias("_rank"))
+    files = landed_files(batch, spark, folder) if files is None else files
+    line_id = F.col("place") * F.lit(1 << 31) + F.col("line_no").cast("bigint")
     lines = number_batch_lines(batch, spark, folder)
-    line_id = F.col("_rank") * F.lit(1 << 31) + F.col("line_no").cast("bigint")
-    return lines.join(ranked, "file").select(line_id.alias("line_id"), "file", "line_no", "value")
+    return lines.join(files, "file").select(line_id.alias("line_id"), "file", "line_no", "value")

@@ -67,6 +67,12 @@ def stream_partitions(spark: SparkSession, partitions: int | None = None) -> Ite
         spark.conf.set(key, previous)
 
 
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether a job has completely written ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "_SUCCESS"))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 class BatchOutputs:
     """``foreachBatch`` writer of named outputs derived from one micro-batch.
 
