@@ -56,3 +56,8 @@ def test_topic_parse_splits_each_message_once(spark):
     for job in (kafka_jobs.topic_readings, kafka_jobs.topic_rejects):
         optimized = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
         assert optimized.count("split(") == 1
+
+
+def test_rendering_readings_stays_in_the_jvm(spark):
+    plan = _plan(sensor_jobs.rendered_readings(spark, data_dir("sf0.001")))
+    assert "Python" not in plan and "Exchange" not in plan

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tests.frames import assert_same_bag, spark_rows
 from thermoline.operators import readings, running, words
-from thermoline.plans import stream_jobs
+from thermoline.plans import stream_jobs, text_jobs
 from thermoline.sinks.snapshots import SnapshotTable
 from thermoline.sources.text import read_text_folder, stream_text_folder
 
@@ -205,6 +205,8 @@ def test_byte_order_marks_and_line_ends_of_text_files(spark, workdir):
     expected = {"marked": ["\ufeffa,1", "b"], "open": ["\ufeffa,1", "b"], "only": ["\ufeff", "x"], "plain": ["a", "b"], "crlf": ["a", "", "b"]}
     rows = [(name, n, v) for name, lines in expected.items() for n, v in enumerate(lines, 1)]
     assert_same_bag(spark_rows(read_text_folder(spark, folder)), rows, "scan")
+    counts = dict(spark_rows(text_jobs.file_word_count(spark, folder)))
+    assert (counts["\ufeffa,1"], counts["\ufeff"], counts["a"], counts["b"]) == (2, 1, 2, 4)
 
 
 def test_sensor_files_load_once_and_keep_landing_order(spark, workdir):

@@ -8,11 +8,12 @@ import tempfile
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.frames import assert_same_bag, spark_rows
 from thermoline.functions.line_rules import LineRejected, parse_sensor_line
 from thermoline.operators import readings, udf, words
-from thermoline.sinks.upsert import HashUpsert, merge_statement
+from thermoline.sinks.upsert import HashUpsert, JdbcUpsert, merge_statement, table_statement
 
 LINES = ["a,61.5,1", "b,60,2", "bad", "c,NaN,3", "", "d,1e400,4", "e,warm,5", "f,1,2,extra"] * 5
 
@@ -153,6 +154,76 @@ def test_merge_statements():
         merge_statement("t", "s", "k", ["k"], "other")
 
 
+class RecordedWrites:
+    """Stands in for a frame of updates: notes what is written over JDBC, and can fail."""
+
+    columns = ["sensor", "temp"]
+
+    def __init__(self, log, fails=False):
+        self.log, self.fails = log, fails
+
+    @property
+    def write(self):
+        return self
+
+    def jdbc(self, url, table, mode, properties):
+        if self.fails:
+            raise ConnectionError("the database went away")
+        self.log.append(f"{mode} {table}")
+
+
+def test_sql_batches_stage_their_rows_apart():
+    """Two jobs on one table use staging tables of different names, and drop them also after a failure."""
+    log: list[str] = []
+    jobs = [JdbcUpsert("jdbc:mysql://db/x", run_statements=lambda rows, statements: log.extend(statements)) for _ in range(2)]
+    for job in jobs:
+        job.upsert(RecordedWrites(log), 3)
+    created = [s.split()[2] for s in log if s.startswith("CREATE")]
+    assert len(set(created)) == 2 and all(name.startswith("temp_staging_3_") for name in created)
+    for n, name in enumerate(created):
+        assert [s.split(" (")[0] for s in log[4 * n : 4 * n + 4]] == [
+            f"CREATE TABLE {name}", f"append {name}", "INSERT INTO temp", f"DROP TABLE {name}",
+        ]
+        assert f"FROM {name} ON DUPLICATE KEY" in log[4 * n + 2]
+    log.clear()
+    with pytest.raises(ConnectionError):
+        jobs[0].upsert(RecordedWrites(log, fails=True), 4)
+    assert [s.split()[0] for s in log] == ["CREATE", "DROP"]
+
+
+def test_sql_keys_compare_exactly():
+    assert table_statement("temp", "sensor", ["sensor", "temp"], "mysql") == (
+        "CREATE TABLE temp (sensor VARCHAR(255) CHARACTER SET utf8mb4 COLLATE utf8mb4_0900_bin NOT NULL PRIMARY KEY, temp DOUBLE)"
+    )
+    assert 'COLLATE "C" NOT NULL PRIMARY KEY, temp DOUBLE PRECISION' in table_statement("t", "sensor", ["sensor", "temp"], "postgresql")
+
+
+def many_numbers(value):
+    """Gives a million records for one line and two for others."""
+    yield from range(1_000_000 if value == "many" else 2)
+
+
+def test_a_function_may_give_a_million_records_for_a_line(spark):
+    """Records are passed on in pieces while the function is still giving more."""
+    lines = spark.createDataFrame([(0, "few"), (1, "many"), (2, "few")], "line_id long, value string").coalesce(1)
+    records = udf.flat_map_records(lines, many_numbers, "n long").records
+    counts = {r.line_id: tuple(r)[1:] for r in records.groupBy("line_id").agg(F.count("*"), F.max("pos"), F.sum("n")).collect()}
+    assert counts == {0: (2, 1, 1), 1: (1_000_000, 999_999, 499_999_500_000), 2: (2, 1, 1)}
+    assert udf.flat_map_records(lines, lambda v: [], "n long").records.count() == 0
+
+
+def endless(value):
+    n = 0
+    while True:
+        n += 1
+        yield n
+
+
+def test_records_are_not_gathered_before_they_are_passed_on(spark):
+    lines = spark.createDataFrame([(0, "x")], "line_id long, value string")
+    assert len(udf.flat_map_records(lines, endless, "n long").records.take(5)) == 5
+
+
 def test_large_longs_and_nan_survive_the_python_path(spark):
     lines = spark.createDataFrame(
         [(0, "f", 1, "a,NaN,9223372036854775807"), (1, "f", 2, "b,1.5,-9223372036854775808"), (2, "f", 3, "bad")],

@@ -74,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
         if name.endswith("sql-upsert"):
             job.add_argument("--jdbc-url", required=True)
             job.add_argument("--table", default="temp")
-            job.add_argument("--dialect", default="mysql", choices=["mysql", "ansi"])
+            job.add_argument("--dialect", default="mysql", choices=["mysql", "postgresql", "ansi"])
         if name.endswith("hash-upsert"):
             job.add_argument("--client", required=True, metavar="MODULE:FUNCTION")
             job.add_argument("--hash", default="sensor")

@@ -25,7 +25,8 @@ outputs read it. Streams need no folder: use the outputs inside ``foreachBatch``
 from __future__ import annotations
 
 import copy
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import Any, NamedTuple
 
 import pandas as pd
@@ -47,6 +48,8 @@ from thermoline.functions.line_rules import LineRejected, parse_sensor_line, spl
 from thermoline.session import ship_library
 
 REASON = "reason"
+#: Records that are held before they are given out.
+PIECE = 10_000
 
 
 class MappedLines(NamedTuple):
@@ -90,6 +93,31 @@ def _run(lines: DataFrame, fn: Any, record: StructType, input_col: str, hooks: b
     float_names = _float_fields(record)
     rec_types = {f.name: f.dataType for f in record.fields}
 
+    def results_of(call: Callable[[Any], Any], values: list) -> Iterator[tuple[int, Any, int | None, str | None]]:
+        """Row number, record, position and rejection of everything the function gives, one at a time."""
+        for i, value in enumerate(values):
+            try:
+                produced = call(value)
+                for pos, item in enumerate(produced if flat else (produced,)):
+                    yield i, item if isinstance(item, (tuple, list)) else (item,), pos, None
+            except LineRejected as rejected:
+                yield i, None, None, rejected.reason
+
+    def table_of(pdf: pd.DataFrame, results: list, task: int) -> pd.DataFrame:
+        source, records, positions, reasons = zip(*results, strict=True)
+        out = {n: pdf[n].take(list(source)).reset_index(drop=True) for n in in_names}
+        if flat:
+            out["pos"] = pd.array(positions, dtype="Int32")
+        for j, n in enumerate(rec_names):
+            column = [None if r is None else r[j] for r in records]
+            if n in float_names:
+                out[_nan_flag(n)] = [v is not None and v != v for v in column]
+            out[n] = _typed(column, rec_types[n])
+        if with_task:
+            out["task"] = pd.array([None if r is None else task for r in records], dtype="Int32")
+        out[REASON] = pd.Series(reasons, dtype=object)
+        return pd.DataFrame({n: out[n] for n in out_names})
+
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ctx = TaskContext.get()
         task = ctx.partitionId() if ctx is not None else 0
@@ -99,37 +127,9 @@ def _run(lines: DataFrame, fn: Any, record: StructType, input_col: str, hooks: b
         try:
             call = _call(obj)
             for pdf in batches:
-                source: list[int] = []
-                records: list[Any] = []
-                positions: list[Any] = []
-                reasons: list[Any] = []
-                for i, value in enumerate(pdf[input_col].tolist()):
-                    try:
-                        produced = call(value)
-                    except LineRejected as rejected:
-                        source.append(i)
-                        records.append(None)
-                        positions.append(None)
-                        reasons.append(rejected.reason)
-                        continue
-                    items: Iterable[Any] = produced if flat else (produced,)
-                    for pos, item in enumerate(items):
-                        source.append(i)
-                        records.append(item if isinstance(item, (tuple, list)) else (item,))
-                        positions.append(pos)
-                        reasons.append(None)
-                out = {n: pdf[n].take(source).reset_index(drop=True) for n in in_names}
-                if flat:
-                    out["pos"] = pd.array(positions, dtype="Int32")
-                for j, n in enumerate(rec_names):
-                    column = [None if r is None else r[j] for r in records]
-                    if n in float_names:
-                        out[_nan_flag(n)] = [v is not None and v != v for v in column]
-                    out[n] = _typed(column, rec_types[n])
-                if with_task:
-                    out["task"] = pd.array([None if r is None else task for r in records], dtype="Int32")
-                out[REASON] = pd.Series(reasons, dtype=object)
-                yield pd.DataFrame({n: out[n] for n in out_names})
+                results = results_of(call, pdf[input_col].tolist())
+                while piece := list(islice(results, PIECE)):
+                    yield table_of(pdf, piece, task)
         finally:
             if hooks and hasattr(obj, "close"):
                 obj.close()
@@ -197,7 +197,11 @@ def flat_map_records(
     lines: DataFrame, fn: Any, schema: StructType | str, input_col: str = "value", keep: tuple[str, ...] = ("line_id",),
     results: str | None = None,
 ) -> MappedLines:
-    """Apply ``fn`` returning zero or more records per line; ``pos`` numbers them from 0."""
+    """Apply ``fn`` giving zero or more records per line; ``pos`` numbers them from 0.
+
+    Records are passed on in pieces of PIECE, so a function that yields them one by one can
+    give any number for a line. If it rejects the line after that, the records given before stay.
+    """
     record = _schema(schema)
     mapped = _run(lines, fn, record, input_col, hooks=True, flat=True, with_task=False)
     return _split(mapped, lines, list(keep), ["pos", *record.fieldNames()], results)

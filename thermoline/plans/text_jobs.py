@@ -20,11 +20,10 @@ def file_word_count(spark: SparkSession, input_dir: str, output_dir: str | None
     """Word counts over every line of the files below ``input_dir``.
 
     With ``output_dir`` the counts are also written there as text lines
-    ``WordWithCount(word,count)``. Lines are read without positions, which a
-    count does not need.
+    ``WordWithCount(word,count)``. Lines are those of ``text_scan``, so a byte-order mark is part
+    of its file's first word.
     """
-    lines = spark.read.option("recursiveFileLookup", "true").text(input_dir)
-    counts = words.word_count_lines(lines)
+    counts = words.word_count_lines(read_text_folder(spark, input_dir))
     if output_dir:
         write_text(words.word_with_count_text(counts), output_dir)
     return counts
