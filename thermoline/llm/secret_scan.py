@@ -29,9 +29,10 @@ CREDENTIAL = rf"(?i){NAMES}[\"']?\s*[:=]+\s*[\"']?$"
 #: Where a credential's value begins. The first condition is cheap and rules out nearly every place.
 VALUE_BEGINS = rf"(?:(?<=[:=])|(?<=[:=\s][\s\"']))(?<=[:=]\s{{0,40}}[\"']?)(?<=(?i:{NAMES})[\"']?\s{{0,40}}[:=]{{1,3}}\s{{0,40}}[\"']?)"
 #: Its whole value: up to the closing quote, or else to white space, without punctuation that closes a clause or a field.
+#: The search for that punctuation starts only where a run of it begins, or it would look over a long run again and again.
 VALUE = (
     r"(?:(?<=\")(?:[^\"\\\r\n]|\\.){4,}+(?=\")|(?<=')(?:[^'\\\r\n]|\\.){4,}+(?=')"
-    r"|(?![\"':=])\S{4,}?(?=[,;.)\]}>\"']*(?:\s|$)|[\"']?[,;}]+[\"']))"
+    r"|(?![\"':=])\S{4,}?(?<![,;.)\]}>\"'])(?=[,;.)\]}>\"']*+(?:\s|$)|[\"']?[,;}]++[\"']))"
 )
 #: Other candidates start where no longer run contains them.
 CANDIDATE = rf"{VALUE_BEGINS}{VALUE}|(?<![A-Za-z0-9_+/-])(?:(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{{12,}}={{0,2}}|{KEY_FORMATS})"
@@ -43,14 +44,18 @@ PLACEHOLDER = (
     r"(?i)example|sample|dummy|placeholder|change_?-?me|redacted|your[_-]|^(?:none|null|true|false|undefined)$"
     r"|^<[^<>]*>$|^\$?\{.*\}$|^(.{1,4})\1{2,}$|(.)\2{7}|0?12345678|abcdefgh"
 )
+#: Values that are code: a call, an index, or a name with parts.
+CODE = r"^[A-Za-z_][A-Za-z_.]*[(\[]|^[a-z]+(?:\.[a-z_]+)+$"
+#: A single word, and how much of it dictionary words must cover for it to be an ordinary one.
+SINGLE_WORD, COVERED = r"^\p{L}+[.!?]?$", 0.8
 #: Characters kept before and after a candidate.
 CONTEXT_CHARS = 60
 
 #: Runs of letters in a candidate that a dictionary word can cover, and words that stand alone in a text.
 LETTERS = r"[a-z]{4,}"
 WORD = rf"(?<![\p{{L}}0-9_+/=-]){LETTERS}(?![\p{{L}}0-9_+/=-])"
-#: Labelled findings that the forest learns from, at most.
-TRAINING_FINDINGS = 20_000
+#: Different values of each label that the forest learns from, at most.
+TRAINING_VALUES = 10_000
 FEATURES = [
     "length", "transitions", "digit_share", "upper_share", "dictionary_share",
     "path_depth", "example_path", "named", "assigned", "example_near",
@@ -116,28 +121,39 @@ def featured(found: DataFrame, words: DataFrame) -> DataFrame:
     )
 
 
-def labels_by_format(found: DataFrame) -> DataFrame:
+def labels_by_format(features: DataFrame) -> DataFrame:
     """Labelled findings (doc_id, text_hash, nth, secret) for corpora that nobody has reviewed yet.
 
     Keys of a known format and values assigned to a credential's name are secrets, unless
-    the value itself is a placeholder; the path and the words around it decide nothing
-    here. Numbers without letters, such as card and order numbers, are not. Other
-    candidates stay unlabelled and are left to the forest.
+    the value itself says otherwise: placeholders, code, and ordinary words as in "password:
+    required". The path and the words around it decide nothing here. Numbers without letters, such
+    as card and order numbers, are not secrets. Other candidates stay unlabelled and are left to the forest.
     """
-    real = F.col("value").rlike(rf"^(?:{KEY_FORMATS})$") | (_matches("before", CREDENTIAL) == 1)
-    secret = F.when(real, ~F.col("value").rlike(PLACEHOLDER)).when(F.col("value").rlike(r"^[0-9_+/=-]+$"), False)
-    return found.select("doc_id", "text_hash", "nth", secret.alias("secret")).filter("secret IS NOT NULL")
+    word = F.col("value").rlike(SINGLE_WORD) & (F.col("dictionary_share") >= COVERED)
+    harmless = F.col("value").rlike(PLACEHOLDER) | F.col("value").rlike(CODE) | word
+    real = F.col("value").rlike(rf"^(?:{KEY_FORMATS})$") | (F.col("named") == 1)
+    secret = F.when(real, ~harmless).when(F.col("value").rlike(r"^[0-9_+/=-]+$"), False)
+    return features.select("doc_id", "text_hash", "nth", secret.alias("secret")).filter("secret IS NOT NULL")
 
 
 def train(features: DataFrame, labels: DataFrame, seed: int = 5) -> PipelineModel | None:
-    """A forest fitted on at most TRAINING_FINDINGS labelled findings; None without labels of both kinds."""
+    """A forest fitted on labelled findings; None without labels of both kinds.
+
+    A value is one row for each label, whose weight grows with the logarithm of its occurrences,
+    and at most TRAINING_VALUES rows of either label are taken. Both labels weigh the same in all.
+    """
     same = [features[c].eqNullSafe(labels[c]) for c in ("doc_id", "text_hash", "nth")]
-    known = features.join(labels.filter("secret IS NOT NULL"), same).select(*FEATURES, F.col("secret").cast("double").alias("label"), "value")
-    known = known.orderBy(F.xxhash64("value", *FEATURES)).limit(TRAINING_FINDINGS).drop("value").checkpoint()
-    if known.select("label").distinct().count() < 2:
+    known = features.join(labels.filter("secret IS NOT NULL"), same)
+    values = known.groupBy("secret", "value").agg(F.min(F.struct(*FEATURES)).alias("seen"), F.log2(F.count("*") + 1).alias("weight"))
+    order = Window.partitionBy("secret").orderBy(F.xxhash64("value"), "value")
+    taken = values.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= TRAINING_VALUES)
+    known = taken.select("seen.*", "weight", F.col("secret").cast("double").alias("label")).checkpoint()
+    totals = {r[0]: r[1] for r in known.groupBy("label").agg(F.sum("weight")).collect()}
+    if len(totals) < 2:
         return None
-    forest = RandomForestClassifier(numTrees=40, maxDepth=6, featureSubsetStrategy="sqrt", seed=seed)
-    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(known)
+    balanced = F.col("weight") / F.when(F.col("label") == 1, totals[1.0]).otherwise(totals[0.0]) * known.count()
+    forest = RandomForestClassifier(numTrees=40, maxDepth=6, featureSubsetStrategy="sqrt", seed=seed, weightCol="weight")
+    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(known.withColumn("weight", balanced))
 
 
 def scan(docs: DataFrame, labels: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
@@ -153,7 +169,7 @@ def scan(docs: DataFrame, labels: DataFrame | None = None, threshold: float = 0.
     prepare(docs.sparkSession)
     found = candidates(docs).checkpoint()
     features = featured(found, dictionary(docs, found)).checkpoint()
-    forest = train(features, labels_by_format(found) if labels is None else labels)
+    forest = train(features, labels_by_format(features) if labels is None else labels)
     if forest is None:
         judged = features.withColumn("probability", F.lit(1.0))
     else:
@@ -166,14 +182,13 @@ def scan(docs: DataFrame, labels: DataFrame | None = None, threshold: float = 0.
 
 
 def redact(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """``docs`` with every finding that is a secret replaced by REDACTED; all rows and columns stay."""
-    marks = (
-        findings.filter("is_secret").groupBy("doc_id", "text_hash").agg(F.collect_set("nth").alias("found_marks"))
-        .select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), "found_marks")
-    )
-    between, found = F.split("text", CANDIDATE, -1), F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
-    shown = F.transform(found, lambda value, n: F.when(F.array_contains("found_marks", n), REDACTED).otherwise(value))
+    """``docs`` with every finding that is a secret replaced by REDACTED; all rows and columns stay, whatever their names."""
+    marks = findings.filter("is_secret").groupBy("doc_id", "text_hash").agg(F.collect_set("nth").alias("marks"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    text = F.col("row.text")
+    between, found = F.split(text, CANDIDATE, -1), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
+    shown = F.transform(found, lambda value, n: F.when(F.array_contains("marks", n), REDACTED).otherwise(value))
     joined = F.array_join(F.flatten(F.zip_with(between, shown, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    changed = F.when(F.col("found_marks").isNull(), F.col("text")).otherwise(joined)
-    same = docs["doc_id"].eqNullSafe(marks["found_id"]) & (F.xxhash64(docs["text"]) == marks["found_hash"])
-    return docs.join(marks, same, "left").withColumn("text", changed).select(*docs.columns)
+    changed = F.when(F.col("marks").isNull(), text).otherwise(joined)
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64(text) == F.col("text_hash"))
+    return rows.join(marks, same, "left").select(*[changed.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
