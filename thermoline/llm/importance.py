@@ -6,9 +6,11 @@ weight is the ratio of its probabilities under the two. Adding Gumbel noise to t
 weights and keeping the largest ``k`` draws ``k`` texts without replacement, in proportion
 to their weights.
 
-Log weights are given for ``TEXT_NGRAMS`` n-grams, so that long and short texts are judged
-alike. ``k`` is the number of texts that score above the weight which best separates
-labelled texts kept out of the target counts.
+Long and short texts are judged alike: a log weight is the mean over a text's n-grams times a
+scale. The scale turns differences between log weights into differences between the log odds of being
+good, as labelled texts kept out of the target counts show them. So a text near the cut is really
+drawn by chance, and one far above it is nearly sure to stay. ``k`` is the number of texts above
+the weight that best separates the same labelled texts.
 """
 
 from __future__ import annotations
@@ -26,10 +28,10 @@ from thermoline.llm.setup import prepare
 from thermoline.llm.words import BASE, token_bounds, token_bytes, token_hashes
 
 BUCKET_BITS = 16
-#: Every text is weighed as if it had so many n-grams.
-TEXT_NGRAMS = 1000
 #: Labelled texts that the target counts and the cut are taken from, about so many at most.
 LABELLED_TEXTS = 50_000
+#: Share of wrong labels that the scale of weights allows for.
+MISLABELLED = 0.001
 #: Characters whose n-grams are hashed at a time.
 STEP_BYTES = 1_000_000
 #: Values that one step of the search for the k-th largest brings to the driver, at most.
@@ -91,8 +93,8 @@ def log_ratios(docs: DataFrame) -> np.ndarray:
     return np.log(target / target.sum()) - np.log(raw / raw.sum())
 
 
-def log_weight(ratios: np.ndarray, text: Column | str, docs: DataFrame) -> Column:
-    """Log importance weight of a text column; null for texts without words."""
+def mean_log_ratio(ratios: np.ndarray, text: Column | str, docs: DataFrame) -> Column:
+    """Mean log ratio of a text's n-grams; null for texts without words."""
     shared = docs.sparkSession.sparkContext.broadcast(ratios)  # 2**BUCKET_BITS values
 
     @F.pandas_udf("double")
@@ -102,7 +104,7 @@ def log_weight(ratios: np.ndarray, text: Column | str, docs: DataFrame) -> Colum
             bucket, owner = ngram_buckets(texts[first:end])
             total = np.bincount(owner, shared.value[bucket], end - first)
             ngrams = np.bincount(owner, minlength=end - first)
-            found += [TEXT_NGRAMS * t / n if n else None for t, n in zip(total.tolist(), ngrams.tolist(), strict=True)]
+            found += [t / n if n else None for t, n in zip(total.tolist(), ngrams.tolist(), strict=True)]
         return pd.Series(found, dtype="float64")
 
     return F.when(F.isnan(weighed := weigh(text)), None).otherwise(weighed)
@@ -130,13 +132,33 @@ def best_cut(weights: np.ndarray, good: np.ndarray) -> float:
     return float((edges[below] + edges[below + 1]) / 2)
 
 
+def odds_scale(weights: np.ndarray, good: np.ndarray) -> float:
+    """How much the log odds of being good grow with the weight, by logistic regression.
+
+    A share MISLABELLED of the labels is taken to be wrong, which keeps the scale finite where the
+    weights separate them perfectly. Without both kinds it is 1.
+    """
+    if good.all() or not good.any() or not (spread := weights.std()):
+        return 1.0
+    x = np.stack([(weights - weights.mean()) / spread, np.ones(len(weights))], 1)
+    likely = np.where(good, 1 - MISLABELLED, MISLABELLED)
+    fitted = np.zeros(2)
+    for _ in range(100):
+        chance = 1 / (1 + np.exp(-np.clip(x @ fitted, -30, 30)))
+        curvature = (x * (chance * (1 - chance))[:, None]).T @ x + 1e-6 * np.eye(2)
+        step = np.linalg.solve(curvature, x.T @ (likely - chance))
+        fitted += step / max(1.0, np.abs(step).max())
+        if np.abs(step).max() < 1e-8:
+            break
+    return float(max(fitted[0], 0.0) / spread)
+
+
 def kth_largest(values: DataFrame, column: str, k: int, few: int = FEW) -> float:
     """The exact k-th largest value, by counting in ever narrower ranges. ``k`` is 1 to the number of rows."""
     low, high = values.agg(F.min(column), F.max(column)).first()
     rows = values.select(F.col(column).alias("value"))
     while True:
         inside = rows.filter(F.col("value").between(low, high))
-        bins = np.linspace(low, high, 1001)
         if low == high:
             return low
         width = (high - low) / 1000
@@ -154,16 +176,17 @@ def kth_largest(values: DataFrame, column: str, k: int, few: int = FEW) -> float
 
 @dataclass
 class Selection:
-    """Log ratios of the n-gram buckets, and the least noisy weight that is kept."""
+    """Log ratios of the n-gram buckets, the scale of log weights, and the least noisy weight that is kept."""
 
     ratios: np.ndarray
+    scale: float
     least: float
     seed: int
 
     def weigh(self, docs: DataFrame) -> DataFrame:
         """``docs`` (doc_id, text, ...) with columns ``log_weight`` and ``selected``."""
         chosen = F.coalesce(F.col("log_weight") + gumbel("doc_id", self.seed) >= self.least, F.lit(False))
-        return docs.withColumn("log_weight", log_weight(self.ratios, "text", docs)).withColumn("selected", chosen)
+        return docs.withColumn("log_weight", mean_log_ratio(self.ratios, "text", docs) * self.scale).withColumn("selected", chosen)
 
 
 def learn_selection(docs: DataFrame, labels: DataFrame, labelled_texts: int = LABELLED_TEXTS, seed: int = 17) -> Selection:
@@ -176,8 +199,8 @@ def learn_selection(docs: DataFrame, labels: DataFrame, labelled_texts: int = LA
     is kept. Other columns are ignored.
 
     The raw model, the weights and ``k`` cover all rows. Labels are used up to about
-    ``labelled_texts`` documents, chosen by hash, a quarter of them for the cut; that bounds
-    the table of labels that every task gets.
+    ``labelled_texts`` documents, chosen by hash, a quarter of them for the cut and the scale; that
+    bounds the table of labels that every task gets. Rows that repeat a labelled id are judged once.
     """
     spark = docs.sparkSession
     prepare(spark)
@@ -187,10 +210,11 @@ def learn_selection(docs: DataFrame, labels: DataFrame, labelled_texts: int = LA
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(known), "doc_id", "left")
     kept_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     ratios = log_ratios(rows.select("text", (F.col("good") & ~kept_out).alias("target")))
-    weighed = rows.select("doc_id", "good", log_weight(ratios, "text", docs).alias("log_weight"))
-    weighed = weighed.filter("log_weight IS NOT NULL").withColumn("noisy", F.col("log_weight") + gumbel("doc_id", seed)).checkpoint()
-
-    judged = weighed.filter(F.col("good").isNotNull() & kept_out).select("log_weight", "good").toPandas()
-    cut = best_cut(judged["log_weight"].to_numpy(float), judged["good"].to_numpy(bool)) if len(judged) else -np.inf
-    k = weighed.filter(F.col("log_weight") >= cut).count()
-    return Selection(ratios, kth_largest(weighed, "noisy", k) if k else np.inf, seed)
+    weighed = rows.select("doc_id", "good", mean_log_ratio(ratios, "text", docs).alias("mean")).filter("mean IS NOT NULL").checkpoint()
+
+    judged = weighed.filter(F.col("good").isNotNull() & kept_out).groupBy("doc_id").agg(F.max("mean").alias("mean"), F.max("good").alias("good")).toPandas()
+    means, good = judged["mean"].to_numpy(float), judged["good"].to_numpy(bool)
+    cut, scale = (best_cut(means, good), odds_scale(means, good)) if len(judged) else (-np.inf, 1.0)
+    k = weighed.filter(F.col("mean") >= cut).count()
+    noisy = weighed.select((F.col("mean") * scale + gumbel("doc_id", seed)).alias("noisy"))
+    return Selection(ratios, scale, kth_largest(noisy, "noisy", k) if k else np.inf, seed)
