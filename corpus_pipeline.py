@@ -19,6 +19,16 @@ from thermoline.session import fresh_folder
 SURE_CHARS, SURE_SCORE = 200, 0.03
 
 
+def beside_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of ``docs`` and the whole row as ``row``, so that a step's own columns never clash with those of the documents."""
+    return docs.select(*columns, F.struct(*docs.columns).alias("row"))
+
+
+def rows_of(kept: DataFrame, docs: DataFrame) -> DataFrame:
+    """The documents of rows made by ``beside_rows``."""
+    return kept.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops texts without letters, and long ones that neither a single language nor their label fits; fills in missing languages.
 
@@ -27,22 +37,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = cross_parsing.learn_languages(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    marked = docs.withColumn("found_language", cross_parsing.identify(model, "text", docs, with_second=True))
-    labelled = F.col("lang").eqNullSafe(F.col("found_language.lang_pred")) | F.col("lang").eqNullSafe(F.col("found_language.second"))
-    unsure = (F.length("text") >= SURE_CHARS) & (F.col("found_language.score") < SURE_SCORE) & ~(F.col("lang").isNotNull() & labelled)
-    kept = marked.filter((F.col("found_language.lang_pred") != cross_parsing.UNDETERMINED) & ~unsure)
-    return kept.withColumn("lang", F.coalesce("lang", "found_language.lang_pred")).select(*docs.columns)
+    found = cross_parsing.identify(model, "text", docs, with_second=True).alias("found")
+    marked = beside_rows(docs, "text", "lang").select("*", found)
+    labelled = F.col("lang").eqNullSafe(F.col("found.lang_pred")) | F.col("lang").eqNullSafe(F.col("found.second"))
+    unsure = (F.length("text") >= SURE_CHARS) & (F.col("found.score") < SURE_SCORE) & ~(F.col("lang").isNotNull() & labelled)
+    kept = marked.filter((F.col("found.lang_pred") != cross_parsing.UNDETERMINED) & ~unsure)
+    return rows_of(kept.withColumn("row", F.col("row").withField("lang", F.coalesce("lang", "found.lang_pred"))), docs)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the documents that importance resampling draws towards those labelled good."""
     selection = importance.learn_selection(docs, jobs.good_labels(spark, data_dir))
-    return selection.weigh(docs).filter("selected").select(*docs.columns)
+    return rows_of(selection.weigh(beside_rows(docs, "doc_id", "text")).filter("selected"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each near-duplicate group, that with the smallest id."""
-    return simhash.one_of_each_group(docs).select(*docs.columns)
+    return rows_of(simhash.one_of_each_group(beside_rows(docs, "doc_id", "text")), docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
