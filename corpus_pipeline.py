@@ -19,14 +19,14 @@ from thermoline.session import fresh_folder
 SURE_CHARS, SURE_SCORE = 200, 0.03
 
 
-def beside_rows(docs: DataFrame, *columns: str) -> DataFrame:
-    """Some columns of ``docs`` and the whole row as ``row``, so that a step's own columns never clash with those of the documents."""
-    return docs.select(*columns, F.struct(*docs.columns).alias("row"))
+def apart(docs: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of ``docs``, and the others in ``rest``, so that they never clash with a step's own columns."""
+    return docs.select(*columns, F.struct(*[c for c in docs.columns if c not in columns]).alias("rest"))
 
 
-def rows_of(kept: DataFrame, docs: DataFrame) -> DataFrame:
-    """The documents of rows made by ``beside_rows``."""
-    return kept.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])
+def together(kept: DataFrame, docs: DataFrame, *columns: str) -> DataFrame:
+    """The documents of rows that ``apart`` made with the same columns."""
+    return kept.select(*[F.col(c) if c in columns else F.col("rest").getField(c).alias(c) for c in docs.columns])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,22 +38,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = cross_parsing.identify(model, "text", docs, with_second=True).alias("found")
-    marked = beside_rows(docs, "text", "lang").select("*", found)
+    marked = apart(docs, "text", "lang").select("*", found)
     labelled = F.col("lang").eqNullSafe(F.col("found.lang_pred")) | F.col("lang").eqNullSafe(F.col("found.second"))
     unsure = (F.length("text") >= SURE_CHARS) & (F.col("found.score") < SURE_SCORE) & ~(F.col("lang").isNotNull() & labelled)
     kept = marked.filter((F.col("found.lang_pred") != cross_parsing.UNDETERMINED) & ~unsure)
-    return rows_of(kept.withColumn("row", F.col("row").withField("lang", F.coalesce("lang", "found.lang_pred"))), docs)
+    return together(kept.withColumn("lang", F.coalesce("lang", "found.lang_pred")), docs, "text", "lang")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the documents that importance resampling draws towards those labelled good."""
     selection = importance.learn_selection(docs, jobs.good_labels(spark, data_dir))
-    return rows_of(selection.weigh(beside_rows(docs, "doc_id", "text")).filter("selected"), docs)
+    return together(selection.weigh(apart(docs, "doc_id", "text")).filter("selected"), docs, "doc_id", "text")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each near-duplicate group, that with the smallest id."""
-    return rows_of(simhash.one_of_each_group(beside_rows(docs, "doc_id", "text")), docs)
+    return together(simhash.one_of_each_group(apart(docs, "doc_id", "text")), docs, "doc_id", "text")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
