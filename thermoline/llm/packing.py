@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from thermoline.llm.bpe import encoder, slices, tokenizer_json
 from thermoline.llm.setup import prepare
 
+#: Pieces that are passed on together; each has up to a whole window of ids.
+PASSED_ON = 1000
 #: Partly filled windows that a task keeps open, which bounds its memory.
 OPEN_WINDOWS = 4096
 PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -138,7 +140,7 @@ def pack(
         held: list[tuple] = []
         for row in rows(windows(), TaskContext.get().partitionId() << 40):
             held.append(row)
-            if len(held) == 5000:
+            if len(held) == PASSED_ON:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), types)], names)
                 held = []
         if held:
