@@ -4,9 +4,10 @@ A document's last, partly filling piece goes to the open window whose new fill l
 keeps the sum of squared counts of partly filled windows smallest; the counts lie in an
 array with one entry per fill level. Longer documents first fill whole windows of their
 own. Documents are therefore cut only where they exceed a window, with one exception:
-when a task has read its input, or holds ``OPEN_WINDOWS`` partly filled windows, their
-pieces are joined and cut anew into full windows, and the last one into sequences whose
-lengths are powers of two. No sequence needs padding then.
+when a task has read its input, the pieces of its partly filled windows are joined and
+cut anew into full windows, and the last one into sequences whose lengths are powers of
+two, which need no padding. A task that holds more than ``OPEN_WINDOWS`` partly filled
+windows closes the fullest one as it is; only such a window is padded.
 
 Every task packs the documents it reads on its own, so nothing is shuffled and one
 source or a very long document weighs on no other task. Sequence ids hold the number of
@@ -43,6 +44,7 @@ class Packer:
         self.size = size
         self.windows_at = np.zeros(size + 1, np.int64)
         self.open: dict[int, list[list[Piece]]] = {}
+        self.held = 0
 
     def level_for(self, length: int) -> int:
         """The fill level to place a piece at; 0 opens a window. Ties go to the fullest."""
@@ -69,6 +71,7 @@ class Packer:
         if level:
             window = self.open[level].pop()
             self.windows_at[level] -= 1
+            self.held -= 1
         else:
             window = []
         window.append((doc_id, whole, ids[whole:], len(ids)))
@@ -77,13 +80,17 @@ class Packer:
         else:
             self.open.setdefault(level + rest, []).append(window)
             self.windows_at[level + rest] += 1
-        if self.windows_at.sum() > OPEN_WINDOWS:
-            yield from self.close()
+            self.held += 1
+        if self.held > OPEN_WINDOWS:
+            fullest = int(np.flatnonzero(self.windows_at)[-1])
+            self.windows_at[fullest] -= 1
+            self.held -= 1
+            yield self.open[fullest].pop()
 
     def close(self) -> Iterator[list[Piece]]:
         """Joins the pieces of all open windows and cuts them into full ones, the last into powers of two."""
         pieces = [p for level in sorted(self.open) for window in self.open[level] for p in window]
-        self.open, self.windows_at = {}, np.zeros(self.size + 1, np.int64)
+        self.open, self.windows_at, self.held = {}, np.zeros(self.size + 1, np.int64), 0
         left = sum(len(p[2]) for p in pieces)
         room, window = 0, []
         for doc_id, start, ids, total in pieces:
