@@ -1,10 +1,11 @@
 """Chat conversations from reply trees.
 
-Messages that answer one another form trees. Self-joins enumerate each path from a root to
-a leaf: a leaf starts with itself, and every round adds the ancestors as far away again as
-the path is long, so a thread of a thousand replies takes ten joins. Branches are ranked
-by their messages' mean score, and each chosen path is formatted as one conversation, with
-the spans of text that a model is trained on.
+Messages that answer one another form trees. Self-joins follow the way from each message to
+its root: every round doubles the stretch that is known, with the sum of its scores, so a
+thread of a thousand replies takes ten joins, and a message stays one row. Branches are
+ranked by their messages' mean score. Only the chosen ones are then written out message by
+message, over the same stretches, and formatted as one conversation each, with the spans
+of text that a model is trained on.
 
 Every turn is written as ``<|im_start|>role``, a line feed, the text, ``<|im_end|>`` and a line
 feed. Control strings begin with ``<|``; inside a text a backslash is put between the two
@@ -46,30 +47,47 @@ def threads(turns: DataFrame) -> DataFrame:
     )
 
 
-def paths(messages: DataFrame) -> DataFrame:
-    """(tree_id, leaf_id, message_id, above) for each message on the way from a leaf (``above`` 0) to its root."""
+def ways_to_root(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Each message's way to its root, and the hops that lead there.
+
+    ``messages`` has tree_id, message_id, parent_id and score. The first result has tree_id,
+    message_id, ``total`` (scores from the message up to its root) and ``n_turns``; messages that
+    lead into a ring are left out. The n-th hops, from 0, have tree_id, message_id and ``up``, the
+    message 2**n further up.
+    """
     prepare(messages.sparkSession)
-    parents = messages.select("tree_id", "parent_id").distinct()
-    known = messages.select("tree_id", F.col("message_id").alias("parent_id"))
+    known = messages.select("tree_id", F.col("message_id").alias("parent_id"), F.col("message_id").alias("up"))
     # A message that answers an unknown one starts a tree of its own.
-    jumps = messages.select("tree_id", "message_id", "parent_id").join(known, ["tree_id", "parent_id"]).checkpoint()
-    leaves = messages.join(parents.withColumnRenamed("parent_id", "message_id"), ["tree_id", "message_id"], "left_anti")
-    found = leaves.select("tree_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).cast("long").alias("above")).checkpoint()
-    roots = messages.join(jumps, ["tree_id", "message_id"], "left_anti").select("tree_id", "message_id")
+    ways = messages.join(known, ["tree_id", "parent_id"], "left").select(
+        "tree_id", "message_id", "up", F.col("score").alias("total"), F.lit(1).cast("long").alias("n_turns")
+    ).checkpoint()
     longest = messages.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
-    reach = 1
-    while reach < longest and not jumps.isEmpty():
-        hop = jumps.withColumnRenamed("parent_id", "ancestor")
+    hops: list[DataFrame] = []
+    while 2 ** len(hops) < longest:
+        under_way = ways.filter("up IS NOT NULL")
+        if under_way.isEmpty():
+            break
+        hops.append(under_way.select("tree_id", "message_id", "up"))
+        further = ways.select(
+            "tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("n_turns").alias("turns")
+        )
+        longer = under_way.join(further, ["tree_id", "up"]).select(
+            "tree_id", "message_id", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"),
+            (F.col("n_turns") + F.col("turns")).alias("n_turns"),
+        )
+        ways = ways.filter("up IS NULL").unionByName(longer).checkpoint()
+    return ways.filter("up IS NULL").drop("up"), hops
+
+
+def paths(leaves: DataFrame, hops: list[DataFrame]) -> DataFrame:
+    """(tree_id, leaf_id, message_id, above) for each message on the way from a leaf (``above`` 0) to its root."""
+    found = leaves.select("tree_id", "leaf_id", F.col("leaf_id").alias("message_id"), F.lit(0).cast("long").alias("above"))
+    for n, hop in enumerate(hops):
         further = found.join(hop, ["tree_id", "message_id"]).select(
-            "tree_id", "leaf_id", F.col("ancestor").alias("message_id"), (F.col("above") + reach).alias("above")
+            "tree_id", "leaf_id", F.col("up").alias("message_id"), (F.col("above") + 2**n).alias("above")
         )
         found = found.unionByName(further.checkpoint())
-        second = jumps.select("tree_id", F.col("message_id").alias("ancestor"), F.col("parent_id").alias("further"))
-        jumps = hop.join(second, ["tree_id", "ancestor"]).select("tree_id", "message_id", F.col("further").alias("parent_id")).checkpoint()
-        reach *= 2
-    # Messages that answer one another in a ring lead to no root.
-    ended = found.join(roots, ["tree_id", "message_id"]).select("tree_id", "leaf_id").distinct()
-    return found.join(ended, ["tree_id", "leaf_id"], "left_semi")
+    return found
 
 
 def conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -87,11 +105,14 @@ def conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
         "tree_id", "message_id", "parent_id", F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"), F.coalesce("score", F.lit(0.0)).alias("score"),
     )
-    on_path = paths(rows.select("tree_id", "message_id", "parent_id"))
-    scored = on_path.join(rows.select("tree_id", "message_id", "score"), ["tree_id", "message_id"])
-    ranked = scored.groupBy("tree_id", "leaf_id").agg(F.avg("score").alias("score"), F.count("*").alias("n_turns"))
+    ways, hops = ways_to_root(rows.select("tree_id", "message_id", "parent_id", "score"))
+    answered = rows.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
+    leaves = ways.join(answered, ["tree_id", "message_id"], "left_anti").select(
+        "tree_id", F.col("message_id").alias("leaf_id"), (F.col("total") / F.col("n_turns")).alias("score"), "n_turns"
+    )
     best = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("n_turns"), "leaf_id")
-    chosen = ranked.withColumn("branch", F.row_number().over(best)).filter(F.col("branch") <= branches)
+    chosen = leaves.withColumn("branch", F.row_number().over(best)).filter(F.col("branch") <= branches).checkpoint()
+    on_path = paths(chosen, hops)
 
     head = F.concat(F.lit(START), F.url_encode("role"), F.lit("\n"))
     turn = F.struct(
