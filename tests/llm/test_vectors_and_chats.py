@@ -64,7 +64,7 @@ def test_few_candidates_and_empty_tables(spark, stored):
 def test_error_bounds_hold():
     rng = np.random.default_rng(6)
     a, b = rng.normal(size=(9, 30)), rng.normal(size=(400, 30)) * 10 ** rng.uniform(-3, 3, size=(400, 1))
-    who, which, scores = block_join.survivors(np.arange(9) + 1000, a, np.arange(400), b, 5)
+    who, which, scores = block_join.survivors(np.arange(9) + 1000, a, np.arange(400), block_join.rounded(b), 5)
     exact = a @ b.T
     for q in range(9):
         assert set(np.argsort(-exact[q])[:5]) <= set(which[who == q])
@@ -91,6 +91,30 @@ def test_conversations_read_back_as_written(spark):
     assert reply_trees.conversations(reply_trees.threads(frame.filter("false"))).count() == 0
 
 
+def test_branches_match_a_plain_walk(spark):
+    rng = np.random.default_rng(4)
+    rows, schema = [], "tree_id long, message_id long, parent_id long, role string, text string, score double"
+    for tree in range(6):
+        for n in range(1, 50):
+            # Tree 0 is one long thread with a side answer to every message; 99 is not there.
+            parent = max(1, n - 1 - n % 2) if tree == 0 else int(rng.integers(max(1, n - 6), n)) if n > 1 else 99
+            rows.append((tree, n, parent if n > 1 or tree else None, "user", f"{tree}-{n}", float(rng.integers(-4, 5)) / 4))
+    known = {(r[0], r[1]): r for r in rows}
+    expected = {}
+    for tree in range(6):
+        ways = []
+        for leaf in {r[1] for r in rows if r[0] == tree} - {r[2] for r in rows if r[0] == tree}:
+            way, at = [], (tree, leaf)
+            while at in known:
+                way.append(known[at])
+                at = (tree, known[at][2])
+            ways.append((-sum(r[5] for r in way) / len(way), -len(way), leaf, [r[4] for r in reversed(way)]))
+        expected |= {(tree, n): (w[2], -w[0], w[3]) for n, w in enumerate(sorted(ways)[:3], 1)}
+    made = reply_trees.conversations(spark.createDataFrame(rows, schema), branches=3)
+    found = made.select("*", reply_trees.turns("conversation").text.alias("texts")).collect()
+    assert {(r.tree_id, r.branch): (r.leaf_id, r.score, r.texts) for r in found} == expected
+
+
 def test_best_branches_of_a_tree(spark):
     rows = [
         ("t", 1, None, "user", "q", 0.0), ("t", 2, 1, "assistant", "bad", -1.0), ("t", 3, 1, "assistant", "good", 2.0),

@@ -1,6 +1,6 @@
 """Nearest neighbours by inner product: a block matrix join on int8 vectors.
 
-Each vector is rounded to int8 with a scale of its own. Products of whole tiles of
+Each vector is rounded to int8 with a scale of its own, once for each tile. Products of whole tiles of
 rounded vectors are exact in float32 arithmetic and give every inner product with a bound
 on its error: |<x, y> - <x', y'>| <= |x - x'| |y| + |x'| |y - y'|. A candidate whose upper
 bound lies below the k-th best lower bound cannot be among the k nearest. The others are
@@ -13,6 +13,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from itertools import chain, groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +28,25 @@ EXACT_WIDTH = (1 << 24) // (127 * 127)
 PAIRS = 100_000
 
 
-def rounded(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """int8 vectors, their scales, the lengths of what rounding took away, and the lengths of the rounded vectors."""
+class Rounded(NamedTuple):
+    """Vectors beside their int8 form, whose components are held in a type that multiplies fast and exactly."""
+
+    vectors: np.ndarray
+    small: np.ndarray
+    scale: np.ndarray
+    #: Lengths of the vectors, of the rounded ones, and of what rounding took away.
+    length: np.ndarray
+    small_length: np.ndarray
+    lost: np.ndarray
+
+
+def rounded(vectors: np.ndarray) -> Rounded:
     scale = np.abs(vectors).max(1) / 127
     small = np.rint(vectors / np.where(scale > 0, scale, 1)[:, None]).astype(np.int8)
     back = small * scale[:, None]
-    return small, scale, np.linalg.norm(vectors - back, axis=1), np.linalg.norm(back, axis=1)
+    length, small_length, lost = (np.linalg.norm(v, axis=1) for v in (vectors, back, vectors - back))
+    number = np.float32 if vectors.shape[1] <= EXACT_WIDTH else np.float64
+    return Rounded(vectors, small.astype(number), scale, length, small_length, lost)
 
 
 def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -44,21 +58,19 @@ def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def survivors(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: Rounded, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs (query, candidate) that may be among the k nearest, with their exact inner products."""
-    number = np.float32 if queries.shape[1] <= EXACT_WIDTH else np.float64
-    (a, a_scale, a_lost, a_length), (b, b_scale, b_lost, _) = rounded(queries), rounded(vectors)
-    about = (a.astype(number) @ b.astype(number).T) * a_scale[:, None] * b_scale
-    length = np.linalg.norm(vectors, axis=1)
-    error = (a_lost[:, None] * length + a_length[:, None] * b_lost) * (1 + 1e-9)
-    error += 1e-12 * (a_length + a_lost)[:, None] * length  # rounding of the double-precision sums
+    a, b = rounded(queries), candidates
+    about = (a.small @ b.small.T) * a.scale[:, None] * b.scale
+    error = (a.lost[:, None] * b.length + a.small_length[:, None] * b.lost) * (1 + 1e-9)
+    error += 1e-12 * (a.small_length + a.lost)[:, None] * b.length  # rounding of the double-precision sums
     about[own_column(query_ids, ids)] = -np.inf
     low = about - error
     least = np.partition(low, -k, axis=1)[:, -k] if k < len(ids) else np.full(len(queries), -np.inf)
     who, which = np.nonzero((about + error >= least[:, None]) & (about > -np.inf))
     scores = [
-        inner_products(queries[who[at : at + PAIRS]], vectors[which[at : at + PAIRS]]) for at in range(0, len(who), PAIRS)
+        inner_products(queries[who[at : at + PAIRS]], b.vectors[which[at : at + PAIRS]]) for at in range(0, len(who), PAIRS)
     ]
     return who, which, np.concatenate([np.zeros(0), *scores])
 
@@ -79,7 +91,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
         F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"),
         is_query.alias("asked"),
     )
-    lists = top_lists(tiles(rows, F.col("asked")), survivors, k, "double")
+    lists = top_lists(tiles(rows, F.col("asked")), survivors, k, "double", ready=rounded)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(b.to_pylist() for b in batches)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -42,10 +43,14 @@ def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _block(table: pa.Table) -> pa.Table:
+    """One block; its vectors travel in single precision where that holds them exactly."""
     ids, vectors = matrix(table)
+    with np.errstate(over="ignore"):
+        single = vectors.astype(np.float32)
+    vectors = single if (single == vectors).all() else vectors
     return pa.table({
         "block": table["block"][:1], "ids": [ids.tobytes()], "vectors": [vectors.tobytes()],
-        "width": pa.array([vectors.shape[1]], pa.int32()),
+        "width": pa.array([vectors.shape[1]], pa.int32()), "number": [vectors.dtype.name],
     })
 
 
@@ -53,7 +58,7 @@ def blocks(vectors: DataFrame, rows: int = BLOCK_ROWS) -> DataFrame:
     """``vectors`` (id, vector) as blocks of about ``rows`` rows, numbered from 0."""
     count = max(1, -(-vectors.count() // rows))
     numbered = vectors.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(count)))
-    return numbered.groupBy("block").applyInArrow(_block, "block long, ids binary, vectors binary, width int")
+    return numbered.groupBy("block").applyInArrow(_block, "block long, ids binary, vectors binary, width int, number string")
 
 
 def tiles(vectors: DataFrame, is_query: Column) -> DataFrame:
@@ -66,22 +71,29 @@ def tiles(vectors: DataFrame, is_query: Column) -> DataFrame:
     found = blocks(vectors)
     last = F.lit(max(0, -(-vectors.count() // BLOCK_ROWS) - 1)).cast("long")
     asked = blocks(vectors.filter(is_query)).select(
-        *(F.col(c).alias(f"query_{c}") for c in ("ids", "vectors", "width")), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block")
+        *(F.col(c).alias(f"query_{c}") for c in ("ids", "vectors", "width", "number")),
+        F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block")
     )
     return asked.join(found, "block")
 
 
 def _read(row: dict, prefix: str = "") -> tuple[np.ndarray, np.ndarray]:
     ids = np.frombuffer(row[f"{prefix}ids"], np.int64)
-    return ids, np.frombuffer(row[f"{prefix}vectors"], np.float64).reshape(len(ids), row[f"{prefix}width"])
+    vectors = np.frombuffer(row[f"{prefix}vectors"], row[f"{prefix}number"]).reshape(len(ids), row[f"{prefix}width"])
+    return ids, vectors.astype(np.float64)
 
 
-#: Rows, columns and scores of a strip's candidates for the top list: (query ids, queries, ids, vectors, k).
-Select = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
+#: Rows, columns and scores of a strip's candidates for the top list: (query ids, queries, ids, candidates, k).
+Select = Callable[[np.ndarray, np.ndarray, np.ndarray, Any, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def top_lists(tile_rows: DataFrame, select: Select, k: int, score_type: str) -> DataFrame:
-    """The best ``k`` candidates of each tile's queries: (query_id, block, best), best first, ties to smaller ids."""
+def top_lists(
+    tile_rows: DataFrame, select: Select, k: int, score_type: str, ready: Callable[[np.ndarray], Any] = np.asarray
+) -> DataFrame:
+    """The best ``k`` candidates of each tile's queries: (query_id, block, best), best first, ties to smaller ids.
+
+    ``ready`` turns a tile's candidate vectors, once, into what ``select`` takes for each strip of queries.
+    """
     value = {"long": (pa.int64(), np.int64), "double": (pa.float64(), float)}[score_type]
 
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,9 +101,12 @@ def top_lists(tile_rows: DataFrame, select: Select, k: int, score_type: str) ->
             query_ids, queries = _read(row, "query_")
             ids, vectors = _read(row)
             width = min(queries.shape[1], vectors.shape[1])
-            for at in range(0, len(query_ids) if len(ids) else 0, STRIP):
+            if not len(ids) or not len(query_ids):
+                continue
+            candidates = ready(vectors[:, :width])
+            for at in range(0, len(query_ids), STRIP):
                 own = query_ids[at : at + STRIP]
-                who, which, score = select(own, queries[at : at + STRIP, :width], ids, vectors[:, :width], k)
+                who, which, score = select(own, queries[at : at + STRIP, :width], ids, candidates, k)
                 order = np.lexsort((which, -score, who))  # candidates lie in order of their ids
                 who, which, score = who[order], which[order], score[order]
                 first = np.searchsorted(who, np.arange(len(own) + 1))
