@@ -74,7 +74,7 @@ class Packer:
             self.held -= 1
         else:
             window = []
-        window.append((doc_id, whole, ids[whole:], len(ids)))
+        window.append((doc_id, whole, ids[whole:].copy(), len(ids)))  # a view would keep the whole document
         if level + rest == self.size:
             yield window
         else:
