@@ -120,3 +120,15 @@ def test_labelled_jobs_write_their_lines(spark, tmp_path):
     for n, job in enumerate(jobs):
         rows = sorted(r.line for r in job(spark, folder, str(tmp_path / str(n))).select("line").collect())
         assert rows == sorted(r.value for r in spark.read.option("lineSep", "\n").text(str(tmp_path / str(n))).collect()) and rows
+
+
+def test_hourly_totals_add_only_the_hours_that_occur(spark):
+    """Carried totals of other sensors and hours stay as they are, so they are not written again."""
+    hour = 1_772_409_600_000
+    timed = spark.createDataFrame([("a", 1.0, hour + 5), ("a", 4.0, hour + 9), ("b", float("nan"), hour)], "id STRING, temperature DOUBLE, event_ms BIGINT")
+    held = [("a", 0, 3, 2, -1.0, 2.0, 1.0), ("a", 1, 1, 1, 9.0, 9.0, 9.0), ("c", 0, 1, 1, 9.0, 9.0, 9.0)]
+    carried = spark.createDataFrame(held, "id STRING, h INT, readings BIGINT, finite BIGINT, minimum DOUBLE, maximum DOUBLE, total DOUBLE")
+    carried = carried.selectExpr("id", f"timestamp_millis({hour} + h * 3600000) AS hour", "readings", "finite", "minimum", "maximum", "total")
+    totals = history.hourly_totals(timed, carried)
+    assert totals.columns == carried.columns
+    assert sorted((r.id, *tuple(r)[2:]) for r in totals.collect()) == [("a", 5, 4, -1.0, 4.0, 6.0), ("b", 1, 0, None, None, None)]

@@ -19,6 +19,7 @@ from thermoline.operators import readings, running, words
 from thermoline.plans import stream_jobs, text_jobs
 from thermoline.sinks.snapshots import SnapshotTable
 from thermoline.sources.text import read_text_folder, stream_text_folder
+from thermoline.streaming.runner import BatchOutputs
 
 LINES_SCHEMA = "line_id BIGINT, file STRING, line_no INT, value STRING"
 
@@ -235,3 +236,17 @@ def test_sensor_files_load_once_and_keep_landing_order(spark, workdir):
     store = SnapshotTable(spark, os.path.join(workdir, "temp"), ["sensor"], initial)
     stream_jobs.sensor_upsert_job(lines, store, stream_jobs.sql_rows, os.path.join(workdir, "ck-upsert"))
     assert spark_rows(store.latest()) == [("a", 3.0)]
+
+
+def test_outputs_leave_a_batch_in_memory_if_the_caller_keeps_it(spark, workdir):
+    """Otherwise the caller's next step computes the whole batch again."""
+    outputs = BatchOutputs(workdir, {"all": (lambda b, _: b, "parquet"), "odd": (lambda b, _: b.filter("id % 2 = 1"), "parquet")})
+    kept, other = spark.range(5).persist(), spark.range(7)
+    try:
+        outputs(kept, 0)
+        assert kept.storageLevel.useMemory
+    finally:
+        kept.unpersist()
+    outputs(other, 1)
+    assert not other.storageLevel.useMemory
+    assert (outputs.read(spark, "all").count(), outputs.read(spark, "odd").count()) == (12, 5)

@@ -167,11 +167,11 @@ def hourly_totals(timed: DataFrame, carried: DataFrame) -> DataFrame:
         F.count("*").alias("readings"), F.count(degrees).alias("finite"), F.min(degrees).alias("minimum"),
         F.max(degrees).alias("maximum"), F.sum(degrees).alias("total"),
     )
-    held = carried.join(now.select("id", "hour"), ["id", "hour"], "left_semi")
-    return now.unionByName(held).groupBy("id", "hour").agg(
+    both = now.withColumn("_now", F.lit(True)).unionByName(carried.withColumn("_now", F.lit(False)))
+    return both.groupBy("id", "hour").agg(
         F.sum("readings").alias("readings"), F.sum("finite").alias("finite"), F.min("minimum").alias("minimum"),
-        F.max("maximum").alias("maximum"), F.sum("total").alias("total"),
-    )
+        F.max("maximum").alias("maximum"), F.sum("total").alias("total"), F.max("_now").alias("_now"),
+    ).filter("_now").drop("_now")
 
 
 def hourly_temperatures(totals: DataFrame) -> DataFrame:

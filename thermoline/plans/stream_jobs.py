@@ -420,7 +420,9 @@ def topic_hourly_job(records: DataFrame, out_root: str, checkpoint: str) -> Snap
     )
 
     def write(fresh: DataFrame, batch_id: int) -> None:
-        judged = history.with_plausible_times(kafka.classify_messages(fresh)).persist()
+        judged = history.with_plausible_times(kafka.classify_messages(fresh))
+        bad_text = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+        judged = judged.select("partition", "offset", "id", "temperature", "event_ms", bad_text, "reason").persist()
         try:
             rejected(judged, batch_id)
             valid = judged.filter("reason IS NULL")
@@ -500,9 +502,8 @@ def topic_upsert_job(
     decoded = kafka.messages(records, dedupe=False)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        classified = kafka.classify_messages(batch).persist()  # parsed once: a filter on the outcome would parse again
         try:
-            classified = kafka.classify_messages(batch)
             parsed = classified.filter(F.col("reason").isNull())
             per_partition = parsed.groupBy("id", "partition").agg(
                 F.max("offset").alias("offset"),
@@ -516,7 +517,7 @@ def topic_upsert_job(
                 classified.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason") \
                     .write.mode("overwrite").parquet(os.path.join(out_root, "rejected", f"batch={batch_id}"))
         finally:
-            batch.unpersist()
+            classified.unpersist()
 
     run_until_done(decoded.writeStream.foreachBatch(write), checkpoint)
 

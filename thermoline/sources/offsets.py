@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 RANGES_SCHEMA = "topic STRING, partition INT, first BIGINT, last BIGINT"
 LOG = ["topic", "partition"]
-#: Offsets of one block.
-BLOCK = 1 << 20
+#: Offsets of one block: few enough for every task to get several blocks, so that tasks end at about the same time.
+BLOCK = 1 << 16
 
 
 def unread(messages: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -78,7 +78,8 @@ class BatchOutputs:
 
     ``outputs`` maps a name to ``(transform, format)``; ``transform`` turns the
     micro-batch into that output. The micro-batch is persisted while the
-    outputs are written, so the source is read once per batch. An output with
+    outputs are written, so the source is read once per batch; one that the caller
+    has persisted stays so, for the caller's further steps. An output with
     no transform names a folder that a caller's own batch function writes in
     the same layout, so that ``read`` finds it.
     """
@@ -91,7 +92,9 @@ class BatchOutputs:
         return os.path.join(self.root, name)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        held = batch.storageLevel.useMemory or batch.storageLevel.useDisk
+        if not held:
+            batch.persist()
         try:
             for name, (transform, fmt) in self.outputs.items():
                 if transform is None:
@@ -99,7 +102,8 @@ class BatchOutputs:
                 out = transform(batch, batch_id)
                 out.write.mode("overwrite").format(fmt).save(os.path.join(self.folder(name), f"batch={batch_id}"))
         finally:
-            batch.unpersist()
+            if not held:
+                batch.unpersist()
 
     def read(self, spark: SparkSession, name: str, schema: str | None = None) -> DataFrame:
         """All batches of one output, as a table (the ``batch`` column included).
